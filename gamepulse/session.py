@@ -8,11 +8,13 @@ a cluster must name a shared one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "gamepulse", **conf: str) -> SparkSession:
@@ -41,11 +43,21 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Unset on a cluster is an error; in local mode a folder on the local disk
+    stands in for it.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs that keep state need a shared folder"
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set: jobs that keep state need a shared folder"
+            )
+        # In local mode the machine's own disk is the shared storage.
+        root = _LOCAL_ROOTS.setdefault(
+            spark.sparkContext.applicationId, tempfile.mkdtemp(prefix="gamepulse-checkpoints-")
         )
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

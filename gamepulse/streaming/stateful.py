@@ -1,0 +1,208 @@
+"""Profile state and the validation and enrichment stream, via foreachBatch.
+
+Spark rejects analytic windows on streams and more than one stateful
+``applyInPandasWithState`` per query, while a match needs three profile
+lookups (record key, player A, player B) as of its arrival. Each micro-batch
+is therefore handled by the batch dataflow inside ``foreachBatch``:
+
+1. Read the stored profiles published by **earlier** batch ids only, so a
+   retried batch never sees its own writes. Only keys the batch mentions are
+   read (a semi join), so a batch costs its own size plus a probe.
+2. Union them with this batch's valid inits and run the batch validation and
+   enrichment: an event sees exactly the inits of smaller ``seq``, whichever
+   batch they came in, because micro-batches follow arrival order.
+3. Publish every output, and the profile changes (only the keys this batch
+   changed), under the batch id with ``publish_once``: a retried batch id
+   skips what an earlier attempt already published.
+4. Every ``compact_every`` batches, a snapshot of the whole profile table is
+   published so that readers never scan more than that many change sets.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamepulse.operators.asof import DEFAULT_HOT_KEY_ROWS
+from gamepulse.plans import enrichment as E
+from gamepulse.plans import quality as Q
+from gamepulse.sinks.store import path_exists, publish_once
+
+PROFILE_COLUMNS = ["key", "seq", "time", "userId", "country", "platform"]
+
+
+class InjectedFailure(RuntimeError):
+    """Raised on purpose to exercise the retry of a micro-batch."""
+
+
+@dataclass
+class ProfileStore:
+    """Profiles kept as per-batch change sets plus periodic snapshots.
+
+    Layout under ``folder``: ``changes/batch=<id>`` holds the keys batch
+    ``id`` changed; ``snapshots/upto=<id>`` holds the whole table after batch
+    ``id``.
+    """
+
+    folder: str
+    compact_every: int = 10
+
+    def _has(self, spark: SparkSession, sub: str) -> bool:
+        return path_exists(spark, f"{self.folder}/{sub}")
+
+    def latest_snapshot(self, spark: SparkSession, before: int) -> int | None:
+        if not self._has(spark, "snapshots"):
+            return None
+        ids = (
+            spark.read.parquet(f"{self.folder}/snapshots")
+            .where(F.col("upto") < before)
+            .agg(F.max("upto").alias("m"))
+            .first()["m"]
+        )
+        return None if ids is None else int(ids)
+
+    def profiles_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Latest profile per key over everything batches ``< batch_id`` stored."""
+        parts = []
+        snap = self.latest_snapshot(spark, batch_id)
+        if snap is not None:
+            parts.append(
+                spark.read.parquet(f"{self.folder}/snapshots").where(F.col("upto") == snap).select(*PROFILE_COLUMNS)
+            )
+        if self._has(spark, "changes"):
+            changes = spark.read.parquet(f"{self.folder}/changes").where(F.col("batch") < batch_id)
+            if snap is not None:
+                changes = changes.where(F.col("batch") > snap)
+            parts.append(changes.select(*PROFILE_COLUMNS))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return Q.latest_profiles(rows)
+
+    def publish(self, spark: SparkSession, batch_id: int, changed: DataFrame) -> None:
+        publish_once(changed.select(*PROFILE_COLUMNS), f"{self.folder}/changes/batch={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            current = self.profiles_before(spark, batch_id + 1)
+            if current is not None:
+                publish_once(current, f"{self.folder}/snapshots/upto={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The whole profile table after the last published batch."""
+        if not self._has(spark, "changes"):
+            return spark.createDataFrame([], "key string, seq bigint, time bigint, userId string, country string, platform string")
+        last = spark.read.parquet(f"{self.folder}/changes").agg(F.max("batch")).first()[0]
+        return self.profiles_before(spark, int(last) + 1)
+
+
+def _relevant(profiles: DataFrame | None, events: DataFrame, id_cols: list[str]) -> DataFrame | None:
+    """Stored profiles of the keys this batch mentions."""
+    if profiles is None:
+        return None
+    ids = None
+    for c in id_cols:
+        part = events.select(F.col(c).alias("key")).where(F.col("key").isNotNull())
+        ids = part if ids is None else ids.unionByName(part)
+    return profiles.join(ids.distinct(), "key", "left_semi")
+
+
+def update_profiles(
+    store: ProfileStore,
+    inits_batch: DataFrame,
+    batch_id: int,
+    platform_feed: DataFrame,
+    country_feed: DataFrame,
+) -> None:
+    """Validate a batch of inits and publish the keys whose profile changed."""
+    spark = inits_batch.sparkSession
+    valid = Q.valid_inits(Q.clean_inits(inits_batch, platform_feed, country_feed))
+    store.publish(spark, batch_id, Q.latest_profiles(valid))
+
+
+@dataclass
+class StreamPipeline:
+    """Validation and enrichment of one micro-batch of all three event types."""
+
+    out: str
+    platform_feed: DataFrame
+    country_feed: DataFrame
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    compact_every: int = 10
+    fail_once_at: int | None = None
+
+    @property
+    def store(self) -> ProfileStore:
+        return ProfileStore(f"{self.out}/profiles", self.compact_every)
+
+    def _maybe_fail(self, spark: SparkSession, batch_id: int) -> None:
+        if self.fail_once_at is None or batch_id != self.fail_once_at:
+            return
+        marker = f"{self.out}/failed-once/batch={batch_id}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
+            return
+        spark.range(1).write.mode("overwrite").parquet(marker)
+        raise InjectedFailure(f"failing batch {batch_id} once, part way through")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            inits = batch.where(F.col("event_type") == "init").drop("event_type")
+            events = batch.where(F.col("event_type") != "init")
+            cleaned = Q.clean_inits(
+                inits.select("key", "seq", "arrived_at", "eventType", "time", "userId", "country", "platform"),
+                self.platform_feed,
+                self.country_feed,
+            )
+            valid_now = Q.valid_inits(cleaned)
+            stored = _relevant(
+                self.store.profiles_before(spark, batch_id), events, ["key", "userId", "userA", "userB"]
+            )
+            profiles = valid_now.select(*Q.PROFILE_FIELDS, "key")
+            if stored is not None:
+                profiles = profiles.unionByName(stored.select(*Q.PROFILE_FIELDS, "key"))
+            attached = Q.attach_profiles(
+                events,
+                profiles,
+                {"profile": "key", E.BUYER: "userId", E.PLAYER_A: "userA", E.PLAYER_B: "userB"},
+                hot_key_rows=self.hot_key_rows,
+            ).withColumn("reject_reason", Q.event_reject_reason())
+            attached = E.match_country_columns(E.purchase_country_columns(attached))
+            result = E.PipelineResult(inits=cleaned, events=attached)
+
+            publish_once(result.outcomes(), f"{self.out}/outcomes/batch={batch_id}")
+            self._maybe_fail(spark, batch_id)
+            publish_once(
+                cleaned.where(F.col("reject_reason").isNull()), f"{self.out}/init_validated/batch={batch_id}"
+            )
+            publish_once(
+                cleaned.where(F.col("reject_reason").isNotNull()), f"{self.out}/init_side_output/batch={batch_id}"
+            )
+            publish_once(
+                result.enriched_purchases().select(*E.PURCHASE_FIELDS, "country"),
+                f"{self.out}/purchase_enriched/batch={batch_id}",
+            )
+            publish_once(
+                result.unmatched_purchases().select(*E.PURCHASE_FIELDS),
+                f"{self.out}/purchase_unmatched/batch={batch_id}",
+            )
+            publish_once(
+                result.enriched_matches().select(*E.MATCH_FIELDS, "countryA", "countryB"),
+                f"{self.out}/match_enriched/batch={batch_id}",
+            )
+            publish_once(
+                result.unmatched_matches().select(*E.MATCH_FIELDS),
+                f"{self.out}/match_unmatched/batch={batch_id}",
+            )
+            publish_once(
+                attached.where(F.col("reject_reason").isNotNull()).select(
+                    "event_type", *E.PURCHASE_FIELDS, "userA", "userB", "reject_reason"
+                ),
+                f"{self.out}/event_side_output/batch={batch_id}",
+            )
+            self.store.publish(spark, batch_id, Q.latest_profiles(valid_now))
+        finally:
+            batch.unpersist()
