@@ -24,70 +24,104 @@ NOT_JSON = "not_json"
 WRONG_TYPE = "wrong_type"
 
 
-def _scalar_ok(value: Column, dtype: T.DataType) -> Column:
-    """The field is absent, JSON null, or of the declared JSON type."""
-    k = J.kind(value)
-    if isinstance(dtype, T.StringType):
-        good = k == "string"
+def _leaf_paths(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], T.DataType]]:
+    out = []
+    for f in schema.fields:
+        path = prefix + (f.name,)
+        out.append((path, f.dataType))
+        if isinstance(f.dataType, T.StructType):
+            out.extend(_leaf_paths(f.dataType, path))
+    return out
+
+
+def _name(path: tuple[str, ...], tag: str) -> str:
+    return f"_{tag}_" + "__".join(path)
+
+
+def _kind_of(type_name: Column) -> Column:
+    """JSON type from a ``schema_of_variant`` string; null when absent."""
+    return (
+        F.when(type_name.isNull(), F.lit(None).cast("string"))
+        .when(type_name == "VOID", F.lit("null"))
+        .when(type_name == "STRING", F.lit("string"))
+        .when(type_name.startswith("OBJECT"), F.lit("object"))
+        .when(type_name == "BIGINT", F.lit("long"))
+        .when(
+            type_name.isin("INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL"),
+            F.lit("number"),
+        )
+        .otherwise(F.lit("other"))
+    )
+
+
+def _type_ok(kind: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StructType):
+        good = kind == "object"
+    elif isinstance(dtype, T.StringType):
+        good = kind == "string"
     elif isinstance(dtype, T.LongType):
-        good = J.is_long(value)
+        good = kind == "long"
     elif isinstance(dtype, T.DoubleType):
-        good = k == "number"
+        good = kind.isin("long", "number")
     else:
         raise TypeError(f"unsupported field type {dtype}")
-    return value.isNull() | (k == "null") | good
+    return kind.isNull() | (kind == "null") | good
 
 
-def _extract(value: Column, dtype: T.DataType) -> Column:
-    return F.try_variant_get(value, "$", dtype.simpleString())
-
-
-def _field_checks(doc: Column, schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[Column]:
-    checks: list[Column] = []
-    for f in schema.fields:
-        path = prefix + (f.name,)
-        value = J.field(doc, path)
-        if isinstance(f.dataType, T.StructType):
-            k = J.kind(value)
-            is_obj = k == "object"
-            checks.append(value.isNull() | (k == "null") | is_obj)
-            for inner in _field_checks(doc, f.dataType, path):
-                checks.append(~is_obj | inner)
-        else:
-            checks.append(_scalar_ok(value, f.dataType))
-    return checks
-
-
-def _typed_value(doc: Column, dtype: T.DataType, path: tuple[str, ...]) -> Column:
-    value = J.field(doc, path)
+def _typed(path: tuple[str, ...], dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
-        inner = [_typed_value(doc, f.dataType, path + (f.name,)).alias(f.name) for f in dtype.fields]
-        return F.when(J.kind(value) == "object", F.struct(*inner))
-    return _extract(value, dtype)
+        inner = [_typed(path + (f.name,), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(F.col(_name(path, "k")) == "object", F.struct(*inner))
+    return F.try_variant_get(F.col(_name(path, "v")), "$", dtype.simpleString())
 
 
-def decode_payload(text: Column, schema: T.StructType) -> tuple[Column, Column, list[Column]]:
-    """``(reason, corrupt_text, typed fields)`` for JSON ``text``.
+def decode_text(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Add ``_reason``, ``_corrupt_record`` and the typed fields of JSON ``text``.
 
-    ``reason`` is null for a well-formed value and otherwise one of
-    ``null_value``, ``not_json`` or ``wrong_type``.
+    Staged projections: the text is parsed once, each field's variant and
+    JSON type are taken once, then checked and cast. ``_reason`` is null for
+    a well-formed value, else ``null_value``, ``not_json`` or ``wrong_type``.
+    A field nested in an object that is present must have its declared type
+    too.
     """
-    doc = J.parse(text)
-    is_object = J.kind(doc) == "object"
+    leaves = _leaf_paths(schema)
+    keep = [c for c in rows.columns]
+    staged = rows.withColumn("_doc", J.parse(F.col(text)))
+    staged = staged.select(
+        *keep,
+        "_doc",
+        F.schema_of_variant(F.col("_doc")).alias("_doc_type"),
+        *[J.field(F.col("_doc"), path).alias(_name(path, "v")) for path, _ in leaves],
+    )
+    staged = staged.select(
+        "*", *[_kind_of(F.schema_of_variant(F.col(_name(path, "v")))).alias(_name(path, "k")) for path, _ in leaves]
+    )
     types_ok = F.lit(True)
-    for check in _field_checks(doc, schema):
-        types_ok = types_ok & check
+    for path, dtype in leaves:
+        ok = _type_ok(F.col(_name(path, "k")), dtype)
+        if len(path) > 1:
+            ok = ok | (F.col(_name(path[:-1], "k")) != "object") | F.col(_name(path[:-1], "k")).isNull()
+        types_ok = types_ok & ok
+    t = F.col(text)
     reason = (
-        F.when(text.isNull(), F.lit(NULL_VALUE))
-        .when(~F.is_valid_utf8(text) | doc.isNull() | ~is_object, F.lit(NOT_JSON))
+        F.when(t.isNull(), F.lit(NULL_VALUE))
+        .when(
+            ~F.is_valid_utf8(t) | F.col("_doc").isNull() | ~F.col("_doc_type").startswith("OBJECT"),
+            F.lit(NOT_JSON),
+        )
         .when(~types_ok, F.lit(WRONG_TYPE))
         .otherwise(F.lit(None).cast("string"))
     )
+    staged = staged.withColumn("_reason", reason)
     fields = [
-        F.when(reason.isNull(), _typed_value(doc, f.dataType, (f.name,))).alias(f.name)
-        for f in schema.fields
+        F.when(F.col("_reason").isNull(), _typed((f.name,), f.dataType)).alias(f.name) for f in schema.fields
     ]
-    return reason, F.when(reason.isNotNull(), text), fields
+    return staged.select(
+        *keep,
+        "_reason",
+        F.when(F.col("_reason").isNotNull(), t).alias("_corrupt_record"),
+        *fields,
+    )
 
 
 def decode_messages(messages: DataFrame, topic: str, *, keep_reason: bool = False) -> DataFrame:
@@ -98,19 +132,14 @@ def decode_messages(messages: DataFrame, topic: str, *, keep_reason: bool = Fals
     ``_corrupt_record``. Works on batch and streaming DataFrames.
     """
     schema = schemas.TOPIC_PAYLOADS[topic]
-    rows = messages.where(F.col("topic") == F.lit(topic)).withColumn(
-        "_text", F.col("value").cast("string")
-    )
-    reason, corrupt, fields = decode_payload(F.col("_text"), schema)
-    decoded = rows.select(
+    rows = messages.where(F.col("topic") == F.lit(topic)).select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("_id"),
-        reason.alias("_reason"),
-        corrupt.alias("_corrupt_record"),
-        *fields,
+        F.col("value").cast("string").alias("_text"),
     )
-    out = decoded.select(
+    decoded = decode_text(rows, "_text", schema)
+    return decoded.select(
         "partition",
         "offset",
         "_id",
@@ -120,22 +149,20 @@ def decode_messages(messages: DataFrame, topic: str, *, keep_reason: bool = Fals
         "_corrupt_record",
         *(["_reason"] if keep_reason else []),
     )
-    return out
 
 
 def quarantine(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Every malformed message of the report topics with its reason and text."""
     parts = []
     for topic in topics or list(schemas.TOPIC_PAYLOADS):
-        schema = schemas.TOPIC_PAYLOADS[topic]
-        rows = messages.where(F.col("topic") == F.lit(topic)).withColumn(
-            "_text", F.col("value").cast("string")
+        rows = messages.where(F.col("topic") == F.lit(topic)).select(
+            "topic", "partition", "offset", F.col("value").cast("string").alias("raw")
         )
-        reason, _, _ = decode_payload(F.col("_text"), schema)
+        decoded = decode_text(rows, "raw", schemas.TOPIC_PAYLOADS[topic])
         parts.append(
-            rows.select(
-                "topic", "partition", "offset", reason.alias("reason"), F.col("_text").alias("raw")
-            ).where(F.col("reason").isNotNull())
+            decoded.where(F.col("_reason").isNotNull()).select(
+                "topic", "partition", "offset", F.col("_reason").alias("reason"), "raw"
+            )
         )
     out = parts[0]
     for p in parts[1:]:
