@@ -381,15 +381,11 @@ def identity_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected and set-aside events per arrival day, type and reason."""
     p = _pipeline(spark, root)
-    arrived = (
-        _t(spark, root, "init_events").select("seq", "arrived_at")
-        .unionByName(_t(spark, root, "purchase_events").select("seq", "arrived_at"))
-        .unionByName(_t(spark, root, "match_events").select("seq", "arrived_at"))
-        .groupBy("seq")
-        .agg(F.max("arrived_at").alias("arrived_at"))
-    )
-    outcomes = p.outcomes().groupBy("event_type", "seq", "outcome").agg(F.count(F.lit(1)).alias("_n"))
-    dated = outcomes.join(arrived, "seq").withColumn("day", F.to_date("arrived_at"))
+    dated = (
+        p.outcomes("arrived_at")
+        .groupBy(F.to_date("arrived_at").alias("day"), "event_type", "outcome")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     totals = dated.groupBy("day", "event_type").agg(F.sum("_n").alias("_all"))
     bad = (
         dated.where(~F.col("outcome").isin("valid", "enriched"))

@@ -130,13 +130,14 @@ class PipelineResult:
     def unmatched_matches(self) -> DataFrame:
         return self.validated("match").where(~F.col("kept"))
 
-    def outcomes(self) -> DataFrame:
-        """``(event_type, seq, key, outcome)`` for every event row."""
+    def outcomes(self, *extra: str) -> DataFrame:
+        """``(event_type, seq, key, outcome, *extra)`` for every event row."""
         inits = self.inits.select(
             F.lit("init").alias("event_type"),
             "seq",
             "key",
             F.coalesce(F.col("reject_reason"), F.lit("valid")).alias("outcome"),
+            *extra,
         )
         accepted = F.when(F.col("event_type") == "purchase", F.col("matched")).otherwise(
             F.col("kept")
@@ -149,6 +150,7 @@ class PipelineResult:
             .when(accepted, F.lit("enriched"))
             .otherwise(F.lit("unmatched"))
             .alias("outcome"),
+            *extra,
         )
         return inits.unionByName(events)
 
