@@ -116,12 +116,16 @@ def decode_text(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     fields = [
         F.when(F.col("_reason").isNull(), _typed((f.name,), f.dataType)).alias(f.name) for f in schema.fields
     ]
-    return staged.select(
-        *keep,
-        "_reason",
+    row = F.struct(
+        *[F.col(c) for c in keep],
+        F.col("_reason"),
         F.when(F.col("_reason").isNotNull(), t).alias("_corrupt_record"),
         *fields,
     )
+    # A one-row generator fences the decoded columns: a later filter on them
+    # (well-formed rows, non-null times) stays above it instead of being
+    # pushed down and inlining the whole decoding into the filter.
+    return staged.select(F.inline(F.array(row)))
 
 
 def decode_messages(messages: DataFrame, topic: str, *, keep_reason: bool = False) -> DataFrame:
