@@ -150,13 +150,14 @@ def _violations(text: Column, doc: Column, contract: dict[str, Rule], prefix: tu
     return out
 
 
-def contract_violations(body: Column, contract: dict[str, Rule]) -> Column:
+def contract_violations(body: Column, contract: dict[str, Rule], doc: Column | None = None) -> Column:
     """Sorted distinct dotted paths of fields that break ``contract``.
 
     ``["$"]`` when the body is null, not JSON, not one object or repeats a
-    field name; empty when the document conforms.
+    field name; empty when the document conforms. ``doc`` is the parsed body
+    when the caller has parsed it once already.
     """
-    doc = J.parse(body)
+    doc = J.parse(body) if doc is None else doc
     whole = doc.isNull() | (J.kind(doc) != "object")
     parts = _violations(body, doc, contract)
     merged = F.array_compact(F.flatten(F.array(*parts)))
@@ -167,8 +168,8 @@ def contract_violations(body: Column, contract: dict[str, Rule]) -> Column:
 
 def check_contract(inbox: DataFrame, channel: str) -> DataFrame:
     """``(msg_id, conforms, violations)`` for the inbox rows of ``channel``."""
-    rows = inbox.where(F.col("channel") == F.lit(channel))
-    v = contract_violations(F.col("body"), CONTRACTS[channel])
+    rows = inbox.where(F.col("channel") == F.lit(channel)).withColumn("_doc", J.parse(F.col("body")))
+    v = contract_violations(F.col("body"), CONTRACTS[channel], F.col("_doc"))
     return rows.select("msg_id", v.alias("violations")).select(
         "msg_id", (F.size("violations") == 0).alias("conforms"), "violations"
     )
@@ -182,8 +183,10 @@ def check_all(inbox: DataFrame) -> DataFrame:
     """
     verdict = F.array(F.lit(WHOLE_DOCUMENT))
     for channel, contract in CONTRACTS.items():
-        verdict = F.when(F.col("channel") == F.lit(channel), contract_violations(F.col("body"), contract)).otherwise(verdict)
-    return inbox.select(
+        verdict = F.when(
+            F.col("channel") == F.lit(channel), contract_violations(F.col("body"), contract, F.col("_doc"))
+        ).otherwise(verdict)
+    return inbox.withColumn("_doc", J.parse(F.col("body"))).select(
         "msg_id", "channel", "received_at", "body", verdict.alias("violations")
     ).withColumn("conforms", F.size("violations") == 0)
 
