@@ -59,12 +59,21 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
     return Q.valid_inits(_cleaned(spark, root))
 
 
-def _pipeline(spark: SparkSession, root: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> E.PipelineResult:
+EVENT_TYPES = ("purchase", "match")
+
+
+def _pipeline(
+    spark: SparkSession,
+    root: str,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    types: tuple[str, ...] = EVENT_TYPES,
+) -> E.PipelineResult:
+    """Validation and enrichment of the event ``types`` a job reports on."""
     pf, cf = _feeds(spark, root)
     return E.run_pipeline(
         _t(spark, root, "init_events"),
-        _t(spark, root, "purchase_events"),
-        _t(spark, root, "match_events"),
+        _t(spark, root, "purchase_events") if "purchase" in types else None,
+        _t(spark, root, "match_events") if "match" in types else None,
         pf,
         cf,
         hot_key_rows=hot_key_rows,
@@ -279,25 +288,25 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
 
 
 def enrich_purchase(spark: SparkSession, root: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    p = _pipeline(spark, root, hot_key_rows)
+    p = _pipeline(spark, root, hot_key_rows, ("purchase",))
     return p.validated("purchase").select(*E.PURCHASE_FIELDS, "country", "matched")
 
 
 def enrich_match(spark: SparkSession, root: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    p = _pipeline(spark, root, hot_key_rows)
+    p = _pipeline(spark, root, hot_key_rows, ("match",))
     return p.validated("match").select("seq", "key", "userA", "userB", "countryA", "countryB", "kept")
 
 
 def route_unmatched_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out, "unmatched_purchases")
-    rows = _pipeline(spark, root).unmatched_purchases().select(*E.PURCHASE_FIELDS)
+    rows = _pipeline(spark, root, types=("purchase",)).unmatched_purchases().select(*E.PURCHASE_FIELDS)
     publish_once(rows, f"{folder}/in_app_purchase_enriched_side_output")
     return spark.read.parquet(f"{folder}/in_app_purchase_enriched_side_output")
 
 
 def route_unmatched_matches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out, "unmatched_matches")
-    rows = _pipeline(spark, root).unmatched_matches().select(
+    rows = _pipeline(spark, root, types=("match",)).unmatched_matches().select(
         "seq", "key", "time", "userA", "userB", "winner", "gameTier", "duration"
     )
     publish_once(rows, f"{folder}/match_enriched_side_output")
@@ -305,7 +314,7 @@ def route_unmatched_matches(spark: SparkSession, root: str, out: str | None = No
 
 
 def enrich_purchase_current(spark: SparkSession, root: str) -> DataFrame:
-    p = _pipeline(spark, root)
+    p = _pipeline(spark, root, types=("purchase",))
     validated = p.validated("purchase").select("seq", "userId")
     current = Q.latest_profiles(p.valid_inits)
     return E.enrich_purchases_current(validated, current).select("seq", "userId", "country", "matched")
@@ -400,9 +409,12 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _enriched(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    p = _pipeline(spark, root)
-    return p.enriched_purchases(), p.enriched_matches()
+def _enriched_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return _pipeline(spark, root, types=("purchase",)).enriched_purchases()
+
+
+def _enriched_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _pipeline(spark, root, types=("match",)).enriched_matches()
 
 
 def daily_users(spark: SparkSession, root: str) -> DataFrame:
@@ -414,31 +426,31 @@ def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_purchases(_enriched(spark, root)[0])
+    return R.minute_purchases(_enriched_purchases(spark, root))
 
 
 def minute_buyer_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_buyer_counts(_enriched(spark, root)[0])
+    return R.minute_buyer_counts(_enriched_purchases(spark, root))
 
 
 def minute_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_revenue_by_country(_enriched(spark, root)[0])
+    return R.minute_revenue_by_country(_enriched_purchases(spark, root))
 
 
 def minute_match_users(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_match_users(_enriched(spark, root)[1])
+    return R.minute_match_users(_enriched_matches(spark, root))
 
 
 def minute_player_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_player_counts(_enriched(spark, root)[1])
+    return R.minute_player_counts(_enriched_matches(spark, root))
 
 
 def approx_minute_players(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_minute_players(_enriched(spark, root)[1])
+    return R.approx_minute_players(_enriched_matches(spark, root))
 
 
 def minute_matches_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.minute_matches_by_country(_enriched(spark, root)[1])
+    return R.minute_matches_by_country(_enriched_matches(spark, root))
 
 
 def timeseries_document(spark: SparkSession, root: str) -> DataFrame:

@@ -157,22 +157,33 @@ class PipelineResult:
 
 def run_pipeline(
     inits: DataFrame,
-    purchases: DataFrame,
-    matches: DataFrame,
+    purchases: DataFrame | None,
+    matches: DataFrame | None,
     platform_feed: DataFrame,
     country_feed: DataFrame,
     *,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> PipelineResult:
-    """Validation and enrichment of all events with a single as-of pass."""
+    """Validation and enrichment of all events with a single as-of pass.
+
+    ``purchases`` or ``matches`` may be ``None`` for a job that needs one
+    event type only; the other type's enrichment columns are then null and
+    no profile is looked up for it.
+    """
     cleaned = Q.clean_inits(inits, platform_feed, country_feed)
     valid = Q.valid_inits(cleaned)
+    roles = {"profile": "key"}
+    if purchases is not None:
+        roles[BUYER] = "userId"
+    if matches is not None:
+        roles.update({PLAYER_A: "userA", PLAYER_B: "userB"})
     events = Q.attach_profiles(
-        Q.typed_events(purchases, matches),
-        valid,
-        {"profile": "key", BUYER: "userId", PLAYER_A: "userA", PLAYER_B: "userB"},
-        hot_key_rows=hot_key_rows,
+        Q.typed_events(purchases, matches), valid, roles, hot_key_rows=hot_key_rows
     )
+    profile_type = events.schema["profile"].dataType
+    for role in (BUYER, PLAYER_A, PLAYER_B):
+        if role not in roles:
+            events = events.withColumn(role, F.lit(None).cast(profile_type))
     events = events.withColumn("reject_reason", Q.event_reject_reason())
     events = match_country_columns(purchase_country_columns(events))
     return PipelineResult(inits=cleaned, events=events)

@@ -154,17 +154,19 @@ def attach_profiles(
 
     Each role looks up its id column (record key, payload buyer, player A or
     B) among the valid inits, keyed by record key, as of the event's ``seq``.
-    All roles are resolved in one pass over narrow probes: the distinct
-    ``(role, id, seq)`` triples go through one sliced as-of join, are pivoted
-    to one row per ``seq`` and joined back to the events on ``seq``. Exact
-    repeats share ``seq`` and collapse in the probes; a very large group of
-    them is split by the adaptive skew join on the way back.
+    The answer depends only on the id and the ``seq``, not on the role, so
+    all roles are resolved in one pass over narrow probes: the distinct
+    ``(id, seq)`` pairs (the record key and the payload id of an event are
+    usually the same player, which then costs one probe) go through one
+    sliced as-of join. The profiles found are gathered into one small
+    ``id -> profile`` map per ``seq``, joined back to the events on ``seq``,
+    and each role reads its id from the map. Exact repeats share ``seq`` and
+    collapse in the probes; a very large group of them is split by the
+    adaptive skew join on the way back.
     """
     probes = None
-    for role, id_col in roles.items():
-        part = events.select(
-            F.lit(role).alias("_role"), F.col(id_col).alias("_id"), F.col("seq")
-        )
+    for id_col in dict.fromkeys(roles.values()):
+        part = events.select(F.col(id_col).alias("_id"), F.col("seq"))
         probes = part if probes is None else probes.unionByName(part)
     probes = probes.where(F.col("_id").isNotNull() & F.col("seq").isNotNull()).distinct()
     resolved = as_of_join(
@@ -175,10 +177,15 @@ def attach_profiles(
         into="_p",
         hot_key_rows=hot_key_rows,
     )
-    per_seq = resolved.groupBy("seq").agg(
-        *[F.max(F.when(F.col("_role") == role, F.col("_p"))).alias(role) for role in roles]
+    per_seq = (
+        resolved.where(F.col("_p").isNotNull())
+        .groupBy("seq")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_id", "_p"))).alias("_profiles"))
     )
-    return events.join(per_seq, "seq", "left")
+    joined = events.join(per_seq, "seq", "left")
+    for role, id_col in roles.items():
+        joined = joined.withColumn(role, F.col("_profiles")[F.col(id_col)])
+    return joined.drop("_profiles")
 
 
 def with_profile(
@@ -209,15 +216,24 @@ def validate_events(events: DataFrame, valid: DataFrame, *, hot_key_rows: int =
     return joined.withColumn("reject_reason", event_reject_reason())
 
 
-def typed_events(purchases: DataFrame, matches: DataFrame) -> DataFrame:
+def typed_events(purchases: DataFrame | None, matches: DataFrame | None) -> DataFrame:
     """Purchases and matches in one table with ``event_type``, for one pass.
 
     Columns of the other type are null; the validation shuffle then sorts
-    both event types and the inits together once.
+    both event types and the inits together once. Either input may be left
+    out (``None``) when a job needs only one event type.
     """
-    return purchases.withColumn("event_type", F.lit("purchase")).unionByName(
-        matches.withColumn("event_type", F.lit("match")), allowMissingColumns=True
-    )
+    parts = [
+        df.withColumn("event_type", F.lit(name))
+        for name, df in (("purchase", purchases), ("match", matches))
+        if df is not None
+    ]
+    if not parts:
+        raise ValueError("typed_events needs purchases, matches or both")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 @dataclass

@@ -85,7 +85,7 @@ def test_profile_state_equals_latest_profile(spark):
 
 def test_live_reports_equal_closed_minute_purchases(spark):
     root = data_dir(ROOT)
-    enriched = B._enriched(spark, root)[0]
+    enriched = B._enriched_purchases(spark, root)
     max_time = enriched.agg(F.max("time")).first()[0]
     want = _closed(B.minute_purchases(spark, root).collect(), max_time)
     assert_same_rows(S.live_minute_reports(spark, root).collect(), want, "live")
