@@ -15,7 +15,8 @@ than ``hot_key_rows`` rows are therefore cut into slices of consecutive
 window group. A small carry table (one row per hot key and slice, bounded by
 the number of slices) brings the last value of earlier slices into each
 slice. Which keys are hot is measured with one aggregate over the key and
-order columns; the hot-key list is broadcast only after its size is checked.
+order columns, stored once with a reliable checkpoint; the hot-key list is
+bounded by ``max_hot_keys`` rows and broadcast only when it is not empty.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.session import checkpoint_root
+
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 200_000
 
@@ -39,12 +42,21 @@ def _hot_key_slices(both: DataFrame, hot_key_rows: int, max_hot_keys: int) -> Da
     )
     # The list of hot keys is at most (all rows / hot_key_rows) long; only the
     # heaviest max_hot_keys are sliced, the rest keep one window group each.
-    hot = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys)
-    if hot.count() == 0:
-        return None
     n_slices = F.ceil(F.col("_n") / F.lit(hot_key_rows))
     width = F.floor((F.col("_hi") - F.col("_lo")) / n_slices) + F.lit(1)
-    return hot.select("_k", "_lo", width.alias("_w"))
+    hot = (
+        stats.orderBy(F.col("_n").desc())
+        .limit(max_hot_keys)
+        .select("_k", "_lo", width.alias("_w"))
+    )
+    # The aggregate over the inputs runs once: its bounded result is stored
+    # in the shared checkpoint folder, and both the emptiness check and the
+    # broadcast read it from there.
+    checkpoint_root(both.sparkSession)
+    hot = hot.checkpoint()
+    if hot.isEmpty():
+        return None
+    return hot
 
 
 def as_of_join(
