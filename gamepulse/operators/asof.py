@@ -70,12 +70,16 @@ def as_of_join(
     order: str = "seq",
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    distinct_events: bool = False,
 ) -> DataFrame:
     """Add struct column ``into`` holding ``values`` of the as-of table row.
 
     ``into`` is null when the event's key is null or no table row of that key
     has a smaller order value. Table rows with an equal order value are not
-    "before" the event. The output has exactly the event rows, repeats kept.
+    "before" the event. The output has exactly the event rows, repeats kept,
+    unless ``distinct_events`` asks for one output row per distinct event
+    row: the repeats are then dropped after the hot keys are measured on the
+    raw rows (upper bounds, so no extra shuffle is spent on measuring).
     """
     event_cols = events.columns
     probe = events.select(
@@ -98,11 +102,16 @@ def as_of_join(
     keyless = probe.where(F.col("_k").isNull() | F.col("_o").isNull())
     probe = probe.where(F.col("_k").isNotNull() & F.col("_o").isNotNull())
 
-    both = probe.withColumn("_v", F.lit(None).cast(v_type)).unionByName(
-        tab.withColumn("_e", F.lit(None).cast(e_type))
-    )
+    def with_table(p: DataFrame) -> DataFrame:
+        return p.withColumn("_v", F.lit(None).cast(v_type)).unionByName(
+            tab.withColumn("_e", F.lit(None).cast(e_type))
+        )
 
-    hot = _hot_key_slices(both.select("_k", "_o"), hot_key_rows, max_hot_keys)
+    hot = _hot_key_slices(with_table(probe).select("_k", "_o"), hot_key_rows, max_hot_keys)
+    if distinct_events:
+        keyless = keyless.distinct()
+        probe = probe.distinct()
+    both = with_table(probe)
     if hot is None:
         both = both.withColumn("_s", F.lit(0).cast("long"))
     else:

@@ -168,14 +168,14 @@ def attach_profiles(
     for id_col in dict.fromkeys(roles.values()):
         part = events.select(F.col(id_col).alias("_id"), F.col("seq"))
         probes = part if probes is None else probes.unionByName(part)
-    probes = probes.where(F.col("_id").isNotNull() & F.col("seq").isNotNull()).distinct()
     resolved = as_of_join(
-        probes,
+        probes.where(F.col("_id").isNotNull() & F.col("seq").isNotNull()),
         valid,
         event_key="_id",
         values=PROFILE_FIELDS,
         into="_p",
         hot_key_rows=hot_key_rows,
+        distinct_events=True,
     )
     per_seq = (
         resolved.where(F.col("_p").isNotNull())

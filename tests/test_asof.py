@@ -41,3 +41,16 @@ def test_as_of_join_matches_brute_force(spark):
         got = as_of_join(e, t, event_key="user", values=["value"], into="hit", hot_key_rows=hot)
         rows = sorted(((r.user, r.seq, r.x, r.hit.value if r.hit else None) for r in got.collect()), key=repr)
         assert rows == want, f"hot_key_rows={hot}"
+
+
+def test_distinct_events_gives_one_row_per_distinct_event(spark):
+    table, events = _data(seed=11)
+    t = spark.createDataFrame(table, "key string, seq bigint, value string")
+    e = spark.createDataFrame(events, "user string, seq bigint, x double")
+    want = sorted(set(_brute(table, events)), key=repr)
+    for hot in (1_000_000, 3):
+        got = as_of_join(
+            e, t, event_key="user", values=["value"], into="hit", hot_key_rows=hot, distinct_events=True
+        )
+        rows = sorted(((r.user, r.seq, r.x, r.hit.value if r.hit else None) for r in got.collect()), key=repr)
+        assert rows == want, f"hot_key_rows={hot}"
