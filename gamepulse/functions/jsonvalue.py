@@ -33,25 +33,32 @@ def field(doc: Column, keys: Sequence[str]) -> Column:
     return F.try_variant_get(doc, json_path(keys), "variant")
 
 
+# Leading word of a variant's schema -> JSON type. Objects, arrays and
+# decimals carry parameters after the word (``OBJECT<...>``, ``DECIMAL(3,1)``).
+KINDS = {
+    "VOID": "null",
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "INT": "number",
+    "SMALLINT": "number",
+    "TINYINT": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+    "DECIMAL": "number",
+}
+
+
 def kind(value: Column) -> Column:
     """JSON type of a variant: string, number, object, array, boolean or null.
 
-    SQL null when the field is absent.
+    SQL null when the field is absent; ``other`` for any other variant type.
     """
-    s = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(
-            s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | s.startswith("DECIMAL"),
-            F.lit("number"),
-        )
-        .otherwise(F.lit("other"))
-    )
+    head = F.regexp_extract(F.schema_of_variant(value), r"^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
+    return F.when(value.isNotNull(), F.coalesce(names[head], F.lit("other")))
 
 
 def is_long(value: Column) -> Column:

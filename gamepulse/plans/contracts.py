@@ -102,10 +102,8 @@ def _len_ok(value: Column, rule: Rule) -> Column:
     return (n >= F.lit(rule.min_len)) & (n <= F.lit(rule.max_len))
 
 
-def _value_ok(text: Column, doc: Column, path: tuple[str, ...], rule: Rule) -> Column:
-    """True when the present, non-null field at ``path`` satisfies ``rule``."""
-    value = J.field(doc, path)
-    k = J.kind(value)
+def _value_ok(text: Column, value: Column, k: Column, path: tuple[str, ...], rule: Rule) -> Column:
+    """True when the present, non-null field ``value`` (JSON type ``k``) at ``path`` satisfies ``rule``."""
     if rule.kind == "const":
         return (k == "string") & (F.try_variant_get(value, "$", "string") == F.lit(rule.const))
     if rule.kind == "str":
@@ -136,15 +134,16 @@ def _violations(text: Column, doc: Column, contract: dict[str, Rule], prefix: tu
     for name, rule in contract.items():
         path = prefix + (name,)
         value = J.field(doc, path)
+        k = J.kind(value)
         present = value.isNotNull()
-        is_null = J.kind(value) == "null"
+        is_null = k == "null"
         if rule.required:
-            bad = ~present | is_null | ~_value_ok(text, doc, path, rule)
+            bad = ~present | is_null | ~_value_ok(text, value, k, path, rule)
         else:
-            bad = present & (is_null | ~_value_ok(text, doc, path, rule))
+            bad = present & (is_null | ~_value_ok(text, value, k, path, rule))
         out.append(F.array(F.when(bad, F.lit(".".join(path)))))
         if rule.kind == "object":
-            is_obj = J.kind(value) == "object"
+            is_obj = k == "object"
             for inner in _violations(text, doc, rule.fields, path):
                 out.append(F.when(is_obj, inner).otherwise(F.array().cast("array<string>")))
     return out
@@ -176,19 +175,35 @@ def check_contract(inbox: DataFrame, channel: str) -> DataFrame:
 
 
 def check_all(inbox: DataFrame) -> DataFrame:
-    """``(msg_id, channel, conforms, violations)`` for every inbox row.
+    """``(msg_id, channel, received_at, body, violations, conforms)`` for every inbox row.
 
     The contract is chosen by channel; a channel without a contract breaks
-    as a whole document.
+    as a whole document. Each channel is checked in its own branch of a
+    union, filtered on the channel, so a row evaluates its own contract's
+    checks only and each branch's plan stays small.
     """
-    verdict = F.array(F.lit(WHOLE_DOCUMENT))
+    parts = []
     for channel, contract in CONTRACTS.items():
-        verdict = F.when(
-            F.col("channel") == F.lit(channel), contract_violations(F.col("body"), contract, F.col("_doc"))
-        ).otherwise(verdict)
-    return inbox.withColumn("_doc", J.parse(F.col("body"))).select(
-        "msg_id", "channel", "received_at", "body", verdict.alias("violations")
-    ).withColumn("conforms", F.size("violations") == 0)
+        rows = inbox.where(F.col("channel") == F.lit(channel)).withColumn("_doc", J.parse(F.col("body")))
+        parts.append(
+            rows.select(
+                "msg_id",
+                "channel",
+                "received_at",
+                "body",
+                contract_violations(F.col("body"), contract, F.col("_doc")).alias("violations"),
+            )
+        )
+    unknown = ~F.coalesce(F.col("channel").isin(*CONTRACTS), F.lit(False))
+    parts.append(
+        inbox.where(unknown).select(
+            "msg_id", "channel", "received_at", "body", F.array(F.lit(WHOLE_DOCUMENT)).alias("violations")
+        )
+    )
+    checked = parts[0]
+    for part in parts[1:]:
+        checked = checked.unionByName(part)
+    return checked.withColumn("conforms", F.size("violations") == 0)
 
 
 # Contract field names -> event record field names, for conforming documents.
@@ -243,13 +258,19 @@ def violation_summary(checked: DataFrame) -> DataFrame:
     The share divides by all documents of that channel and day, conforming
     ones included.
     """
+    # One pass: every document adds a null marker path next to its
+    # violations, so one aggregate counts both the documents per path and
+    # all documents per channel and day; both sides of the final join read
+    # the same aggregate.
     day = F.to_date(F.col("received_at"))
-    totals = checked.groupBy("channel", day.alias("day")).agg(F.count(F.lit(1)).alias("_all"))
-    per_path = (
-        checked.select("channel", day.alias("day"), F.explode("violations").alias("path"))
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col("violations"))
+    counts = (
+        checked.select("channel", day.alias("day"), F.explode(marked).alias("path"))
         .groupBy("channel", "day", "path")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
+    totals = counts.where(F.col("path").isNull()).select("channel", "day", F.col("documents").alias("_all"))
+    per_path = counts.where(F.col("path").isNotNull())
     return per_path.join(totals, ["channel", "day"]).select(
         "channel", "day", "path", "documents", (F.col("documents") / F.col("_all")).alias("share")
     )
