@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions.strings import capitalize_first
 from gamepulse.operators.asof import DEFAULT_HOT_KEY_ROWS, as_of_join
-from gamepulse.operators.lookup import resolve_name
+from gamepulse.operators.lookup import fit_in_rows, resolve_name
 from gamepulse.sources.lookup import lookup_snapshot
 
 # Lookup names that mark an init as unusable. Case-sensitive.
@@ -36,25 +36,33 @@ NOT_AFTER_INIT = "not_after_init"
 PROFILE_FIELDS = ["seq", "time", "userId", "country", "platform"]
 
 
-def resolve_platform(inits: DataFrame, platform_snapshot: DataFrame) -> DataFrame:
-    """Inits with ``platform_id`` (as stored) and ``platform`` (its name)."""
+def resolve_platform(inits: DataFrame, platform_snapshot: DataFrame, *, small: bool | None = None) -> DataFrame:
+    """Inits with ``platform_id`` (as stored) and ``platform`` (its name).
+
+    ``small`` is the verdict of an earlier size check of the snapshot.
+    """
     return resolve_name(
         inits.withColumn("platform_id", F.col("platform")),
         platform_snapshot,
         "platform_id",
         into="platform",
         missing=MISSING_NAME,
+        small=small,
     )
 
 
-def resolve_country(inits: DataFrame, country_snapshot: DataFrame) -> DataFrame:
-    """Inits with ``country_id`` (as stored) and ``country`` (its name)."""
+def resolve_country(inits: DataFrame, country_snapshot: DataFrame, *, small: bool | None = None) -> DataFrame:
+    """Inits with ``country_id`` (as stored) and ``country`` (its name).
+
+    ``small`` is the verdict of an earlier size check of the snapshot.
+    """
     return resolve_name(
         inits.withColumn("country_id", F.col("country")),
         country_snapshot,
         "country_id",
         into="country",
         missing=MISSING_NAME,
+        small=small,
     )
 
 
@@ -70,9 +78,14 @@ def init_reject_reason(country: Column | str = "country", platform: Column | str
 
 
 def resolve_inits(inits: DataFrame, platform_feed: DataFrame, country_feed: DataFrame) -> DataFrame:
-    """Inits with ids resolved to names and ``reject_reason``; not capitalized."""
+    """Inits with ids resolved to names and ``reject_reason``; not capitalized.
+
+    Both snapshots are size-checked for broadcasting in one job.
+    """
+    platforms, countries = lookup_snapshot(platform_feed), lookup_snapshot(country_feed)
+    platforms_small, countries_small = fit_in_rows([platforms, countries])
     named = resolve_country(
-        resolve_platform(inits, lookup_snapshot(platform_feed)), lookup_snapshot(country_feed)
+        resolve_platform(inits, platforms, small=platforms_small), countries, small=countries_small
     )
     return named.withColumn("reject_reason", init_reject_reason())
 
