@@ -29,7 +29,7 @@ from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.plans import reports as R
 from gamepulse.session import checkpoint_root, job_folder
-from gamepulse.sinks.store import publish_once, read_store, write_by_day, write_topic
+from gamepulse.sinks.store import publish_once, read_store, stage, write_by_day, write_topic
 from gamepulse.sources.lookup import lookup_snapshot, lookup_tables
 from gamepulse.sources.messages import read_bounded_topic
 from gamepulse.sources.tables import read_match_events_typed, read_table
@@ -227,7 +227,7 @@ def route_rejected_events(
         F.when(F.col("reject_reason").isNull(), F.lit("main")).otherwise(F.lit("side")).alias("output"),
         "reject_reason",
     )
-    rows = rows.checkpoint()
+    rows = stage(rows, job_folder(spark, "routed-staging"))
     for event_type in ("purchase", "match"):
         for output in ("main", "side"):
             publish_once(
@@ -254,8 +254,9 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
         cf,
         hot_key_rows=hot_key_rows,
     )
-    inits = result.inits.select(*CLEAN_INIT_COLUMNS).checkpoint()
-    events = result.events.drop("profile").checkpoint()
+    staging = job_folder(spark, "quality-staging")
+    inits = stage(result.inits.select(*CLEAN_INIT_COLUMNS), f"{staging}/inits")
+    events = stage(result.events.drop("profile"), f"{staging}/events")
     publish_once(inits.where(F.col("reject_reason").isNull()), f"{folder}/init_validated")
     publish_once(inits.where(F.col("reject_reason").isNotNull()), f"{folder}/init_side_output")
     for event_type, cols in (
@@ -347,7 +348,7 @@ def enrichment_job(spark: SparkSession, root: str, out: str | None = None, hot_k
     """Enrich validated events; write JSON messages and the two side outputs."""
     folder = _out(spark, out, "enrichment")
     p = _pipeline(spark, root, hot_key_rows)
-    p = E.PipelineResult(inits=p.inits, events=p.events.checkpoint())
+    p = E.PipelineResult(inits=p.inits, events=stage(p.events, job_folder(spark, "enrichment-staging")))
     for topic, messages in enriched_messages(p).items():
         publish_once(messages, f"{folder}/topics/{topic}")
     publish_once(p.unmatched_purchases().select(*E.PURCHASE_FIELDS), f"{folder}/in_app_purchase_enriched_side_output")
@@ -459,9 +460,8 @@ def timeseries_document(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    checkpoint_root(spark)
     p = _pipeline(spark, root)
-    p = E.PipelineResult(inits=p.inits, events=p.events.checkpoint())
+    p = E.PipelineResult(inits=p.inits, events=stage(p.events, job_folder(spark, "reconciliation-staging")))
     purchases, matches = p.enriched_purchases(), p.enriched_matches()
     return R.report_reconciliation(
         R.minute_purchases(purchases),
@@ -629,7 +629,7 @@ def contract_match(spark: SparkSession, root: str) -> DataFrame:
 def contract_check_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pass conforming documents on as typed events; quarantine the rest."""
     folder = _out(spark, out, "contracts")
-    checked = C.check_all(_t(spark, root, "contract_inbox")).checkpoint()
+    checked = stage(C.check_all(_t(spark, root, "contract_inbox")), job_folder(spark, "contracts-staging"))
     for channel in C.CONTRACTS:
         publish_once(C.typed_events(checked, channel), f"{folder}/events/{channel}")
     publish_once(
@@ -670,16 +670,16 @@ def compute_reports(p: E.PipelineResult) -> dict[str, DataFrame]:
 def history_backfill(spark: SparkSession, root: str, out: str | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Validation, enrichment and all five reports over the whole history.
 
-    The validated and enriched events are cut from their lineage once with a
-    reliable checkpoint and shared by every output. Every table is written in
-    overwrite mode, so a rerun leaves the tables as after one run.
+    The cleaned inits and the validated and enriched events are written once,
+    as the backfill's own ``inits`` and ``events`` tables, and read back: that
+    cuts their lineage, and every other output reads them. Every table is
+    written in overwrite mode, so a rerun leaves the tables as after one run.
     """
     folder = _out(spark, out, "backfill")
     p = _pipeline(spark, root, hot_key_rows)
-    inits = p.inits.checkpoint()
-    p = E.PipelineResult(inits=inits, events=p.events.drop("profile", "buyer", "player_a", "player_b").checkpoint())
-    inits.write.mode("overwrite").parquet(f"{folder}/inits")
-    p.events.write.mode("overwrite").partitionBy("event_type").parquet(f"{folder}/events")
+    inits = stage(p.inits, f"{folder}/inits")
+    events = p.events.drop("profile", "buyer", "player_a", "player_b")
+    p = E.PipelineResult(inits=inits, events=stage(events, f"{folder}/events", ["event_type"]))
     for topic, messages in enriched_messages(p).items():
         messages.write.mode("overwrite").parquet(f"{folder}/topics/{topic}")
     p.unmatched_purchases().select(*E.PURCHASE_FIELDS).write.mode("overwrite").parquet(

@@ -40,6 +40,20 @@ def publish_once(df: DataFrame, path: str) -> bool:
     return True
 
 
+def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a parquet table at ``path`` and return it read back.
+
+    A written table cuts the lineage like a reliable checkpoint, but in a
+    columnar format that later readers prune and filter; when the rows are
+    also an output of the job they are written only once.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def write_topic(messages: DataFrame, folder: str, topic: str) -> None:
     """Append keyed messages ``(key, value, ...)`` to ``topic`` under ``folder``."""
     messages.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
