@@ -1,5 +1,7 @@
 """Plan shape: lookups broadcast, no Python in the plan, no cartesian product."""
 
+import pytest
+
 from conftest import data_dir
 from gamepulse import batch_jobs as B
 
@@ -9,10 +11,33 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
-def test_pipeline_plan(spark, capsys):
-    plan = _plan(B.event_outcomes(spark, data_dir("sf0.001")), capsys)
+# Queries planned lazily over the stored tables (jobs that write return
+# their output read back, whose plan is a scan).
+LAZY_QUERIES = [
+    "validate_event_time",
+    "enrich_purchase",
+    "enrich_match",
+    "identity_mismatches",
+    "reject_summary",
+    "minute_purchases",
+    "minute_match_users",
+    "profile_history",
+    "daily_users",
+    "contract_violation_summary",
+    "decode_match",
+]
+
+# The validation and enrichment of one event type take one as-of window.
+ONE_WINDOW = ["validate_event_time", "enrich_purchase", "enrich_match", "minute_purchases", "minute_match_users"]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
+def test_plans_have_no_pair_joins_and_no_python(spark, capsys, name):
+    plan = _plan(getattr(B, name)(spark, data_dir("sf0.001")), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    if name in ONE_WINDOW:
+        assert sum(1 for line in plan.splitlines() if line.startswith("(") and ") Window" in line) == 1
 
 
 def test_lookups_are_broadcast(spark, capsys):
