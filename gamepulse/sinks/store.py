@@ -27,7 +27,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def publish_once(df: DataFrame, path: str) -> bool:
+def publish_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless a completed write is already there.
 
     Spark's commit protocol writes ``_SUCCESS`` only when the whole write has
@@ -36,7 +36,10 @@ def publish_once(df: DataFrame, path: str) -> bool:
     """
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return False
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return True
 
 

@@ -7,7 +7,8 @@ is therefore handled by the batch dataflow inside ``foreachBatch``:
 
 1. Read the stored profiles published by **earlier** batch ids only, so a
    retried batch never sees its own writes. Only keys the batch mentions are
-   read (a semi join), so a batch costs its own size plus a probe.
+   kept (a semi join); snapshots are partitioned by a hash bucket of the key,
+   and only the buckets the batch's keys fall into are read.
 2. Union them with this batch's valid inits and run the batch validation and
    enrichment: an event sees exactly the inits of smaller ``seq``, whichever
    batch they came in, because micro-batches follow arrival order.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators.asof import DEFAULT_HOT_KEY_ROWS
@@ -32,6 +33,14 @@ from gamepulse.sinks.store import path_exists, publish_once
 
 PROFILE_COLUMNS = ["key", "seq", "time", "userId", "country", "platform"]
 
+# Hash buckets of the profile snapshots; a micro-batch reads the buckets its
+# keys fall into.
+SNAPSHOT_BUCKETS = 1024
+
+
+def key_bucket(key: str = "key", buckets: int = SNAPSHOT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose to exercise the retry of a micro-batch."""
@@ -63,14 +72,26 @@ class ProfileStore:
         )
         return None if ids is None else int(ids)
 
-    def profiles_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Latest profile per key over everything batches ``< batch_id`` stored."""
+    def profiles_before(
+        self, spark: SparkSession, batch_id: int, keys: DataFrame | None = None
+    ) -> DataFrame | None:
+        """Latest profile per key over everything batches ``< batch_id`` stored.
+
+        With ``keys`` (a ``key`` column), only the profiles of those keys are
+        returned, and of the snapshot only the buckets holding them are read:
+        the bucket numbers (at most ``SNAPSHOT_BUCKETS`` integers) become a
+        partition filter.
+        """
         parts = []
         snap = self.latest_snapshot(spark, batch_id)
         if snap is not None:
-            parts.append(
-                spark.read.parquet(f"{self.folder}/snapshots").where(F.col("upto") == snap).select(*PROFILE_COLUMNS)
-            )
+            stored = spark.read.parquet(f"{self.folder}/snapshots").where(F.col("upto") == snap)
+            if keys is not None:
+                touched = [
+                    r["bucket"] for r in keys.select(key_bucket().alias("bucket")).distinct().collect()
+                ]
+                stored = stored.where(F.col("bucket").isin(touched))
+            parts.append(stored.select(*PROFILE_COLUMNS))
         if self._has(spark, "changes"):
             changes = spark.read.parquet(f"{self.folder}/changes").where(F.col("batch") < batch_id)
             if snap is not None:
@@ -81,6 +102,8 @@ class ProfileStore:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        if keys is not None:
+            rows = rows.join(keys.select("key").distinct(), "key", "left_semi")
         return Q.latest_profiles(rows)
 
     def publish(self, spark: SparkSession, batch_id: int, changed: DataFrame) -> None:
@@ -88,7 +111,11 @@ class ProfileStore:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             current = self.profiles_before(spark, batch_id + 1)
             if current is not None:
-                publish_once(current, f"{self.folder}/snapshots/upto={batch_id}")
+                publish_once(
+                    current.withColumn("bucket", key_bucket()),
+                    f"{self.folder}/snapshots/upto={batch_id}",
+                    partition_by=["bucket"],
+                )
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The whole profile table after the last published batch."""
@@ -98,15 +125,13 @@ class ProfileStore:
         return self.profiles_before(spark, int(last) + 1)
 
 
-def _relevant(profiles: DataFrame | None, events: DataFrame, id_cols: list[str]) -> DataFrame | None:
-    """Stored profiles of the keys this batch mentions."""
-    if profiles is None:
-        return None
+def mentioned_keys(events: DataFrame, id_cols: list[str]) -> DataFrame:
+    """The distinct non-null player ids a batch of events mentions, as ``key``."""
     ids = None
     for c in id_cols:
         part = events.select(F.col(c).alias("key")).where(F.col("key").isNotNull())
         ids = part if ids is None else ids.unionByName(part)
-    return profiles.join(ids.distinct(), "key", "left_semi")
+    return ids.distinct()
 
 
 def update_profiles(
@@ -158,8 +183,8 @@ class StreamPipeline:
                 self.country_feed,
             )
             valid_now = Q.valid_inits(cleaned)
-            stored = _relevant(
-                self.store.profiles_before(spark, batch_id), events, ["key", "userId", "userA", "userB"]
+            stored = self.store.profiles_before(
+                spark, batch_id, keys=mentioned_keys(events, ["key", "userId", "userA", "userB"])
             )
             profiles = valid_now.select(*Q.PROFILE_FIELDS, "key")
             if stored is not None:

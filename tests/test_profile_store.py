@@ -1,0 +1,48 @@
+"""The stream's profile store: change sets, bucketed snapshots, keyed reads."""
+
+import random
+
+from gamepulse.session import job_folder
+from gamepulse.streaming.stateful import ProfileStore
+
+COLUMNS = "key string, seq bigint, time bigint, userId string, country string, platform string"
+
+
+def _changes(seed=3, batches=7):
+    rng = random.Random(seed)
+    players = [f"p{i}" for i in range(40)]
+    seq = 0
+    out = []
+    for _ in range(batches):
+        rows = []
+        for key in rng.sample(players, 12):
+            seq += 1
+            rows.append((key, seq, 1000 * seq, key, rng.choice(["BR", "JP", ""]), "Pc"))
+        out.append(rows)
+    return out
+
+
+def _latest(rows):
+    best = {}
+    for r in rows:
+        if r[0] not in best or r[1] > best[r[0]][1]:
+            best[r[0]] = r
+    return best
+
+
+def test_keyed_reads_equal_a_brute_force_latest(spark):
+    changes = _changes()
+    store = ProfileStore(job_folder(spark, "profile-store-test"), compact_every=2)
+    for batch_id, rows in enumerate(changes):
+        store.publish(spark, batch_id, spark.createDataFrame(rows, COLUMNS))
+    keys = ["p1", "p7", "p19", "p33", "nobody"]
+    key_df = spark.createDataFrame([(k,) for k in keys], "key string")
+    for before in range(len(changes) + 1):
+        seen = [r for rows in changes[:before] for r in rows]
+        want = _latest(seen)
+        every = store.profiles_before(spark, before)
+        keyed = store.profiles_before(spark, before, keys=key_df)
+        got_all = {r.key: tuple(r[c] for c in ("key", "seq", "time", "userId", "country", "platform")) for r in every.collect()}
+        assert got_all == want
+        got_keyed = {r.key: r.seq for r in keyed.collect()}
+        assert got_keyed == {k: want[k][1] for k in keys if k in want}
