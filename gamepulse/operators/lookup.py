@@ -54,24 +54,31 @@ def lookup_join(
     prefix: str = "lookup_",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     small: bool | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Left-join each event to the table row whose key equals ``key``.
 
     The table's other columns arrive prefixed with ``prefix`` (null on a
     miss); ``combiner`` then turns the joined row into the output row, for
     example by replacing an id with its name. Exact, case- and space-sensitive
-    key comparison. ``small`` is the verdict of an earlier size check of the
-    table (at most ``max_broadcast_rows`` rows); without it the table is
-    checked here.
+    key comparison. A key held by several table rows resolves to its greatest
+    row, unless ``unique_keys`` promises one row per non-null key (a lookup
+    snapshot), which saves the reduction. ``small`` is the verdict of an
+    earlier size check of the table (at most ``max_broadcast_rows`` rows);
+    without it the table is checked here.
     """
     value_cols = [c for c in table.columns if c != table_key]
-    unique = table.where(F.col(table_key).isNotNull()).groupBy(table_key).agg(
-        F.max(F.struct(*value_cols)).alias("_row")
-    )
-    dim = unique.select(
-        F.col(table_key).alias(f"{prefix}key"),
-        *[F.col(f"_row.{c}").alias(f"{prefix}{c}") for c in value_cols],
-    )
+    keyed = table.where(F.col(table_key).isNotNull())
+    if unique_keys:
+        dim = keyed.select(
+            F.col(table_key).alias(f"{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in value_cols]
+        )
+    else:
+        unique = keyed.groupBy(table_key).agg(F.max(F.struct(*value_cols)).alias("_row"))
+        dim = unique.select(
+            F.col(table_key).alias(f"{prefix}key"),
+            *[F.col(f"_row.{c}").alias(f"{prefix}{c}") for c in value_cols],
+        )
     joined = events.join(
         broadcast_if_small(dim, max_broadcast_rows, small=small), key == F.col(f"{prefix}key"), "left"
     ).drop(f"{prefix}key")
@@ -88,7 +95,7 @@ def resolve_name(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     small: bool | None = None,
 ) -> DataFrame:
-    """Replace ``id_col`` by its name from a ``(key, value)`` snapshot.
+    """Replace ``id_col`` by its name from a ``(key, value)`` snapshot (one row per key).
 
     The result goes to ``into`` (default: over ``id_col``); ``missing`` stands
     in for an id the snapshot does not hold.
@@ -109,4 +116,5 @@ def resolve_name(
         prefix=prefix,
         max_broadcast_rows=max_broadcast_rows,
         small=small,
+        unique_keys=True,
     )
