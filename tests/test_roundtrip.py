@@ -88,3 +88,12 @@ def test_retention_keeps_exactly_the_recent_minute_rows(spark):
         assert sorted(r.s for r in kept.collect()) == sorted(expected), name
     daily = spark.read.parquet(f"{store}/report=daily_users").count()
     assert daily == len(stamps)
+
+
+def test_timeseries_documents_flatten_to_the_report(spark):
+    root = data_dir("odd")
+    docs = B.timeseries_document(spark, root)
+    assert docs.columns == ["timestamp", "metadata"]
+    flat = docs.select("timestamp", "metadata.country", "metadata.countryRevenue")
+    report = B.minute_revenue_by_country(spark, root).select("timestamp", "country", "countryRevenue")
+    assert_same_rows(flat.collect(), report.collect(), "timeseries_document")
