@@ -1,12 +1,14 @@
-"""Writers checked by reading back what they wrote.
+"""Writers and readers checked by round trips.
 
 JSON encoders must decode to the very rows they encoded, explicit nulls
-included; topic and report writers must publish exactly their input, and
-retention must keep exactly the rows a plain filter keeps.
+included; topic and report writers must publish exactly their input;
+retention must keep exactly the rows a plain filter keeps; the typed reader
+returns the stored rows and refuses a table whose column types changed.
 """
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,3 +99,19 @@ def test_timeseries_documents_flatten_to_the_report(spark):
     flat = docs.select("timestamp", "metadata.country", "metadata.countryRevenue")
     report = B.minute_revenue_by_country(spark, root).select("timestamp", "country", "countryRevenue")
     assert_same_rows(flat.collect(), report.collect(), "timeseries_document")
+
+
+def test_typed_match_events_are_the_stored_rows(spark):
+    root = data_dir("odd")
+    got = B.source_typed_events(spark, root)
+    stored = spark.read.parquet(f"{root}/match_events.parquet").select(*got.columns)
+    assert_same_rows(got.collect(), stored.collect(), "source_typed_events")
+
+
+def test_typed_read_fails_on_a_changed_column_type(spark):
+    # A made-up match table whose gameTier is stored as text.
+    root = job_folder(spark, "typed-read-test")
+    stored = spark.read.parquet(f"{data_dir('odd')}/match_events.parquet")
+    stored.withColumn("gameTier", F.col("gameTier").cast("string")).write.parquet(f"{root}/match_events.parquet")
+    with pytest.raises(ValueError, match="gameTier"):
+        B.source_typed_events(spark, root)
