@@ -163,3 +163,58 @@ def test_decode_match_matches_brute_force(spark, folder):
     assert got.keys() == want.keys()
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diffs, f"{len(diffs)} messages differ, first: {diffs[:3]}"
+
+
+def _number(v):
+    return not isinstance(v, bool) and isinstance(v, (int, float))
+
+
+# Per topic: text fields, integer fields, number fields, nested objects.
+TOPIC_FIELDS = {
+    "init_enriched": (TEXT_FIELDS, ["time"], [], []),
+    "in_app_purchase_enriched": (["eventType", "userId", "productId", "country"], ["time"], ["purchaseValue"], []),
+    "match_enriched": (MATCH_TEXT, MATCH_INTS, [], ["userAPostmatchInfo", "userBPostmatchInfo"]),
+}
+
+
+def _reason(topic, value):
+    """The quarantine reason of a message, None when it is well formed."""
+    if value is None:
+        return "null_value"
+    try:
+        doc = json.loads(
+            bytes(value).decode("utf-8"), object_pairs_hook=_no_repeats, parse_constant=_reject_constant
+        )
+    except (UnicodeDecodeError, ValueError, Malformed):
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_json"
+    text, ints, numbers, objects = TOPIC_FIELDS[topic]
+    try:
+        _check_fields(doc, text, ints)
+        for name in numbers:
+            if doc.get(name) is not None and not _number(doc[name]):
+                raise Malformed(name)
+        for name in objects:
+            info = doc.get(name)
+            if info is not None:
+                if not isinstance(info, dict):
+                    raise Malformed(name)
+                _check_fields(info, INFO_TEXT, INFO_INTS)
+    except Malformed:
+        return "wrong_type"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_brute_force(spark, folder):
+    root = data_dir(folder)
+    messages = spark.read.parquet(f"{root}/wire_messages.parquet").select("topic", "partition", "offset", "value")
+    want = {}
+    for m in messages.collect():
+        if m.topic in TOPIC_FIELDS:
+            reason = _reason(m.topic, m.value)
+            if reason is not None:
+                want[(m.topic, m.partition, m.offset)] = reason
+    got = {(r.topic, r.partition, r.offset): r.reason for r in B.wire_quarantine(spark, root).collect()}
+    assert got == want
