@@ -89,7 +89,9 @@ def _int_ok(token: Column, minimum: int | None) -> Column:
     ok = J.is_integer_token(token)
     if minimum is not None:
         if minimum == 0:
-            ok = ok & ~token.startswith("-")
+            # JSON allows no leading zeros, so "-0" is the one negative token
+            # that is not below zero.
+            ok = ok & (~token.startswith("-") | (token == "-0"))
         elif minimum == 1:
             ok = ok & ~token.startswith("-") & (token != "0")
         else:

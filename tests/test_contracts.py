@@ -27,6 +27,9 @@ CASES = [
     ("init", INIT.replace('"time": 1000', '"time": 1000.0'), ["time"]),
     ("init", INIT.replace('"time": 1000', '"time": 1e3'), ["time"]),
     ("init", INIT.replace('"time": 1000', '"time": -1'), ["time"]),
+    ("init", INIT.replace('"time": 1000', '"time": -0'), []),
+    ("match", MATCH.replace('"game-tier": 5', '"game-tier": -0'), ["game-tier"]),
+    ("match", MATCH.replace('"game-tier": 5', '"game-tier": 0'), ["game-tier"]),
     ("init", INIT.replace('"time": 1000', '"time": "1000"'), ["time"]),
     ("init", INIT.replace('"time": 1000', '"time": 123456789012345678901234567890'), []),
     ("init", INIT.replace('"time": 1000', '"time": null'), ["time"]),
