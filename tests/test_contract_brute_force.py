@@ -14,6 +14,7 @@ import pytest
 from conftest import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse.plans import contracts as C
+from gamepulse.session import job_folder
 
 
 class Whole(Exception):
@@ -110,3 +111,18 @@ def test_contract_matches_brute_force(spark, folder, channel):
     assert got.keys() == want.keys()
     diffs = [(m, got[m], want[m]) for m in want if got[m] != want[m]]
     assert not diffs, f"{len(diffs)} documents differ, first: {diffs[:3]}"
+
+
+def test_check_job_routes_every_document_once(spark):
+    root = data_dir("odd")
+    out = job_folder(spark, "contract-check-test")
+    checked = {r.msg_id: r for r in B.contract_check_job(spark, root, out=out).collect()}
+    inbox = spark.read.parquet(f"{root}/contract_inbox.parquet").select("msg_id").collect()
+    assert set(checked) == {r.msg_id for r in inbox}
+    passed = []
+    for channel in C.CONTRACTS:
+        passed += [r.msg_id for r in spark.read.parquet(f"{out}/events/{channel}").select("msg_id").collect()]
+    quarantined = {r.msg_id: list(r.violations) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert len(passed) == len(set(passed)) and not set(passed) & set(quarantined)
+    assert set(passed) == {m for m, r in checked.items() if r.conforms}
+    assert quarantined == {m: list(r.violations) for m, r in checked.items() if not r.conforms}
