@@ -218,3 +218,29 @@ def test_quarantine_matches_brute_force(spark, folder):
                 want[(m.topic, m.partition, m.offset)] = reason
     got = {(r.topic, r.partition, r.offset): r.reason for r in B.wire_quarantine(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_selected_country_report_matches_brute_force(spark, folder):
+    root = data_dir(folder)
+    topic = "in_app_purchase_enriched"
+    messages = spark.read.parquet(f"{root}/wire_messages.parquet").where(f"topic = '{topic}'").select("value")
+    revenue = {}
+    for m in messages.collect():
+        if _reason(topic, m.value) is not None:
+            continue
+        doc = json.loads(bytes(m.value).decode("utf-8"))
+        t = doc.get("time")
+        if t is None:
+            continue
+        minute = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=t - t % 60_000)
+        group = (minute, doc.get("country"))
+        value = doc.get("purchaseValue")
+        revenue[group] = revenue.get(group, None) if value is None else (revenue.get(group) or 0.0) + float(value)
+    got = B.report_selection(spark, root, per_country=True)
+    assert {r.report for r in got.select("report").distinct().collect()} == {"minute_revenue_by_country"}
+    assert_same_rows(
+        got.select("timestamp", "country", "countryRevenue").collect(),
+        [(m, c, v) for (m, c), v in revenue.items()],
+        f"report_selection@{folder}",
+    )
