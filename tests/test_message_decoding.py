@@ -244,3 +244,45 @@ def test_selected_country_report_matches_brute_force(spark, folder):
         [(m, c, v) for (m, c), v in revenue.items()],
         f"report_selection@{folder}",
     )
+
+
+# Decoded columns per topic, in the order the brute force builds them.
+DECODED_FIELDS = {
+    "init_enriched": ("decode_init", ["eventType", "userId", "country", "platform", "time"]),
+    "in_app_purchase_enriched": (
+        "decode_purchase",
+        ["eventType", "userId", "productId", "country", "time", "purchaseValue"],
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("topic", sorted(DECODED_FIELDS))
+def test_flat_decoders_match_brute_force(spark, folder, topic):
+    root = data_dir(folder)
+    job, fields = DECODED_FIELDS[topic]
+    messages = (
+        spark.read.parquet(f"{root}/wire_messages.parquet")
+        .where(f"topic = '{topic}'")
+        .select("partition", "offset", "value")
+        .collect()
+    )
+    want = {}
+    for m in messages:
+        if _reason(topic, m.value) is not None:
+            want[(m.partition, m.offset)] = None
+            continue
+        doc = json.loads(bytes(m.value).decode("utf-8"))
+        row = [doc.get(f) for f in fields]
+        if "purchaseValue" in fields and row[-1] is not None:
+            row[-1] = float(row[-1])
+        want[(m.partition, m.offset)] = tuple(row)
+    # A null value is malformed but has no text to keep as corrupt record.
+    null_values = {(m.partition, m.offset) for m in messages if m.value is None}
+    got = {}
+    for r in getattr(B, job)(spark, root).collect():
+        malformed = r._corrupt_record is not None or (r.partition, r.offset) in null_values
+        got[(r.partition, r.offset)] = None if malformed else tuple(r[f] for f in fields)
+    assert got.keys() == want.keys()
+    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not diffs, f"{len(diffs)} messages differ, first: {diffs[:3]}"
