@@ -39,7 +39,7 @@ WIDTH, GRAM = 100, 32
 #: Text bytes handled at once; arrays of eight bytes per text byte stay in the processor's cache.
 PIECE = 1 << 18
 #: Runs, and bytes of run text, that one reduce group receives on average.
-GROUP_RUNS, GROUP_BYTES = 250_000, 8_000_000
+GROUP_RUNS, GROUP_BYTES = 120_000, 2_500_000
 #: Runs of one key beyond which the key counts as very frequent, and the most such keys.
 FREQUENT, MOST_FREQUENT = 10_000, 10_000_000
 
