@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gamepulse import schemas
 from gamepulse.functions.strings import capitalize_first
-from gamepulse.functions.time import event_date, event_timestamp
+from gamepulse.functions.time import day_start, event_date, event_timestamp
 from gamepulse.operators.asof import DEFAULT_HOT_KEY_ROWS
 from gamepulse.operators.chain import joined_rule_chain, transform_chain
 from gamepulse.operators.lookup import lookup_join
@@ -29,7 +29,7 @@ from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.plans import reports as R
 from gamepulse.session import checkpoint_root, job_folder
-from gamepulse.sinks.store import publish_once, read_store, stage, write_by_day, write_topic
+from gamepulse.sinks.store import read_store, replace_output, stage, write_by_day, write_topic
 from gamepulse.sources.lookup import lookup_snapshot, lookup_tables
 from gamepulse.sources.messages import read_bounded_topic
 from gamepulse.sources.tables import read_match_events_typed, read_table
@@ -105,7 +105,7 @@ def lookup_publish_job(spark: SparkSession, root: str, out: str | None = None) -
     snap = source_lookup_table(spark, root)
     topics = {"platform": "platforms", "country": "countries"}
     for feed, topic in topics.items():
-        write_topic(snap.where(F.col("feed") == feed).select("key", "value"), folder, topic)
+        write_topic(snap.where(F.col("feed") == feed).select("key", "value"), folder, topic, "overwrite")
     return (
         spark.read.parquet(f"{folder}/platforms")
         .select(F.lit("platforms").alias("topic"), "key", "value")
@@ -167,8 +167,8 @@ def clean_init(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Write valid and rejected inits to their own outputs; return both."""
     folder = _out(spark, out, "clean_init")
     cleaned = _cleaned(spark, root).select(*CLEAN_INIT_COLUMNS)
-    publish_once(cleaned.where(F.col("reject_reason").isNull()), f"{folder}/valid")
-    publish_once(cleaned.where(F.col("reject_reason").isNotNull()), f"{folder}/rejected")
+    replace_output(cleaned.where(F.col("reject_reason").isNull()), f"{folder}/valid")
+    replace_output(cleaned.where(F.col("reject_reason").isNotNull()), f"{folder}/rejected")
     return spark.read.parquet(f"{folder}/valid").unionByName(spark.read.parquet(f"{folder}/rejected"))
 
 
@@ -230,7 +230,7 @@ def route_rejected_events(
     rows = stage(rows, job_folder(spark, "routed-staging"))
     for event_type in ("purchase", "match"):
         for output in ("main", "side"):
-            publish_once(
+            replace_output(
                 rows.where((F.col("event_type") == event_type) & (F.col("output") == output)),
                 f"{folder}/{event_type}_{output}",
             )
@@ -257,15 +257,15 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
     staging = job_folder(spark, "quality-staging")
     inits = stage(result.inits.select(*CLEAN_INIT_COLUMNS), f"{staging}/inits")
     events = stage(result.events.drop("profile"), f"{staging}/events")
-    publish_once(inits.where(F.col("reject_reason").isNull()), f"{folder}/init_validated")
-    publish_once(inits.where(F.col("reject_reason").isNotNull()), f"{folder}/init_side_output")
+    replace_output(inits.where(F.col("reject_reason").isNull()), f"{folder}/init_validated")
+    replace_output(inits.where(F.col("reject_reason").isNotNull()), f"{folder}/init_side_output")
     for event_type, cols in (
         ("purchase", E.PURCHASE_FIELDS),
         ("match", E.MATCH_FIELDS),
     ):
         typed = events.where(F.col("event_type") == event_type)
-        publish_once(typed.where(F.col("reject_reason").isNull()).select(*cols), f"{folder}/{event_type}_validated")
-        publish_once(
+        replace_output(typed.where(F.col("reject_reason").isNull()).select(*cols), f"{folder}/{event_type}_validated")
+        replace_output(
             typed.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason"),
             f"{folder}/{event_type}_side_output",
         )
@@ -279,7 +279,7 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
         .cast("binary")
         .alias("value"),
     )
-    publish_once(messages, f"{folder}/topics/{schemas.TOPIC_INIT}")
+    replace_output(messages, f"{folder}/topics/{schemas.TOPIC_INIT}")
     return inits.select(F.lit("init").alias("event_type"), "seq", "key", "reject_reason").unionByName(
         events.select("event_type", "seq", "key", "reject_reason")
     )
@@ -301,7 +301,7 @@ def enrich_match(spark: SparkSession, root: str, hot_key_rows: int = DEFAULT_HOT
 def route_unmatched_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out, "unmatched_purchases")
     rows = _pipeline(spark, root, types=("purchase",)).unmatched_purchases().select(*E.PURCHASE_FIELDS)
-    publish_once(rows, f"{folder}/in_app_purchase_enriched_side_output")
+    replace_output(rows, f"{folder}/in_app_purchase_enriched_side_output")
     return spark.read.parquet(f"{folder}/in_app_purchase_enriched_side_output")
 
 
@@ -310,7 +310,7 @@ def route_unmatched_matches(spark: SparkSession, root: str, out: str | None = No
     rows = _pipeline(spark, root, types=("match",)).unmatched_matches().select(
         "seq", "key", "time", "userA", "userB", "winner", "gameTier", "duration"
     )
-    publish_once(rows, f"{folder}/match_enriched_side_output")
+    replace_output(rows, f"{folder}/match_enriched_side_output")
     return spark.read.parquet(f"{folder}/match_enriched_side_output")
 
 
@@ -326,7 +326,7 @@ def enriched_messages(p: E.PipelineResult) -> dict[str, DataFrame]:
     purchases = p.enriched_purchases().select(
         F.col("key").cast("binary").alias("key"),
         F.to_json(
-            F.struct(*[c for c in E.PURCHASE_FIELDS if c not in ("seq", "key")], "country"),
+            F.struct(F.lit("in_app_purchase").alias("eventType"), *[c for c in E.PURCHASE_FIELDS if c not in ("seq", "key")], "country"),
             {"ignoreNullFields": "false"},
         )
         .cast("binary")
@@ -335,7 +335,7 @@ def enriched_messages(p: E.PipelineResult) -> dict[str, DataFrame]:
     matches = p.enriched_matches().select(
         F.col("key").cast("binary").alias("key"),
         F.to_json(
-            F.struct(*[c for c in E.MATCH_FIELDS if c not in ("seq", "key")], "countryA", "countryB"),
+            F.struct(F.lit("match").alias("eventType"), *[c for c in E.MATCH_FIELDS if c not in ("seq", "key")], "countryA", "countryB"),
             {"ignoreNullFields": "false"},
         )
         .cast("binary")
@@ -350,9 +350,9 @@ def enrichment_job(spark: SparkSession, root: str, out: str | None = None, hot_k
     p = _pipeline(spark, root, hot_key_rows)
     p = E.PipelineResult(inits=p.inits, events=stage(p.events, job_folder(spark, "enrichment-staging")))
     for topic, messages in enriched_messages(p).items():
-        publish_once(messages, f"{folder}/topics/{topic}")
-    publish_once(p.unmatched_purchases().select(*E.PURCHASE_FIELDS), f"{folder}/in_app_purchase_enriched_side_output")
-    publish_once(p.unmatched_matches().select(*E.MATCH_FIELDS), f"{folder}/match_enriched_side_output")
+        replace_output(messages, f"{folder}/topics/{topic}")
+    replace_output(p.unmatched_purchases().select(*E.PURCHASE_FIELDS), f"{folder}/in_app_purchase_enriched_side_output")
+    replace_output(p.unmatched_matches().select(*E.MATCH_FIELDS), f"{folder}/match_enriched_side_output")
     validated = p.events.where(F.col("reject_reason").isNull())
     is_p = F.col("event_type") == "purchase"
     return validated.select(
@@ -559,7 +559,7 @@ def decode_match(spark: SparkSession, root: str) -> DataFrame:
 
 def wire_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out, "quarantine")
-    publish_once(D.quarantine(_t(spark, root, "wire_messages")), folder)
+    replace_output(D.quarantine(_t(spark, root, "wire_messages")), folder)
     return spark.read.parquet(folder)
 
 
@@ -575,8 +575,7 @@ def daily_report_from_messages(messages: DataFrame) -> tuple[DataFrame, DataFram
     bad = decoded.where(F.col("_reason").isNotNull()).select(
         "partition", "offset", "_id", "_reason", "_corrupt_record"
     )
-    day = F.when(F.col("time").isNotNull(), F.timestamp_millis(F.col("time") - F.pmod("time", F.lit(86_400_000))))
-    per_user = good.select(day.alias("timestamp"), "country", "platform", "userId").distinct()
+    per_user = good.select(day_start("time").alias("timestamp"), "country", "platform", "userId").distinct()
     report = per_user.groupBy("timestamp", "country", "platform").agg(
         F.count("userId").alias("numberOfUsers")
     )
@@ -587,15 +586,12 @@ def daily_users_job(spark: SparkSession, root: str, out: str | None = None) -> D
     """Daily users from init messages, written by day; reruns change nothing.
 
     Writes the quarantine of malformed messages and replaces the report's
-    days in the store; the job is run twice to show that a rerun leaves the
-    stored report unchanged.
+    days in the store.
     """
     folder = _out(spark, out, "daily_users_job")
     messages = read_bounded_topic(spark, root, schemas.TOPIC_INIT)
     report, bad = daily_report_from_messages(messages)
-    publish_once(bad, f"{folder}/quarantine")
-    report = report.checkpoint()
-    write_by_day(report, f"{folder}/report")
+    replace_output(bad, f"{folder}/quarantine")
     write_by_day(report, f"{folder}/report")
     return read_store(spark, f"{folder}/report", ["timestamp", "country", "platform", "numberOfUsers"])
 
@@ -631,8 +627,8 @@ def contract_check_job(spark: SparkSession, root: str, out: str | None = None) -
     folder = _out(spark, out, "contracts")
     checked = stage(C.check_all(_t(spark, root, "contract_inbox")), job_folder(spark, "contracts-staging"))
     for channel in C.CONTRACTS:
-        publish_once(C.typed_events(checked, channel), f"{folder}/events/{channel}")
-    publish_once(
+        replace_output(C.typed_events(checked, channel), f"{folder}/events/{channel}")
+    replace_output(
         checked.where(~F.col("conforms")).select("msg_id", "channel", "received_at", "body", "violations"),
         f"{folder}/quarantine",
     )

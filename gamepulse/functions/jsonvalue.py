@@ -24,8 +24,16 @@ def json_path(keys: Sequence[str]) -> str:
 
 
 def parse(text: Column) -> Column:
-    """The variant of ``text``; null if it is not JSON or repeats a name."""
-    return F.try_parse_json(text)
+    """The variant of ``text``; null if it is not one JSON value or repeats a name.
+
+    The parser stops after the first value. So the text is parsed as the first of
+    two array elements, the second a hash of it: that is found in its place only if
+    nothing but one value stands before it.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(doc: Column, keys: Sequence[str]) -> Column:

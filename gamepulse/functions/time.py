@@ -3,7 +3,8 @@
 Event times are client epoch milliseconds. Bucket boundaries are computed with
 integer arithmetic on the milliseconds (floor division, so negative times
 fall in the right bucket) and only then turned into timestamps, which keeps
-them independent of the session time zone.
+them independent of the session time zone. Times outside the years 1 to 9999, which a
+broken client clock can send, have no timestamp and no date.
 """
 
 from __future__ import annotations
@@ -15,8 +16,14 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
 
+# 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999 UTC
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    """The column if its time lies in the supported years, else null."""
+    millis = F.col(c) if isinstance(c, str) else c
+    return F.when(millis.between(FIRST_MS, LAST_MS), millis)
 
 
 def event_timestamp(millis: Column | str) -> Column:

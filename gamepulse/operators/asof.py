@@ -10,53 +10,44 @@ is carried forward with a running window over ``partitionBy(key)
 .orderBy(seq)``: one shuffle and one sort, linear in the rows.
 
 A running window still puts all rows of one key into one task. Keys heavier
-than ``hot_key_rows`` rows are therefore cut into slices of consecutive
-``seq`` ranges, each about ``hot_key_rows`` rows, and every slice is its own
-window group. A small carry table (one row per hot key and slice, bounded by
+than ``hot_key_rows`` rows are therefore cut at quantiles of their ``seq`` into
+slices of about equally many rows, at most about ``hot_key_rows`` each, and every
+slice is its own window group. A small carry table (one row per hot key and slice, bounded by
 the number of slices) brings the last value of earlier slices into each
 slice. Which keys are hot is measured with one aggregate over the key and
-order columns, stored once with a reliable checkpoint; the hot-key list is
-bounded by ``max_hot_keys`` rows and broadcast only when it is not empty.
+order columns, stored once; Spark broadcasts the list when it is small and
+joins it by a shuffle otherwise.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.session import checkpoint_root
+from gamepulse.session import job_folder
+from gamepulse.sinks.store import stage
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 200_000
 
 _EVENT = 0
 _TABLE = 1
 
 
-def _hot_key_slices(both: DataFrame, hot_key_rows: int, max_hot_keys: int) -> DataFrame | None:
-    """Per hot key: first order value and slice width, or None if no key is hot."""
-    stats = (
-        both.groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
-        .where(F.col("_n") > F.lit(hot_key_rows))
-    )
-    # The list of hot keys is at most (all rows / hot_key_rows) long; only the
-    # heaviest max_hot_keys are sliced, the rest keep one window group each.
-    n_slices = F.ceil(F.col("_n") / F.lit(hot_key_rows))
-    width = F.floor((F.col("_hi") - F.col("_lo")) / n_slices) + F.lit(1)
-    hot = (
-        stats.orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
-        .select("_k", "_lo", width.alias("_w"))
-    )
-    # The aggregate over the inputs runs once: its bounded result is stored
-    # in the shared checkpoint folder, and both the emptiness check and the
-    # broadcast read it from there.
-    checkpoint_root(both.sparkSession)
-    hot = hot.checkpoint()
-    if hot.isEmpty():
+def _hot_key_slices(both: DataFrame, hot_key_rows: int) -> DataFrame | None:
+    """Per hot key the order values to cut at, ascending; None if no key is hot."""
+    folder = job_folder(both.sparkSession, "hot-keys")
+    counts = both.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_key_rows))
+    hot = stage(counts, f"{folder}/counts")
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
         return None
-    return hot
+    # Enough cuts for the heaviest key; lighter ones get finer slices than they need.
+    slices = math.ceil(largest / hot_key_rows)
+    shares = [i / slices for i in range(1, slices)]
+    cuts = F.percentile_approx("_o", shares, max(10_000, 20 * slices)).alias("_cuts")
+    return stage(both.join(hot, "_k", "left_semi").groupBy("_k").agg(cuts), f"{folder}/cuts")
 
 
 def as_of_join(
@@ -69,7 +60,6 @@ def as_of_join(
     table_key: str = "key",
     order: str = "seq",
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     distinct_events: bool = False,
 ) -> DataFrame:
     """Add struct column ``into`` holding ``values`` of the as-of table row.
@@ -107,7 +97,7 @@ def as_of_join(
             tab.withColumn("_e", F.lit(None).cast(e_type))
         )
 
-    hot = _hot_key_slices(with_table(probe).select("_k", "_o"), hot_key_rows, max_hot_keys)
+    hot = _hot_key_slices(with_table(probe).select("_k", "_o"), hot_key_rows)
     if distinct_events:
         keyless = keyless.distinct()
         probe = probe.distinct()
@@ -116,17 +106,17 @@ def as_of_join(
         both = both.withColumn("_s", F.lit(0).cast("long"))
     else:
         both = (
-            both.join(F.broadcast(hot), "_k", "left")
+            both.join(hot, "_k", "left")
             .withColumn(
                 "_s",
                 F.when(
-                    F.col("_w").isNotNull(),
-                    F.floor((F.col("_o") - F.col("_lo")) / F.col("_w")) + F.lit(1),
+                    F.col("_cuts").isNotNull(),
+                    F.size(F.filter("_cuts", lambda cut: cut < F.col("_o"))) + F.lit(1),
                 )
                 .otherwise(F.lit(0))
                 .cast("long"),
             )
-            .drop("_lo", "_w")
+            .drop("_cuts")
         )
 
     running = (

@@ -5,6 +5,7 @@
 * A batch report store is partitioned by ``day``. Replacing a day rewrites
   exactly the days present in the new result (dynamic partition overwrite),
   so a rerun of a day never duplicates rows and other days stay untouched.
+* ``replace_output`` writes one output of a batch job; a rerun replaces it.
 * ``publish_once`` writes one output of one micro-batch to its own folder and
   skips it when a completed earlier attempt already published it, which
   makes a retried batch id publish nothing twice.
@@ -43,6 +44,11 @@ def publish_once(df: DataFrame, path: str, partition_by: list[str] | None = None
     return True
 
 
+def replace_output(df: DataFrame, path: str) -> None:
+    """Write an output of a batch job, replacing what an earlier run left there."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a parquet table at ``path`` and return it read back.
 
@@ -57,9 +63,12 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def write_topic(messages: DataFrame, folder: str, topic: str) -> None:
-    """Append keyed messages ``(key, value, ...)`` to ``topic`` under ``folder``."""
-    messages.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
+def write_topic(messages: DataFrame, folder: str, topic: str, mode: str = APPEND) -> None:
+    """Write keyed messages ``(key, value, ...)`` to ``topic`` under ``folder``.
+
+    They are appended; ``overwrite`` replaces the topic, as a new snapshot does.
+    """
+    messages.write.mode(mode).parquet(f"{folder.rstrip('/')}/{topic}")
 
 
 def write_by_day(report: DataFrame, store: str, *, mode: str = REPLACE_DAYS, time_col: str = "timestamp") -> None:

@@ -3,50 +3,47 @@
 Each job reads stored tables as file streams, runs a Structured Streaming
 query with its own checkpoint next to its durable store, waits until the
 available input is consumed (``availableNow``) and returns the store's
-content. Jobs that demonstrate restarts or retries replay the stored history
-as arrival-ordered micro-batch files (see ``replay``), publish part of it,
-run, publish the rest and run again on the same checkpoint.
+content. Jobs whose results depend on the order of arrival publish the stored
+history part by part (see ``replay``) and run to the end after each part, on the
+same checkpoint. ``start_minute_report`` starts a report that keeps running.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import StreamingQueryException
 
 from gamepulse import schemas
-from gamepulse.functions.time import event_timestamp
+from gamepulse.functions.time import MINUTE_MS, event_timestamp
 from gamepulse.plans import decode as D
 from gamepulse.session import job_folder
 from gamepulse.sources.messages import read_stream_table, stream_messages
 from gamepulse.sources.tables import read_table, table_path
 from gamepulse.streaming import minute_jobs as M
-from gamepulse.streaming.replay import cut_points, write_replay
+from gamepulse.streaming.replay import publish_parts
 from gamepulse.streaming.stateful import InjectedFailure, ProfileStore, StreamPipeline, update_profiles
 
-DEFAULT_REPLAY_BATCHES = 4
+DEFAULT_REPLAY_PARTS = 4
 
 
-def run_available(writer, name: str | None = None) -> list[dict]:
+def run_available(writer: DataStreamWriter) -> None:
     """Start a stream writer with ``availableNow`` and wait for it to finish."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        progress = [p for p in query.recentProgress]
-    return progress
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _append_to_store(report: DataFrame, store: str) -> list[dict]:
-    writer = (
+def _store_writer(report: DataFrame, store: str) -> DataStreamWriter:
+    """Appends to a durable store, with the checkpoint beside it."""
+    return (
         report.writeStream.format("parquet")
         .outputMode("append")
         .option("path", store)
         .option("checkpointLocation", f"{store}/_checkpoint")
     )
-    return run_available(writer)
 
 
 # ---------------------------------------------------------------- minute reports from messages
@@ -65,10 +62,24 @@ REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
-def run_minute_report(messages: DataFrame, report_name: str, store: str) -> DataFrame:
-    """Run one watermarked minute report from a message stream into ``store``."""
+def _minute_writer(messages: DataFrame, report_name: str, store: str) -> DataStreamWriter:
     topic, build = REPORTS[report_name]
-    _append_to_store(build(decoded_stream(messages, topic)), store)
+    return _store_writer(build(decoded_stream(messages, topic)), store)
+
+
+def start_minute_report(
+    messages: DataFrame, report_name: str, store: str, processing_time: str = "1 minute"
+) -> StreamingQuery:
+    """Start a minute report that keeps running and picks up new messages every ``processing_time``.
+
+    The caller waits for or stops the query that is returned.
+    """
+    return _minute_writer(messages, report_name, store).trigger(processingTime=processing_time).start()
+
+
+def run_minute_report(messages: DataFrame, report_name: str, store: str) -> DataFrame:
+    """Run one watermarked minute report over the messages at hand into ``store``."""
+    run_available(_minute_writer(messages, report_name, store))
     return messages.sparkSession.read.parquet(store)
 
 
@@ -93,75 +104,25 @@ def match_country_minute_job(spark: SparkSession, root: str, out: str | None = N
     return _minute_job(spark, root, "minute_matches_by_country", out)
 
 
-def _replayed_messages(spark: SparkSession, root: str, folder: str, batches: int) -> list[str]:
-    """Cut the message table into arrival-ordered batch folders (not yet run)."""
-    messages = read_table(spark, root, "wire_messages")
-    ordered = messages.withColumn("_arrival", F.unix_micros("timestamp"))
-    cuts = cut_points(ordered, "_arrival", batches)
-    return write_replay(ordered, folder, order="_arrival", cuts=cuts)
-
-
-def _restarted_run(
-    spark: SparkSession,
-    root: str,
-    folder: str,
-    batches: int,
-    run: Callable[[DataFrame], object],
-    stop_after: int,
-) -> None:
-    """Replay messages in ``batches`` files; run, stop after ``stop_after``, resume."""
-    staging = f"{folder}/staging"
-    replay = f"{folder}/replay"
-    paths = _replayed_messages(spark, root, staging, batches)
-    source_paths = []
-    for i, path in enumerate(paths):
-        target = f"{replay}/part-{i:05d}"
-        spark.read.parquet(path).write.mode("overwrite").parquet(target)
-        source_paths.append(target)
-        if i + 1 == stop_after or i + 1 == len(paths):
-            stream = (
-                spark.readStream.format("parquet")
-                .schema(schemas.MESSAGES)
-                .option("maxFilesPerTrigger", 1)
-                .load(f"{replay}/*")
-            )
-            run(stream)
-
-
-def sink_report_stream(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
-    """The purchase minute report appended exactly once across a restart."""
-    folder = out or job_folder(spark, "sink_report_stream")
-    store = f"{folder}/store"
-    _restarted_run(
-        spark, root, folder, batches, lambda s: run_minute_report(s, "minute_purchases", store), batches // 2
-    )
-    return spark.read.parquet(store)
+def sink_report_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The purchase minute report appended exactly once, also when the query is started again."""
+    store = out or job_folder(spark, "sink_report_stream")
+    purchase_minute_job(spark, root, store)
+    return purchase_minute_job(spark, root, store)
 
 
-def stream_checkpoint_resume(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
-    """The per-country match report stopped after a batch and resumed."""
-    folder = out or job_folder(spark, "checkpoint_resume")
-    store = f"{folder}/store"
-    _restarted_run(
-        spark,
-        root,
-        folder,
-        batches,
-        lambda s: run_minute_report(s, "minute_matches_by_country", store),
-        batches // 2,
-    )
-    return spark.read.parquet(store)
-
-
-def source_stream(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
-    """Every message delivered once to a durable copy, across a restart."""
-    folder = out or job_folder(spark, "source_stream")
-    store = f"{folder}/store"
+def stream_checkpoint_resume(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The per-country match report, stopped and resumed from its checkpoint."""
+    store = out or job_folder(spark, "checkpoint_resume")
+    match_country_minute_job(spark, root, store)
+    return match_country_minute_job(spark, root, store)
 
-    def copy(stream: DataFrame) -> None:
-        _append_to_store(stream, store)
 
-    _restarted_run(spark, root, folder, batches, copy, batches // 2)
+def source_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every message delivered once to a durable copy, also across a restart."""
+    store = out or job_folder(spark, "source_stream")
+    for _ in range(2):
+        run_available(_store_writer(stream_messages(spark, root), store))
     return spark.read.parquet(store).select(*[f.name for f in schemas.MESSAGES.fields])
 
 
@@ -207,91 +168,74 @@ def watermarked_counts(purchases: DataFrame, delay: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, root: str, out: str | None = None, delay: str = "10 minutes") -> DataFrame:
     """Each minute emitted once, after event time has moved ``delay`` past it."""
     store = out or job_folder(spark, "watermark")
-    _append_to_store(watermarked_counts(_purchase_stream(spark, root), delay), store)
+    run_available(_store_writer(watermarked_counts(_purchase_stream(spark, root), delay), store))
     return spark.read.parquet(store)
 
 
-def stream_late_data(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
-    """Purchase messages replayed in arrival order: counted windows and late drops.
+LATE_AFTER_MS = 600_000
 
-    Rows of a minute count while the minute is open; rows arriving after the
-    watermark passed their minute are dropped, and their number, summed from
-    the query progress, is reported on every row.
+
+def count_late(purchases: DataFrame, latest: int | None) -> int:
+    """How many purchases belong to a minute that was already closed when they arrived.
+
+    ``latest`` is the latest event time seen before, in milliseconds. A minute
+    closes once that is ten minutes past its end.
     """
-    folder = out or job_folder(spark, "late_data")
-    store = f"{folder}/store"
-    dropped = []
-
-    def run(stream: DataFrame) -> None:
-        decoded = decoded_stream(stream, schemas.TOPIC_PURCHASE)
-        report = M.purchase_minute_report(decoded)
-        for p in _append_to_store(report, store):
-            for op in p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", []):
-                n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-                dropped.append(int(n or 0))
-
-    _restarted_run(spark, root, folder, batches, run, batches)
-    total = sum(dropped)
-    return spark.read.parquet(store).select(
-        "timestamp", F.col("purchaseCount").alias("purchases"), F.lit(total).cast("long").alias("late_rows_dropped")
+    if latest is None:
+        return 0
+    end = F.col("time") - F.pmod("time", F.lit(MINUTE_MS)) + F.lit(MINUTE_MS)
+    return purchases.where(end <= latest - LATE_AFTER_MS).count()
+
+
+def late_data_report(messages: DataFrame, folder: str, parts: int = DEFAULT_REPLAY_PARTS) -> DataFrame:
+    """Purchases per minute from messages streamed in order of arrival, and the number of late ones.
+
+    Late purchases are counted as rows, before they are aggregated; their number
+    stands on every row.
+    """
+    spark, latest, late = messages.sparkSession, None, 0
+    for path in publish_parts(messages, f"{folder}/live", F.unix_micros("timestamp"), parts):
+        part = decoded_stream(spark.read.parquet(path), schemas.TOPIC_PURCHASE)
+        late += count_late(part, latest)
+        newest = part.where(event_timestamp("time").isNotNull()).agg(F.max("time")).first()[0]
+        latest = max((t for t in (latest, newest) if t is not None), default=None)
+        stream = spark.readStream.schema(schemas.MESSAGES).parquet(f"{folder}/live/*")
+        run_minute_report(stream, "minute_purchases", f"{folder}/store")
+    return spark.read.parquet(f"{folder}/store").select(
+        "timestamp", F.col("purchaseCount").alias("purchases"), F.lit(late).cast("long").alias("late_rows_dropped")
     )
 
 
-# ---------------------------------------------------------------- stateful validation and enrichment
+def stream_late_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Purchases counted while their minute is open, and the number of those that came too late."""
+    return late_data_report(read_table(spark, root, "wire_messages"), out or job_folder(spark, "late_data"))
 
 
-def _replayed_events(spark: SparkSession, root: str, folder: str, batches: int) -> dict[str, list[str]]:
-    """Cut the three event tables at shared ``seq`` points into batch folders."""
-    tables = {
-        "init": read_table(spark, root, "init_events"),
-        "purchase": read_table(spark, root, "purchase_events"),
-        "match": read_table(spark, root, "match_events"),
-    }
-    all_seq = None
-    for df in tables.values():
-        part = df.select("seq")
-        all_seq = part if all_seq is None else all_seq.unionByName(part)
-    cuts = cut_points(all_seq, "seq", batches)
-    return {
-        name: write_replay(df, f"{folder}/{name}", order="seq", cuts=cuts) for name, df in tables.items()
-    }
-
-
-EVENT_SCHEMAS = {
-    "init": schemas.INIT_EVENTS,
-    "purchase": schemas.PURCHASE_EVENTS,
-    "match": schemas.MATCH_EVENTS,
-}
+# ---------------------------------------------------------------- stateful validation and enrichment
 
 
-def _event_streams(spark: SparkSession, folders: dict[str, str], files_per_trigger: int | None) -> DataFrame:
-    stream = None
-    for name, folder in folders.items():
-        reader = spark.readStream.format("parquet").schema(EVENT_SCHEMAS[name])
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        s = reader.load(f"{folder}/*").withColumn("event_type", F.lit(name))
-        stream = s if stream is None else stream.unionByName(s, allowMissingColumns=True)
-    return stream
+def arriving_events(spark: SparkSession, root: str) -> DataFrame:
+    """Inits, purchases and matches in one table, as one stream carries them."""
+    tables = {"init": "init_events", "purchase": "purchase_events", "match": "match_events"}
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        (read_table(spark, root, table).withColumn("event_type", F.lit(name)) for name, table in tables.items()),
+    )
 
 
 def _run_pipeline_stream(
-    spark: SparkSession,
-    root: str,
-    folder: str,
-    *,
-    batches: int,
-    stop_after: int | None,
-    fail_once_at: int | None = None,
+    spark: SparkSession, root: str, folder: str, *, parts: int, fail_once_at: int | None = None
 ) -> StreamPipeline:
-    """Replay the event tables through the validation stream, with a restart."""
+    """Events through the validation stream, part by part in order of arrival.
+
+    All event types travel in one stream, so an event meets the inits that arrived
+    before it however the files of a part are cut.
+    """
     pf, cf = read_table(spark, root, "platform_feed"), read_table(spark, root, "country_feed")
     pipeline = StreamPipeline(out=f"{folder}/out", platform_feed=pf, country_feed=cf, fail_once_at=fail_once_at)
-    staged = _replayed_events(spark, root, f"{folder}/staging", batches)
-    live = {name: f"{folder}/replay/{name}" for name in staged}
-
-    def run() -> None:
-        stream = _event_streams(spark, live, 1)
+    events = arriving_events(spark, root)
+    for _ in publish_parts(events, f"{folder}/live", F.col("seq"), parts):
+        stream = spark.readStream.schema(events.schema).parquet(f"{folder}/live/*")
         writer = stream.writeStream.foreachBatch(pipeline.process).option(
             "checkpointLocation", f"{folder}/_checkpoint"
         )
@@ -300,18 +244,7 @@ def _run_pipeline_stream(
         except StreamingQueryException as err:
             if InjectedFailure.__name__ not in str(err):
                 raise
-            run_available(
-                _event_streams(spark, live, 1)
-                .writeStream.foreachBatch(pipeline.process)
-                .option("checkpointLocation", f"{folder}/_checkpoint")
-            )
-
-    n = batches
-    for i in range(n):
-        for name, paths in staged.items():
-            spark.read.parquet(paths[i]).write.mode("overwrite").parquet(f"{live[name]}/part-{i:05d}")
-        if (stop_after is not None and i + 1 == stop_after) or i + 1 == n:
-            run()
+            run_available(writer)
     return pipeline
 
 
@@ -319,33 +252,24 @@ def _outcomes(spark: SparkSession, pipeline: StreamPipeline) -> DataFrame:
     return spark.read.parquet(f"{pipeline.out}/outcomes").select("event_type", "seq", "key", "outcome")
 
 
-def quality_enrichment_stream_job(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
-    """Validation and enrichment as a stream, stopped and resumed half way."""
+def quality_enrichment_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validation and enrichment as a stream, stopped and resumed between the parts."""
     folder = out or job_folder(spark, "pipeline_stream")
-    pipeline = _run_pipeline_stream(spark, root, folder, batches=batches, stop_after=batches // 2)
-    return _outcomes(spark, pipeline)
+    return _outcomes(spark, _run_pipeline_stream(spark, root, folder, parts=2))
 
 
-def stream_batch_retry(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
+def stream_batch_retry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The validation stream with one micro-batch failing part way and retried."""
     folder = out or job_folder(spark, "batch_retry")
-    pipeline = _run_pipeline_stream(spark, root, folder, batches=batches, stop_after=None, fail_once_at=1)
-    return _outcomes(spark, pipeline)
+    return _outcomes(spark, _run_pipeline_stream(spark, root, folder, parts=3, fail_once_at=1))
 
 
-def profile_state_stream(spark: SparkSession, root: str, out: str | None = None, batches: int = DEFAULT_REPLAY_BATCHES) -> DataFrame:
+def profile_state_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Latest valid init per player kept as durable state across micro-batches."""
     folder = out or job_folder(spark, "profile_state")
     pf, cf = read_table(spark, root, "platform_feed"), read_table(spark, root, "country_feed")
-    inits = read_table(spark, root, "init_events")
-    write_replay(inits, f"{folder}/replay", order="seq", cuts=cut_points(inits, "seq", batches))
     store = ProfileStore(f"{folder}/profiles")
-    stream = (
-        spark.readStream.format("parquet")
-        .schema(schemas.INIT_EVENTS)
-        .option("maxFilesPerTrigger", 1)
-        .load(f"{folder}/replay/*")
-    )
+    stream = read_stream_table(spark, table_path(root, "init_events"), schemas.INIT_EVENTS)
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: update_profiles(store, batch, batch_id, pf, cf)
     ).option("checkpointLocation", f"{folder}/_checkpoint")
@@ -360,7 +284,7 @@ def live_minute_reports(spark: SparkSession, root: str, out: str | None = None)
     each batch folder once, and runs the watermarked report on them.
     """
     folder = out or job_folder(spark, "live")
-    pipeline = _run_pipeline_stream(spark, root, folder, batches=1, stop_after=None)
+    pipeline = _run_pipeline_stream(spark, root, folder, parts=1)
     enriched_schema = spark.read.parquet(f"{pipeline.out}/purchase_enriched").drop("batch").schema
     purchases = (
         spark.readStream.format("parquet")
@@ -369,5 +293,5 @@ def live_minute_reports(spark: SparkSession, root: str, out: str | None = None)
         .withColumn("timestamp", event_timestamp("time"))
     )
     store = f"{folder}/report"
-    _append_to_store(M.purchase_minute_report(purchases), store)
+    run_available(_store_writer(M.purchase_minute_report(purchases), store))
     return spark.read.parquet(store)

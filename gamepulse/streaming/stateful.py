@@ -112,7 +112,7 @@ class ProfileStore:
             current = self.profiles_before(spark, batch_id + 1)
             if current is not None:
                 publish_once(
-                    current.withColumn("bucket", key_bucket()),
+                    current.withColumn("bucket", key_bucket()).repartition("bucket"),  # one file per bucket
                     f"{self.folder}/snapshots/upto={batch_id}",
                     partition_by=["bucket"],
                 )
@@ -173,7 +173,7 @@ class StreamPipeline:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch, attached = batch.persist(), None
         try:
             inits = batch.where(F.col("event_type") == "init").drop("event_type")
             events = batch.where(F.col("event_type") != "init")
@@ -195,7 +195,8 @@ class StreamPipeline:
                 {"profile": "key", E.BUYER: "userId", E.PLAYER_A: "userA", E.PLAYER_B: "userB"},
                 hot_key_rows=self.hot_key_rows,
             ).withColumn("reject_reason", Q.event_reject_reason())
-            attached = E.match_country_columns(E.purchase_country_columns(attached))
+            # Every output below reads these rows; the profiles are looked up once.
+            attached = E.match_country_columns(E.purchase_country_columns(attached)).persist()
             result = E.PipelineResult(inits=cleaned, events=attached)
 
             publish_once(result.outcomes(), f"{self.out}/outcomes/batch={batch_id}")
@@ -231,3 +232,5 @@ class StreamPipeline:
             self.store.publish(spark, batch_id, Q.latest_profiles(valid_now))
         finally:
             batch.unpersist()
+            if attached is not None:
+                attached.unpersist()

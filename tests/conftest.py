@@ -6,10 +6,6 @@ import pytest
 from gamepulse.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gamepulse-tests-")

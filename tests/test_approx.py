@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 
 

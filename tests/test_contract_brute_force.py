@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse.plans import contracts as C
 from gamepulse.session import job_folder

@@ -12,7 +12,7 @@ import json
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 
 TEXT_FIELDS = ["eventType", "userId", "country", "platform"]

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse.operators.lookup import lookup_join
 from gamepulse.operators.split import split_by_rule

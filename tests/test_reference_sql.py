@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse.plans.sql import names, reference_sql
 

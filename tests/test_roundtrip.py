@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import assert_same_rows
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse import schemas
 from gamepulse.session import job_folder

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse import schemas
 from gamepulse.plans import decode as D
