@@ -35,7 +35,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, packed as little-endian unsigned 32-bit integers, and the text they decode to."""
-    return bpe.tokenize(docs).select("doc_id", "source", "tokens.ids", "tokens.decoded")
+    return bpe.tokenize(docs.select("doc_id", "source", "text")).select("doc_id", "source", "tokens.ids", "tokens.decoded")
 
 
 STAGES = [

@@ -24,14 +24,17 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
 from .common import read_table
 
 #: Words and pairs remembered per worker; beyond that the memory starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 120_000
+#: Documents encoded at a time.
+ROWS = 500
 
 #: Printable text up to the end of Latin Extended-A: composed already, and lower-cased character by character.
 LATIN = re.compile("[!-~\u00a1-\u017f]+")
@@ -253,34 +256,36 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
-def token_columns(text: Column, tokenizer_file: str) -> Column:
-    """A struct per text: ``ids``, packed as little-endian unsigned 32-bit integers, and the ``decoded`` text.
-
-    Null texts are empty and give no ids. The file is read once, on the driver.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec = _codec(definition)
-        pairs = [codec.encode(t.as_py() or "") for t in texts]
-        ids, decoded = zip(*pairs) if pairs else ((), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, "binary"), pa.array(decoded, "binary").cast("string")], ["ids", "decoded"]
-        )
-
-    encoded.__annotations__ = {}
-    return F.arrow_udf(encoded, "ids binary, decoded string")(text)
-
-
 def default_tokenizer() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``docs`` with a struct column ``tokens`` (replaced if it exists) as ``token_columns`` gives it."""
-    return docs.withColumn("tokens", token_columns(F.col("text"), tokenizer_file or default_tokenizer()))
+    """``docs`` with a struct column ``tokens`` (replaced if it exists).
+
+    It holds ``ids``, packed as little-endian unsigned 32-bit integers, and the
+    ``decoded`` text. Null texts are empty and give no ids. The file is read once, on
+    the driver.
+    """
+    with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    kept = docs.drop("tokens")
+    text = kept.columns.index("text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(definition)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids, decoded = zip(*(codec.encode(t.as_py() or "") for t in part.column(text)))
+                tokens = [pa.array(ids, "binary"), pa.array(decoded, "binary").cast("string")]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.StructArray.from_arrays(tokens, ["ids", "decoded"])], [*part.schema.names, "tokens"]
+                )
+
+    tokens = StructType().add("ids", "binary").add("decoded", "string")
+    return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField("tokens", tokens)]))
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
