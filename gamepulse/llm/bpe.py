@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from .common import read_table
+from .common import read_table, release_memory
 
-#: Words and pairs remembered per worker; beyond that the memory starts anew.
-REMEMBERED = 120_000
+#: Words remembered per worker.
+REMEMBERED = 100_000
+#: Pairs in the compatibility table.
+PAIRS = 50_000
 #: Documents encoded at a time.
 ROWS = 500
 
@@ -63,8 +65,6 @@ class WordEncoder:
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end: str):
         self.end = end
-        #: A token's place in the order of merges; initial symbols come first.
-        self.rank = {token: 0 for token in vocab}
         self.halves: dict[str, tuple[str, str]] = {}
         self.joined: dict[tuple[str, str], int] = {}
         plain = {token: self._symbols(token) for token in vocab}
@@ -97,7 +97,7 @@ class WordEncoder:
         """Whether merging the joined text of two tokens leaves exactly these two."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) > REMEMBERED:
+            if len(self.pairs) > PAIRS:
                 self.pairs.clear()
             known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
@@ -275,6 +275,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition)
+        release_memory()
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
@@ -283,6 +284,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.StructArray.from_arrays(tokens, ["ids", "decoded"])], [*part.schema.names, "tokens"]
                 )
+            release_memory()
 
     tokens = StructType().add("ids", "binary").add("decoded", "string")
     return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField("tokens", tokens)]))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +58,12 @@ def fresh(name: str, taken: list[str]) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table of the corpus."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def release_memory() -> None:
+    """Return freed memory of a Python worker to the system, as the worker lives on for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

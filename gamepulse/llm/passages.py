@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fresh, read_table, store
+from .common import fresh, read_table, release_memory, store
 
 WIDTH, GRAM = 100, 32
 #: Text bytes handled at once; arrays of eight bytes per text byte stay in the processor's cache.
@@ -195,6 +195,7 @@ def _send_runs(frequent: np.ndarray, groups: int):
             # The reduce group already tells keys apart, so half a key does within it.
             runs["key"][runs["n"] > 0] >>= np.uint64(32)
             yield _pack(ids, ({c: np.ascontiguousarray(runs[c][part]) for c in RUN.names} for part in parts))
+        release_memory()
 
     return send
 
@@ -265,6 +266,7 @@ def _send_texts(groups: int):
                     for p in parts
                 ),
             )
+        release_memory()
 
     return send
 
@@ -361,6 +363,7 @@ def _cut(body: pa.Array, spans: pa.Array) -> pa.Array:
         kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if merged else text
         rows.append((kept, len(text) - len(kept), len(merged)))
     kept, removed, n = zip(*rows) if rows else ((), (), ())
+    release_memory()
     return pa.StructArray.from_arrays(
         [pa.array(kept, "binary"), pa.array(removed, "int64"), pa.array(n, "int64")], ["kept", "n_removed", "n_spans"]
     )
