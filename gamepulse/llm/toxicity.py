@@ -31,7 +31,7 @@ from .holdout import bounded_sample, fold
 LOOKALIKES = str.maketrans("аеорсухіјѕԁһԛԝᴀαοενικρτυχ", "aeopcyxijsdhqwaaoevikptux")
 #: Letters that digits and signs inside a word stand for.
 STAND_INS = str.maketrans("013457@$!|", "oieastasil")
-DISGUISED = re.compile(r"(?=[\w@$!|]*[^\W\d_])[\w@$!|]*[\d@$!|][^\W\d_](?:[\w@$!|]*\w)?")
+DISGUISED = re.compile(r"(?<![\w@$!|])(?=[\w@$!|]*[^\W\d_])[\w@$!|]*[\d@$!|][^\W\d_](?:[\w@$!|]*\w)?")
 WORD = re.compile(r"[^\W_]+")
 
 #: Labelled documents that the lexicon is learned from, at most.
