@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import count_words, fresh, read_table
+from .common import count_words, fresh, read_table, store
 
 #: Documents that a window ranks together, on average at most.
 BIN_ROWS = 200_000
@@ -100,7 +100,8 @@ def mix(docs: DataFrame, seed: int = 0, size: str = "size") -> DataFrame:
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, beside its source's size and target."""
     docs = read_table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    # The mix reads the sizes several times, the texts once.
+    sized = store(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
     taken = (F.col("copies") * F.col("size")).cast("long")
     return mix(sized).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
