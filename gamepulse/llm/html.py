@@ -41,10 +41,20 @@ CLOSES = {
     "body": ({"head"}, set()),
 }
 P_LIMITS = {"table", "td", "th", "caption", "button", "object"}
+#: What may lie in a table outside its cells; anything else there moves in front of the table.
+TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr"}
+IN_TABLES = TABLE_PARTS | {"td", "th", "caption", "colgroup", "col", "script", "style", "template"}
 
+#: Elements inside each other, at most; deeper ones lie next to each other, as in browsers.
+DEEPEST = 300
+#: Table cells longer than this do not widen their column.
+WIDEST_CELL = 80
+
+#: Comments, end tags, other declarations, start tags with their attributes, and text. A tag or quoted
+#: value without an end reaches to the end of the page, so a page is read in linear time.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|</([a-zA-Z][^\s/>]*)[^>]*+>?|<[!?/][^>]*+>?"
+    r"|<([a-zA-Z][^\s/>]*)((?:=\s*+\"[^\"]*+\"?|=\s*+'[^']*+'?|[^>])*+)>?|[^<]+|<",
     re.S,
 )
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s]+))?")
@@ -78,6 +88,16 @@ def build_tree(page: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
 
+    def add(child: Node | str) -> None:
+        place = stack[-1]
+        stray = child.strip() if isinstance(child, str) else child.name not in IN_TABLES
+        if place.name in TABLE_PARTS and stray:
+            table = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == "table"), 0)
+            if table:
+                stack[table - 1].children.insert(-1, child)
+                return
+        place.children.append(child)
+
     def close(names: set[str], limits: set[str]) -> None:
         for k in range(len(stack) - 1, 0, -1):
             if stack[k].name in limits:
@@ -106,15 +126,15 @@ def build_tree(page: str) -> Node:
             if name in ("html", "body") and any(n.name == name for n in stack):
                 continue
             node = Node(name, found[3] or "")
-            stack[-1].children.append(node)
+            add(node)
             if name in RAW:
-                stop = re.compile(f"</{name}\\s*>", re.I).search(page, at)
-                node.children.append(page[at : stop.start() if stop else len(page)])
-                at = stop.end() if stop else len(page)
-            elif name not in VOID and not (found[3] or "").endswith("/"):
+                stop = re.compile(f"</{name}(?=[\\s/>])", re.I).search(page, at)
+                start, at = at, stop.start() if stop else len(page)
+                node.children.append(page[start:at])
+            elif name not in VOID and len(stack) < DEEPEST:
                 stack.append(node)
-        elif not found[0].startswith(("<!", "<?")):
-            stack[-1].children.append(found[0])
+        elif not found[0].startswith(("<!", "<?", "</")):
+            add(found[0])
     return root
 
 
@@ -124,6 +144,7 @@ class _Page:
     def __init__(self):
         self.parts: list[str] = []
         self.breaks, self.space = 0, False
+        self.marked = False  # whether a list marker still waits for its text
 
     def text(self, text: str, kept: bool = False) -> None:
         if kept:
@@ -144,10 +165,22 @@ class _Page:
                 self.parts.append("\n" * self.breaks)
             elif self.space:
                 self.parts.append(" ")
-        self.breaks, self.space = 0, False
+        self.breaks, self.space, self.marked = 0, False, False
 
     def block(self, lines: int) -> None:
-        self.breaks = max(self.breaks, lines)
+        """The start or end of a block; a list marker stays on one line with the block after it."""
+        if not self.marked:
+            self.breaks = max(self.breaks, lines)
+
+    def marker(self, text: str) -> None:
+        """A list marker, which its item's text follows."""
+        self._flush()
+        self.parts.append(text)
+        self.marked = True
+
+    def end_item(self) -> None:
+        self.marked = False
+        self.block(1)
 
     def line(self) -> None:
         """A forced line break."""
@@ -167,25 +200,32 @@ def _table(node: Node) -> str:
     """Rows as lines, cells padded to the width of their column."""
     rows = [[" ".join(render(cell).split("\n")).strip() for cell in row] for row in _table_rows(node)]
     columns = max(map(len, rows), default=0)
-    widths = [max((len(row[k]) for row in rows if k < len(row)), default=0) for k in range(columns)]
+    widths = [0] * columns
+    for row in rows:
+        for k, cell in enumerate(row):
+            if widths[k] < len(cell) <= WIDEST_CELL:
+                widths[k] = len(cell)
     lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
     return "\n".join(line for line in lines if line)
 
 
+def _items(node: Node) -> dict[int, str]:
+    """The marker of each item of a list, by the item's identity."""
+    items = [c for c in node.children if isinstance(c, Node) and c.name == "li" and not c.hidden()]
+    return {id(item): f"{k}. " if node.name == "ol" else "- " for k, item in enumerate(items, 1)}
+
+
 def render(root: Node) -> str:
     """The visible text of an element."""
     page = _Page()
-    # An explicit stack, as pages can nest deeper than Python's own. Entries are nodes,
-    # texts, or steps to take after an element's children.
-    todo: list[tuple[object, bool]] = [(child, root.name == "pre") for child in reversed(root.children)]
-    while todo:
-        node, kept = todo.pop()
+    markers: dict[int, str] = {}
+
+    def show(node: Node | str, kept: bool, lists: int) -> None:
+        """Write a node; ``kept`` keeps white space, ``lists`` counts the lists around the node."""
         if isinstance(node, str):
             page.text(unescape(node), kept)
-        elif isinstance(node, int):
-            page.block(node)
         elif node.hidden():
-            continue
+            return
         elif node.name == "br":
             page.line()
         elif node.name == "img":
@@ -198,15 +238,22 @@ def render(root: Node) -> str:
                 page.text(text, kept=True)
             page.block(2)
         else:
-            lines = 2 if node.name in SPACED else 1 if node.name in BLOCKS else 0
-            if lines:
-                page.block(lines)
-                todo.append((lines, kept))
-            if node.name in ("ol", "ul", "menu"):
-                items = [c for c in node.children if isinstance(c, Node) and c.name == "li"]
-                for k, item in enumerate(items, 1):
-                    item.children.insert(0, f"{k}. " if node.name == "ol" else "- ")
-            todo += [(child, kept or node.name == "pre") for child in reversed(node.children)]
+            is_list = node.name in ("ol", "ul", "menu")
+            # A list within a list follows its item without an empty line.
+            lines = 1 if is_list and lists else 2 if node.name in SPACED else 1 if node.name in BLOCKS else 0
+            page.block(lines)
+            if is_list:
+                markers.update(_items(node))
+            elif id(node) in markers:
+                page.marker("  " * min(lists - 1, 20) + markers[id(node)])
+            for child in node.children:
+                show(child, kept or node.name == "pre", lists + is_list)
+            if id(node) in markers:
+                page.end_item()
+            page.block(lines)
+
+    for child in root.children:
+        show(child, root.name == "pre", 0)
     return "".join(page.parts).strip("\n")
 
 

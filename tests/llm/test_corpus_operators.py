@@ -199,7 +199,7 @@ PAGE = """<!doctype html><title>no</title><h1>Head</h1><p>one <b>two</b>
  three<p>four<br>five<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>1<td>long<tr><td>wide<td>2</table>
 <div style="display: none">no</div><div hidden>no</div><script>if (a<b) "no"</script><pre>x
   y</pre>&lt;end&amp;"""
-SHOWN = "Head\n\none two three\n\nfour\nfive\n\n- a\n- b\n\n1. c\n\n1     long\nwide  2\n\nx\n  y\n\n<end&"
+SHOWN = "Head\n\none two three\n\nfour\nfive\n\n- a\n- b\n  1. c\n\n1     long\nwide  2\n\nx\n  y\n\n<end&"
 
 
 def test_html_layout(spark):
@@ -209,6 +209,29 @@ def test_html_layout(spark):
     assert [r[0] for r in pages.select(html.visible_text(F.col("html"))).collect()] == ["", "", "<", "ab"]
 
 
+@pytest.mark.parametrize(
+    "page, shown",
+    [
+        ("<ul><li><p>x</p></li><li>y<ul><li>z<li>w</ul><li>q</ul>end", "- x\n\n- y\n  - z\n  - w\n- q\n\nend"),
+        ("<ol><li>a<li hidden>b<li>c</ol>", "1. a\n2. c"),
+        ("<table>stray<tr><td>a<td>b</tr><tr><td>ccc<td>d</table>after", "stray\n\na    b\nccc  d\n\nafter"),
+        ('<p class=a">text</p><p title="a>b">more</p>', "text\n\nmore"),
+        ("a < b && c <3 <script>x</script >d", "a < b && c <3 d"),
+        (f"<table><tr><td>{'w' * 100}<td>b<tr><td>a<td>b</table>", f"{'w' * 100}  b\na  b"),
+    ],
+)
+def test_layout_of_odd_pages(page, shown):
+    assert html.render(html.build_tree(page)) == shown
+
+
+def test_long_odd_texts_take_linear_time():
+    # Each of these would take hours if time grew with the square of the length.
+    for piece in ("<a ", '<a "', "</a", "<!a", "<div>", "<table><tr><td>", "<script></script "):
+        html.render(html.build_tree(piece * 200_000))
+    for piece in ("a", "1", "@", "_"):
+        toxicity.fold_text(piece * 1_000_000)
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     scored = toxicity.toxicity_report(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
