@@ -90,12 +90,30 @@ class Segmenter:
         return [f"host:{w}" for w in in_host] + [w for name in re.findall(r"[^\W\d_]+", path.lower()) for w in self.cut(name)]
 
 
+def most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows of ``counts`` with the highest ``n``, or all if there are no more.
+
+    The cut comes from a histogram of ``n``, so the table is never sorted as a
+    whole. Of the rows at the cut, a hash of ``key`` chooses.
+    """
+    counts = counts.withColumn("level", F.floor(F.log2("n") * 16))
+    left, chosen = most, F.lit(False)
+    # At most 16 levels per doubling, some 1,000 rows.
+    for level, rows in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * left // rows
+        chosen = (F.col("level") > level) | (F.col("level") == level) & share
+        left -= rows
+        if left <= 0:
+            break
+    return counts.where(chosen).drop("level")
+
+
 def word_counts(pages: DataFrame) -> dict[str, int]:
     """The most frequent words in the pages' markup and text, with their counts."""
     text = F.regexp_replace(F.lower(F.coalesce("html", F.lit(""))), "<[^>]*>", " ")
-    words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).groupBy("word").count()
-    top = words.where(F.length("word").between(1, LONGEST_WORD)).orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return {row["word"]: row["count"] for row in top.collect()}
+    words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
+    counts = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return {row.word: row.n for row in most_frequent(store(counts, "page-words"), "word", VOCABULARY).collect()}
 
 
 def url_tokens(host: Column, path: Column, segmenter: Segmenter) -> Column:
@@ -134,12 +152,14 @@ def fit_weights(urls: DataFrame) -> dict[str, float]:
         urls.select(unwanted.alias("unwanted"), F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
+        .withColumn("n", F.col("bad") + F.col("good"))
     )
+    counts = store(counts, "url-words")
     sums = counts.agg(F.sum("bad"), F.sum("good"), F.count(F.lit(1))).first()
     bad, good, n = (x or 0 for x in sums)
-    top = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(VOCABULARY).collect()
     if not bad or not good:
         return {}
+    top = most_frequent(counts, "token", VOCABULARY).collect()
     return {r.token: math.log((r.bad + 1) / (bad + n)) - math.log((r.good + 1) / (good + n)) for r in top}
 
 

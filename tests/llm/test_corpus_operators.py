@@ -195,6 +195,14 @@ def test_url_rules_and_words(spark):
     assert judged.where("host like '%adult-x%' and verdict = 'allow'").isEmpty()
 
 
+def test_most_frequent_rows(spark):
+    counts = spark.createDataFrame([(f"w{i}", 1000 - i if i < 50 else 1) for i in range(10_000)], "word string, n long")
+    some = urls.most_frequent(counts, "word", 1000)
+    assert 900 < some.count() < 1100 and some.where("n > 1").count() == 50
+    assert urls.most_frequent(counts, "word", 10_000).count() == 10_000
+    assert urls.most_frequent(counts.limit(0), "word", 10).isEmpty()
+
+
 PAGE = """<!doctype html><title>no</title><h1>Head</h1><p>one <b>two</b>
  three<p>four<br>five<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>1<td>long<tr><td>wide<td>2</table>
 <div style="display: none">no</div><div hidden>no</div><script>if (a<b) "no"</script><pre>x
