@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gamepulse import schemas
 from gamepulse.functions.strings import capitalize_first
-from gamepulse.functions.time import day_start, event_date, event_timestamp
+from gamepulse.functions.time import day_start, event_date, event_timestamp, utc_date
 from gamepulse.operators.asof import DEFAULT_HOT_KEY_ROWS
 from gamepulse.operators.chain import joined_rule_chain, transform_chain
 from gamepulse.operators.lookup import lookup_join
@@ -29,7 +29,7 @@ from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.plans import reports as R
 from gamepulse.session import checkpoint_root, job_folder
-from gamepulse.sinks.store import read_store, replace_output, stage, write_by_day, write_topic
+from gamepulse.sinks.store import REPLACE_ALL, drop_rows_before, read_store, replace_output, stage, write_by_day, write_topic
 from gamepulse.sources.lookup import lookup_snapshot, lookup_tables
 from gamepulse.sources.messages import read_bounded_topic
 from gamepulse.sources.tables import read_match_events_typed, read_table
@@ -237,6 +237,28 @@ def route_rejected_events(
     return spark.read.parquet(*[f"{folder}/{t}_{o}" for t in ("purchase", "match") for o in ("main", "side")])
 
 
+#: What a stored event row has beside the fields of its type.
+ARRIVAL_FIELDS = ["eventType", "arrived_at"]
+
+
+def write_validated(inits: DataFrame, events: DataFrame, folder: str) -> None:
+    """Valid and rejected rows of each event type, each to its own output; rejected ones with their reason."""
+    passed = F.col("reject_reason").isNull()
+    replace_output(inits.where(passed), f"{folder}/init_validated")
+    replace_output(inits.where(~passed), f"{folder}/init_side_output")
+    for event_type, fields in (("purchase", E.PURCHASE_FIELDS), ("match", E.MATCH_FIELDS)):
+        typed = events.where(F.col("event_type") == event_type).select(*fields, *ARRIVAL_FIELDS, "reject_reason")
+        replace_output(typed.where(passed).drop("reject_reason"), f"{folder}/{event_type}_validated")
+        replace_output(typed.where(~passed), f"{folder}/{event_type}_side_output")
+
+
+def write_unmatched(p: E.PipelineResult, folder: str) -> None:
+    """Purchases and matches without a known player, each type with its original fields to its side output."""
+    purchases = p.unmatched_purchases().select(*E.PURCHASE_FIELDS, *ARRIVAL_FIELDS)
+    replace_output(purchases, f"{folder}/in_app_purchase_enriched_side_output")
+    replace_output(p.unmatched_matches().select(*E.MATCH_FIELDS, *ARRIVAL_FIELDS), f"{folder}/match_enriched_side_output")
+
+
 def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Validate all events and write the validated streams and side outputs.
 
@@ -257,18 +279,7 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
     staging = job_folder(spark, "quality-staging")
     inits = stage(result.inits.select(*CLEAN_INIT_COLUMNS), f"{staging}/inits")
     events = stage(result.events.drop("profile"), f"{staging}/events")
-    replace_output(inits.where(F.col("reject_reason").isNull()), f"{folder}/init_validated")
-    replace_output(inits.where(F.col("reject_reason").isNotNull()), f"{folder}/init_side_output")
-    for event_type, cols in (
-        ("purchase", E.PURCHASE_FIELDS),
-        ("match", E.MATCH_FIELDS),
-    ):
-        typed = events.where(F.col("event_type") == event_type)
-        replace_output(typed.where(F.col("reject_reason").isNull()).select(*cols), f"{folder}/{event_type}_validated")
-        replace_output(
-            typed.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason"),
-            f"{folder}/{event_type}_side_output",
-        )
+    write_validated(inits, events, folder)
     valid = inits.where(F.col("reject_reason").isNull())
     messages = valid.select(
         F.col("key").cast("binary").alias("key"),
@@ -315,9 +326,11 @@ def route_unmatched_matches(spark: SparkSession, root: str, out: str | None = No
 
 
 def enrich_purchase_current(spark: SparkSession, root: str) -> DataFrame:
-    p = _pipeline(spark, root, types=("purchase",))
-    validated = p.validated("purchase").select("seq", "userId")
-    current = Q.latest_profiles(p.valid_inits)
+    """Validated purchases with the country of their buyer's profile of today."""
+    valid = _valid(spark, root)
+    purchases = _t(spark, root, "purchase_events").select("seq", "key", "time", "userId")
+    validated = Q.validate_events(purchases, valid).where(F.col("reject_reason").isNull()).select("seq", "userId")
+    current = Q.latest_profiles(valid)
     return E.enrich_purchases_current(validated, current).select("seq", "userId", "country", "matched")
 
 
@@ -351,8 +364,7 @@ def enrichment_job(spark: SparkSession, root: str, out: str | None = None, hot_k
     p = E.PipelineResult(inits=p.inits, events=stage(p.events, job_folder(spark, "enrichment-staging")))
     for topic, messages in enriched_messages(p).items():
         replace_output(messages, f"{folder}/topics/{topic}")
-    replace_output(p.unmatched_purchases().select(*E.PURCHASE_FIELDS), f"{folder}/in_app_purchase_enriched_side_output")
-    replace_output(p.unmatched_matches().select(*E.MATCH_FIELDS), f"{folder}/match_enriched_side_output")
+    write_unmatched(p, folder)
     validated = p.events.where(F.col("reject_reason").isNull())
     is_p = F.col("event_type") == "purchase"
     return validated.select(
@@ -393,7 +405,7 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     p = _pipeline(spark, root)
     dated = (
         p.outcomes("arrived_at")
-        .groupBy(F.to_date("arrived_at").alias("day"), "event_type", "outcome")
+        .groupBy(utc_date("arrived_at").alias("day"), "event_type", "outcome")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     totals = dated.groupBy("day", "event_type").agg(F.sum("_n").alias("_all"))
@@ -678,12 +690,8 @@ def history_backfill(spark: SparkSession, root: str, out: str | None = None, hot
     p = E.PipelineResult(inits=inits, events=stage(events, f"{folder}/events", ["event_type"]))
     for topic, messages in enriched_messages(p).items():
         messages.write.mode("overwrite").parquet(f"{folder}/topics/{topic}")
-    p.unmatched_purchases().select(*E.PURCHASE_FIELDS).write.mode("overwrite").parquet(
-        f"{folder}/in_app_purchase_enriched_side_output"
-    )
-    p.unmatched_matches().select(*E.MATCH_FIELDS).write.mode("overwrite").parquet(
-        f"{folder}/match_enriched_side_output"
-    )
+    write_validated(p.inits.select(*CLEAN_INIT_COLUMNS), p.events, folder)
+    write_unmatched(p, folder)
     counts = []
     for name, report in compute_reports(p).items():
         report.write.mode("overwrite").parquet(f"{folder}/reports/{name}")
@@ -700,30 +708,28 @@ MINUTE_REPORTS = [
 
 
 def build_report_store(p: E.PipelineResult, store: str) -> None:
-    """Write the five reports into one store partitioned by report name."""
+    """Write the five reports into one store partitioned by report name and UTC day."""
     for name, report in compute_reports(p).items():
-        report.write.mode("overwrite").parquet(f"{store}/report={name}")
+        write_by_day(report, f"{store}/report={name}", mode=REPLACE_ALL)
 
 
 def expire_reports(spark: SparkSession, store: str, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF) -> None:
     """Delete minute-report rows older than thirty days before ``as_of``.
 
-    Each minute report's partition is rewritten with its surviving rows;
-    daily report rows are kept. The survivors are checkpointed first so the
-    partition is never read and overwritten by the same plan.
+    Whole expired days go without being read; daily report rows are kept.
     """
-    cutoff = F.lit(as_of - RETENTION).cast("timestamp")
     for name in MINUTE_REPORTS:
-        path = f"{store}/report={name}"
-        survivors = spark.read.parquet(path).where(F.col("timestamp") >= cutoff).checkpoint()
-        survivors.write.mode("overwrite").parquet(path)
+        drop_rows_before(spark, f"{store}/report={name}", as_of - RETENTION)
 
 
 def report_retention_job(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF) -> DataFrame:
-    """Build the report store, expire old minute rows twice, count survivors."""
+    """Build the report store, expire old minute rows, count survivors."""
     store = _out(spark, out, "report_store")
-    build_report_store(_pipeline(spark, root), store)
-    expire_reports(spark, store, as_of)
+    p = _pipeline(spark, root)
+    staging = job_folder(spark, "report-staging")
+    events = p.events.drop("profile", "buyer", "player_a", "player_b")
+    p = E.PipelineResult(inits=stage(p.inits, f"{staging}/inits"), events=stage(events, f"{staging}/events"))
+    build_report_store(p, store)
     expire_reports(spark, store, as_of)
     return (
         spark.read.option("mergeSchema", "true")

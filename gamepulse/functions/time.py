@@ -37,6 +37,12 @@ def event_date(millis: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(m / F.lit(DAY_MS)).cast("int"))
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / F.lit(DAY_MS // 1000)).cast("int"))
+
+
 def window_start(millis: Column | str, width_ms: int) -> Column:
     """Start of the tumbling window ``[k*width, (k+1)*width)`` holding ``millis``."""
     m = _c(millis)

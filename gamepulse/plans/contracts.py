@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions import jsonvalue as J
+from gamepulse.functions.time import utc_date
 
 
 @dataclass(frozen=True)
@@ -264,7 +265,7 @@ def violation_summary(checked: DataFrame) -> DataFrame:
     # violations, so one aggregate counts both the documents per path and
     # all documents per channel and day; both sides of the final join read
     # the same aggregate.
-    day = F.to_date(F.col("received_at"))
+    day = utc_date("received_at")
     marked = F.concat(F.array(F.lit(None).cast("string")), F.col("violations"))
     counts = (
         checked.select("channel", day.alias("day"), F.explode(marked).alias("path"))

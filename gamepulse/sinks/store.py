@@ -13,11 +13,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.functions.time import utc_date
+
 REPLACE_DAYS = "replace_days"
+REPLACE_ALL = "replace_all"
 APPEND = "append"
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"  # the folder that Spark gives rows without a day
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -75,12 +81,15 @@ def write_by_day(report: DataFrame, store: str, *, mode: str = REPLACE_DAYS, tim
     """Write a report partitioned by UTC ``day`` of ``time_col``.
 
     ``replace_days`` replaces the stored rows of every day the report holds
-    and leaves other days alone; ``append`` adds rows.
+    and leaves other days alone; ``replace_all`` replaces the whole store;
+    ``append`` adds rows.
     """
-    rows = report.withColumn("day", F.to_date(F.col(time_col)))
+    rows = report.withColumn("day", utc_date(time_col))
     writer = rows.write.partitionBy("day")
     if mode == REPLACE_DAYS:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    elif mode == REPLACE_ALL:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     elif mode == APPEND:
         writer = writer.mode("append")
     else:
@@ -88,6 +97,33 @@ def write_by_day(report: DataFrame, store: str, *, mode: str = REPLACE_DAYS, tim
     writer.parquet(store)
 
 
+def drop_rows_before(spark: SparkSession, store: str, cutoff: dt.datetime, time_col: str = "timestamp") -> None:
+    """Delete the rows of a day-partitioned store from before ``cutoff`` (with a time zone), or without a time.
+
+    Days that end before the cutoff are emptied unread. Only the day that holds
+    the cutoff is rewritten: Spark stages its remaining rows and replaces the
+    day when they are complete, so a failed run loses none of them. Later days
+    are not touched, and a second run finds nothing to do.
+    """
+    rows = spark.read.parquet(store)
+    cut_day = F.lit(cutoff.astimezone(dt.timezone.utc).date())
+    late_enough = F.col(time_col) >= F.lit(cutoff).cast("timestamp")
+    expired = [r.day for r in rows.where(F.col("day").isNull() | (F.col("day") < cut_day)).select("day").distinct().collect()]
+
+    at_cut = rows.where(F.col("day") == cut_day)
+    if not at_cut.where(~late_enough).isEmpty():
+        survivors = at_cut.where(late_enough)
+        if survivors.isEmpty():
+            expired.append(cutoff.astimezone(dt.timezone.utc).date())
+        else:
+            writer = survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day").parquet(store)
+
+    nothing = spark.createDataFrame([], rows.drop("day").schema)
+    for day in expired:
+        nothing.write.mode("overwrite").parquet(f"{store}/day={day or NULL_DAY}")
+
+
 def read_store(spark: SparkSession, store: str, columns: list[str] | None = None) -> DataFrame:
     """Read a report store, without its partition column unless asked for."""
     df = spark.read.parquet(store)

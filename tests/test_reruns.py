@@ -65,3 +65,15 @@ def test_late_purchases_are_counted_one_by_one(spark):
     got = S.late_data_report(messages, job_folder(spark, "late"), parts=2).collect()
     assert {r.late_rows_dropped for r in got} == {7}
     assert sum(r.purchases for r in got) == 50
+
+
+def test_backfill_writes_what_the_single_jobs_write(spark):
+    root, out = data_dir("odd"), job_folder(spark, "backfill")
+    B.history_backfill(spark, root, out=f"{out}/backfill")
+    B.quality_job(spark, root, out=f"{out}/single")
+    B.enrichment_job(spark, root, out=f"{out}/single")
+    sides = ["in_app_purchase_enriched_side_output", "match_enriched_side_output"]
+    for name in [*sides, *(f"{t}_{o}" for t in ("init", "purchase", "match") for o in ("validated", "side_output"))]:
+        one, other = (spark.read.parquet(f"{out}/{folder}/{name}") for folder in ("backfill", "single"))
+        assert one.columns == other.columns and {"eventType"} <= set(one.columns), name
+        assert_same_rows(one.collect(), other.collect(), name)

@@ -7,6 +7,7 @@ returns the stored rows and refuses a table whose column types changed.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stored_tables import data_dir
 from gamepulse import batch_jobs as B
 from gamepulse import schemas
 from gamepulse.session import job_folder
+from gamepulse.sinks.store import drop_rows_before, write_by_day
 
 
 def _match_json_schema() -> T.StructType:
@@ -77,8 +79,8 @@ def test_retention_keeps_exactly_the_recent_minute_rows(spark):
     minute_rows = spark.createDataFrame([(t, 1.0) for t in stamps], "timestamp timestamp, totalPurchaseValue double")
     daily_rows = spark.createDataFrame([(t, 3) for t in stamps], "timestamp timestamp, numberOfUsers long")
     for name in B.MINUTE_REPORTS:
-        minute_rows.write.parquet(f"{store}/report={name}")
-    daily_rows.write.parquet(f"{store}/report=daily_users")
+        write_by_day(minute_rows, f"{store}/report={name}")
+    write_by_day(daily_rows, f"{store}/report=daily_users")
 
     B.expire_reports(spark, store, as_of)
     B.expire_reports(spark, store, as_of)
@@ -92,6 +94,28 @@ def test_retention_keeps_exactly_the_recent_minute_rows(spark):
     assert daily == len(stamps)
 
 
+def test_expiry_rewrites_only_the_day_of_the_cutoff(spark):
+    # Made-up rows, one every eight hours, one without a time.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    stamps = [start + dt.timedelta(hours=8 * i) for i in range(12)]
+    store = job_folder(spark, "expiry-test")
+    write_by_day(spark.createDataFrame([(t,) for t in [*stamps, None]], "timestamp timestamp"), store)
+
+    def files(day: str) -> list[str]:
+        return sorted(f for f in os.listdir(f"{store}/day={day}") if f.startswith("part-"))
+
+    later = files("2026-03-03"), files("2026-03-04")
+    cutoff = start + dt.timedelta(days=1, hours=8)
+    drop_rows_before(spark, store, cutoff)
+    kept = spark.read.parquet(store).select(F.unix_timestamp("timestamp").alias("s")).collect()
+    assert sorted(r.s for r in kept) == [t.timestamp() for t in stamps if t >= cutoff]
+    at_cut = files("2026-03-02")
+    drop_rows_before(spark, store, cutoff)
+    assert (files("2026-03-03"), files("2026-03-04")) == later and files("2026-03-02") == at_cut
+    drop_rows_before(spark, store, start + dt.timedelta(days=9))
+    assert spark.read.parquet(store).isEmpty()
+
+
 def test_timeseries_documents_flatten_to_the_report(spark):
     root = data_dir("odd")
     docs = B.timeseries_document(spark, root)
