@@ -231,6 +231,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns pass through.
     """
-    cutoffs = store(calibrate(measure(docs.select("doc_id", "lang", "text")), labels), "quality-cutoffs")
-    whole = docs.select(F.struct("*").alias("document"), "lang", "text")
-    return judge(measure(whole), cutoffs).where("kept").select("document.*")
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "lang", "text")
+    # Measuring costs far more than writing, so texts are measured once and stored with their measures.
+    measured = store(measure(whole).drop("text").where(~base_failed()), "quality-measures")
+    return judge(measured, calibrate(measured, labels)).where("kept").select("document.*")
