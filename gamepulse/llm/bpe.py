@@ -181,6 +181,10 @@ class _Memory(dict):
             self[key] = value
         return value
 
+    def forget_last(self) -> None:
+        """Drop the keys of the last generation that were not used since."""
+        self.last = {}
+
 
 class Codec:
     """Encodes and decodes texts as a tokenizer file describes."""
@@ -285,6 +289,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
                     [*part.columns, pa.StructArray.from_arrays(tokens, ["ids", "decoded"])], [*part.schema.names, "tokens"]
                 )
             release_memory()
+        # The worker process lives on beside other tasks, so it keeps only what was used lately.
+        codec.chunks.forget_last()
+        codec.known.forget_last()
+        release_memory()
 
     tokens = StructType().add("ids", "binary").add("decoded", "string")
     return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField("tokens", tokens)]))
