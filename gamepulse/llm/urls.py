@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +35,10 @@ lottery malware mature nude nudes phishing pills pirate poker porn sex slots spa
 tracking viagra warez xxx
 """.split()
 
-#: Words kept for cutting names, and for the classifier: the most frequent ones.
-VOCABULARY = 100_000
 LONGEST_WORD = 24
+#: Marks names and words of the host.
+HOST = "host:"
+NAME = re.compile(r"[^\W\d_]+")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -58,14 +58,17 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[str]) -> Column:
 
 
 class Segmenter:
-    """Cuts glued words apart by the most likely sequence of known words."""
+    """Cuts glued words apart by the most likely sequence of known words.
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) or 1
+    ``counts`` needs only the words that occur in the names to cut; ``total`` is the
+    number of all words counted.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        self.total = total or sum(counts.values()) or 1
         self.score = {word: math.log(n / self.total) for word, n in counts.items()}
-        self.cut = lru_cache(50_000)(self._cut)
 
-    def _cut(self, name: str) -> tuple[str, ...]:
+    def cut(self, name: str) -> tuple[str, ...]:
         # Best score and start of the last word for each prefix. A word that was never
         # seen costs more with each letter, so it loses against known words.
         best = [(0.0, 0)]
@@ -84,83 +87,104 @@ class Segmenter:
             end = start
         return tuple(reversed(found))
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host, marked as such, and of the path; digits are left out."""
-        in_host = [w for name in re.findall(r"[^\W\d_]+", host) for w in self.cut(name)]
-        return [f"host:{w}" for w in in_host] + [w for name in re.findall(r"[^\W\d_]+", path.lower()) for w in self.cut(name)]
-
-
-def most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``counts`` with the highest ``n``, or all if there are no more.
 
-    The cut comes from a histogram of ``n``, so the table is never sorted as a
-    whole. Of the rows at the cut, a hash of ``key`` chooses.
-    """
-    counts = counts.withColumn("level", F.floor(F.log2("n") * 16))
-    left, chosen = most, F.lit(False)
-    # At most 16 levels per doubling, some 1,000 rows.
-    for level, rows in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
-        share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * left // rows
-        chosen = (F.col("level") > level) | (F.col("level") == level) & share
-        left -= rows
-        if left <= 0:
-            break
-    return counts.where(chosen).drop("level")
-
-
-def word_counts(pages: DataFrame) -> dict[str, int]:
-    """The most frequent words in the pages' markup and text, with their counts."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """Every ``word`` in the pages' markup and text, with its count ``n``."""
     text = F.regexp_replace(F.lower(F.coalesce("html", F.lit(""))), "<[^>]*>", " ")
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
     counts = words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return {row.word: row.n for row in most_frequent(store(counts, "page-words"), "word", VOCABULARY).collect()}
+    return store(counts, "page-words")
 
 
-def url_tokens(host: Column, path: Column, segmenter: Segmenter) -> Column:
-    """The words of a URL's host and path."""
-    counts = segmenter.score, segmenter.total
+def url_names(host: Column, path: Column) -> Column:
+    """The runs of letters in host and path, those of the host marked as such."""
 
-    def cut(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        own = _segmenter(*counts)
-        return pa.array([own.tokens(h.as_py(), p.as_py()) for h, p in zip(hosts, paths)], pa.list_(pa.string()))
+    def names(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        found = (
+            [HOST + n for n in NAME.findall(h.as_py())] + NAME.findall(p.as_py().lower()) for h, p in zip(hosts, paths)
+        )
+        return pa.array(found, pa.list_(pa.string()))
 
-    cut.__annotations__ = {}
-    return F.arrow_udf(cut, "array<string>")(host, path)
+    names.__annotations__ = {}
+    return F.arrow_udf(names, "array<string>")(host, path)
+
+
+def _possible_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each name with every text of up to ``LONGEST_WORD`` letters in it; long names may repeat some."""
 
+    def rows(found: set[tuple[str, str]]) -> pa.RecordBatch:
+        names, words = zip(*found) if found else ((), ())
+        return pa.record_batch({"name": pa.array(names, "string"), "word": pa.array(words, "string")})
 
-_CUTTERS: dict[int, Segmenter] = {}
+    for batch in batches:
+        found: set[tuple[str, str]] = set()
+        for name in batch.column("name").to_pylist():
+            letters = name.removeprefix(HOST)
+            for start in range(len(letters)):
+                ends = range(start + 1, min(start + LONGEST_WORD, len(letters)) + 1)
+                found.update((name, letters[start:end]) for end in ends)
+                if len(found) > 50_000:
+                    yield rows(found)
+                    found.clear()
+        yield rows(found)
 
 
-def _segmenter(score: dict[str, float], total: int) -> Segmenter:
-    """One segmenter per model and worker process, so that cut names are remembered."""
-    key = hash((total, len(score), *list(score.items())[:100]))
-    if key not in _CUTTERS:
-        _CUTTERS.clear()
-        made = Segmenter({})
-        made.score, made.total = score, total
-        _CUTTERS[key] = made
-    return _CUTTERS[key]
+def cut_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """The words (``tokens``) of each distinct ``name``, given the counts of all page words in it."""
+    total = counts.agg(F.sum("n")).first()[0]
+    names = names.distinct()
+    known = names.mapInArrow(_possible_words, "name string, word string").join(counts, "word")
+    known = known.groupBy("name").agg(F.map_from_entries(F.collect_set(F.struct("word", "n"))).alias("known"))
 
+    def cut(names: pa.Array, known: pa.Array) -> pa.Array:
+        found = []
+        for name, counts in zip(names.to_pylist(), known):
+            mark = HOST if name.startswith(HOST) else ""
+            words = Segmenter(dict(counts.as_py() or ()), total).cut(name.removeprefix(HOST))
+            found.append([mark + word for word in words])
+        return pa.array(found, pa.list_(pa.string()))
+
+    cut.__annotations__ = {}
+    return names.join(known, "name", "left").select("name", F.arrow_udf(cut, "array<string>")("name", "known").alias("tokens"))
+
+
+def url_tokens(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """The words (``tokens``) of each URL that has any, in their order; ``urls`` has ``row`` and ``names``."""
+    names = urls.select("row", F.posexplode("names").alias("at", "name"))
+    # Stored, so that the adaptive skew join can split names that most URLs have.
+    cuts = store(cut_names(names.select("name"), counts), "url-names")
+    parts = names.join(cuts, "name").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("parts"))
+    return parts.select("row", F.flatten("parts.tokens").alias("tokens"))
 
-def fit_weights(urls: DataFrame) -> dict[str, float]:
-    """Naive Bayes weight per word: the log of how much likelier it is in unwanted URLs.
 
-    ``urls`` has ``tokens``. Both classes count as equally likely beforehand.
+def fit_weights(urls: DataFrame) -> DataFrame:
+    """Naive Bayes ``weight`` of every ``token``: the log of how much likelier it is in unwanted URLs.
+
+    ``urls`` has ``tokens``. Both classes count as equally likely beforehand; without
+    URLs of both, all weights are 0.
     """
-    unwanted = F.arrays_overlap("tokens", F.array(*(F.lit(f"host:{w}") for w in UNWANTED)))
+    unwanted = F.arrays_overlap("tokens", F.array(*(F.lit(HOST + w) for w in UNWANTED)))
     counts = (
         urls.select(unwanted.alias("unwanted"), F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
-        .withColumn("n", F.col("bad") + F.col("good"))
     )
     counts = store(counts, "url-words")
     sums = counts.agg(F.sum("bad"), F.sum("good"), F.count(F.lit(1))).first()
     bad, good, n = (x or 0 for x in sums)
     if not bad or not good:
-        return {}
-    top = most_frequent(counts, "token", VOCABULARY).collect()
-    return {r.token: math.log((r.bad + 1) / (bad + n)) - math.log((r.good + 1) / (good + n)) for r in top}
+        return counts.select("token", F.lit(0.0).alias("weight"))
+    weight = F.log((F.col("bad") + 1) / (bad + n)) - F.log((F.col("good") + 1) / (good + n))
+    return counts.select("token", weight.alias("weight"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """The summed weights (``score``) of each ``row``'s ``tokens``."""
+    tokens = urls.select("row", F.posexplode("tokens").alias("at", "token"))
+    found = tokens.join(fit_weights(urls), "token").groupBy("row")
+    # Added up in the order of the URL, so that equal URLs get equal scores.
+    weights = found.agg(F.sort_array(F.collect_list(F.struct("at", "weight"))).alias("found"))
+    return weights.select("row", F.aggregate("found.weight", F.lit(0.0), lambda a, b: a + b).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -170,21 +194,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     0 and are allowed.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    tokens = url_tokens(F.col("host"), F.col("path"), Segmenter(word_counts(pages)))
-    cut = store(parts.withColumn("tokens", tokens), "url-tokens")
-    weights = fit_weights(cut)
-
-    def score(found: pa.Array) -> pa.Array:
-        return pa.array([float(sum(weights.get(t, 0.0) for t in tokens.as_py())) for tokens in found], "float64")
+    parts = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path"))
+    parts = store(parts.withColumn("names", url_names(F.col("host"), F.col("path"))), "url-parts")
+    scores = score_urls(store(url_tokens(parts, word_counts(pages)), "url-tokens"))
 
-    score.__annotations__ = {}
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()))
     return (
-        cut.withColumns({"rule": rule, "score": F.arrow_udf(score, "double")("tokens")})
+        parts.join(scores, "row", "left")
+        .select("page_id", "host", "path", rule.alias("rule"), F.coalesce("score", F.lit(0.0)).alias("score"))
         .withColumn("verdict", F.coalesce(ruled, F.when(F.col("score") > 0, "block").otherwise("allow")))
-        .drop("tokens")
     )
 
 

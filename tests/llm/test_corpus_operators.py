@@ -195,12 +195,14 @@ def test_url_rules_and_words(spark):
     assert judged.where("host like '%adult-x%' and verdict = 'allow'").isEmpty()
 
 
-def test_most_frequent_rows(spark):
-    counts = spark.createDataFrame([(f"w{i}", 1000 - i if i < 50 else 1) for i in range(10_000)], "word string, n long")
-    some = urls.most_frequent(counts, "word", 1000)
-    assert 900 < some.count() < 1100 and some.where("n > 1").count() == 50
-    assert urls.most_frequent(counts, "word", 10_000).count() == 10_000
-    assert urls.most_frequent(counts.limit(0), "word", 10).isEmpty()
+def test_rare_url_words_count_in_large_tables(spark):
+    # Made up for the test: 150,000 pages with a word of their own, and one page for each unwanted word.
+    own = F.translate((F.col("id") + 1_000_000).cast("string"), "0123456789", "abcdefghij")
+    many = spark.range(150_000).select("id", F.concat(F.lit("http://site.org/"), own).alias("url"), F.concat(F.lit("site org "), own).alias("html"))
+    few = spark.createDataFrame([(-k, f"http://{w}/", w) for k, w in enumerate(urls.UNWANTED, 1)], many.schema)
+    judged = urls.judge_urls(many.union(few).withColumnRenamed("id", "page_id"))
+    assert {r.host for r in judged.where("verdict = 'block'").collect()} == set(urls.UNWANTED)
+    assert judged.where("score = 0").isEmpty()
 
 
 PAGE = """<!doctype html><title>no</title><h1>Head</h1><p>one <b>two</b>
