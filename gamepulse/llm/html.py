@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .common import read_table
 
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object svg canvas audio video select".split())
@@ -40,6 +40,8 @@ CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: What may stand in a head; anything else ends it, as authors leave out its end tag.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 P_LIMITS = {"table", "td", "th", "caption", "button", "object"}
 #: What may lie in a table outside its cells; anything else there moves in front of the table.
 TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr"}
@@ -116,6 +118,8 @@ def build_tree(page: str) -> Node:
             close({end}, set() if end in BLOCKS or end in CLOSES else {"td", "th", "table"})
         elif start:
             name = start.lower()
+            if stack[-1].name == "head" and name not in IN_HEAD:
+                stack.pop()
             if name in CLOSES:
                 names, limits = CLOSES[name]
                 close(names, limits)
@@ -134,6 +138,8 @@ def build_tree(page: str) -> Node:
             elif name not in VOID and len(stack) < DEEPEST:
                 stack.append(node)
         elif not found[0].startswith(("<!", "<?", "</")):
+            if stack[-1].name == "head" and found[0].strip(" \t\n\r\f"):
+                stack.pop()
             add(found[0])
     return root
 

@@ -228,6 +228,8 @@ def test_html_layout(spark):
         ('<p class=a">text</p><p title="a>b">more</p>', "text\n\nmore"),
         ("a < b && c <3 <script>x</script >d", "a < b && c <3 d"),
         (f"<table><tr><td>{'w' * 100}<td>b<tr><td>a<td>b</table>", f"{'w' * 100}  b\na  b"),
+        ("<html><head><title>t</title><p>text", "text"),
+        ("<head> <meta name=a><noscript><p>no</noscript><!-- no -->\ntext<title>t</title> more", "text more"),
     ],
 )
 def test_layout_of_odd_pages(page, shown):
