@@ -31,17 +31,20 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th", "caption"}, {"table"}),
+    "th": ({"td", "th", "caption"}, {"table"}),
+    "tr": ({"tr", "caption"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
     "thead": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
-#: What may stand in a head; anything else ends it, as authors leave out its end tag.
-IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+#: What may stand in these elements; anything else ends them, as authors leave out their end tags.
+HOLDS = {
+    "head": set("base basefont bgsound link meta noframes noscript script style template title".split()),
+    "colgroup": {"col", "template"},
+}
 P_LIMITS = {"table", "td", "th", "caption", "button", "object"}
 #: What may lie in a table outside its cells; anything else there moves in front of the table.
 TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr"}
@@ -90,12 +93,15 @@ def build_tree(page: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
 
+    def open_table() -> int:
+        """The place of the innermost open table, or 0."""
+        return next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == "table"), 0)
+
     def add(child: Node | str) -> None:
         place = stack[-1]
         stray = child.strip() if isinstance(child, str) else child.name not in IN_TABLES
         if place.name in TABLE_PARTS and stray:
-            table = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == "table"), 0)
-            if table:
+            if table := open_table():
                 stack[table - 1].children.insert(-1, child)
                 return
         place.children.append(child)
@@ -118,7 +124,7 @@ def build_tree(page: str) -> Node:
             close({end}, set() if end in BLOCKS or end in CLOSES else {"td", "th", "table"})
         elif start:
             name = start.lower()
-            if stack[-1].name == "head" and name not in IN_HEAD:
+            if name not in HOLDS.get(stack[-1].name, {name}):
                 stack.pop()
             if name in CLOSES:
                 names, limits = CLOSES[name]
@@ -129,6 +135,16 @@ def build_tree(page: str) -> Node:
                 close({"p"}, P_LIMITS)
             if name in ("html", "body") and any(n.name == name for n in stack):
                 continue
+            if name in ("caption", "colgroup") and (table := open_table()):
+                del stack[table + 1 :]
+            elif name == "table" and stack[-1].name in TABLE_PARTS:
+                # A table outside the cells of another one follows it.
+                close({"table"}, set())
+            elif name in ("td", "th") and stack[-1].name in TABLE_PARTS - {"tr"}:
+                # Cells without a row get one, which their next row ends.
+                row = Node("tr")
+                add(row)
+                stack.append(row)
             node = Node(name, found[3] or "")
             add(node)
             if name in RAW:
@@ -138,7 +154,7 @@ def build_tree(page: str) -> Node:
             elif name not in VOID and len(stack) < DEEPEST:
                 stack.append(node)
         elif not found[0].startswith(("<!", "<?", "</")):
-            if stack[-1].name == "head" and found[0].strip(" \t\n\r\f"):
+            if stack[-1].name in HOLDS and found[0].strip(" \t\n\r\f"):
                 stack.pop()
             add(found[0])
     return root
