@@ -1,7 +1,8 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: look-alike letters of other scripts become Latin ones, and
-digits and signs inside a word become the letters they stand for. One Aho-Corasick
+digits and signs inside a word become the letters they stand for. Those at the end may
+also be meant as they are, so such words have several readings. One Aho-Corasick
 automaton then finds all lexicon entries. Entries are whole words or word
 beginnings, weighted by how much likelier they are in toxic documents. Exception
 phrases are longer entries, an entry with the word before or after it, that labelled
@@ -14,6 +15,7 @@ The lexicon, its exceptions and the final curve are learned from labelled docume
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,12 +29,21 @@ from pyspark.sql import functions as F
 from .common import read_table, store
 from .holdout import bounded_sample, fold
 
-#: Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = str.maketrans("аеорсухіјѕԁһԛԝᴀαοενικρτυχ", "aeopcyxijsdhqwaaoevikptux")
+#: Letters that look like Latin ones, in themselves or as capitals: Cyrillic, Greek and small capitals.
+LOOKALIKES = str.maketrans(
+    "аеорсухіјѕԁһԛԝвкмнтүѵ" "αοενικρτυχβζμη" "ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ",
+    "aeopcyxijsdhqwbkmhtyv" "aoevikptuxbzmn" "abcdefghijklmnoprstuvwyz",
+)
+#: Capitals that look like another letter than their small forms; a slash is kept for further readings.
+CAPITALS = str.maketrans("ΝΥΗ/", "NYH ")
 #: Letters that digits and signs inside a word stand for.
 STAND_INS = str.maketrans("013457@$!|", "oieastasil")
 DISGUISED = re.compile(r"(?<![\w@$!|])(?=[\w@$!|]*[^\W\d_])[\w@$!|]*[\d@$!|][^\W\d_](?:[\w@$!|]*\w)?")
-WORD = re.compile(r"[^\W_]+")
+#: Letters, and the stand-ins after them: first those that are part of the word either way.
+ENDING = re.compile(r"(?<![^\W_])([^\W\d_]++)(?=[013457@$!|])([013457]*+)([013457@$!|]*+)(?![^\W_])")
+WORD = re.compile(r"[^\W_]+(?:/[^\W_]+)*")
+FURTHER = re.compile(r"/[^ ]+")
+READINGS = re.compile(r"[^ /]+/[^ ]+")
 
 #: Labelled documents that the lexicon is learned from, at most.
 TRAINING_DOCS = 30_000
@@ -41,13 +52,35 @@ ENTRIES = 20_000
 PREFIXES = range(3, 10)
 
 
-def fold_text(text: str) -> str:
-    """Lower-case words, each between single spaces, with disguises undone."""
-    text = text.lower().translate(LOOKALIKES)
+def _readings(found: re.Match) -> str:
+    """A word as it stands, and with its ending undone; exclamation marks after it may be a letter or none."""
+    bare = found[0].rstrip("!")
+    undone = [bare, found[0][: len(bare) + 1]]
+    return "/".join(dict.fromkeys([found[1] + found[2], *(w.translate(STAND_INS) for w in undone)])) + f" {found[3]}"
+
+
+def read_text(text: str) -> str:
+    """Lower-case words, each between single spaces, with disguises undone.
+
+    A word that ends in stand-ins, as in ``covid10`` or ``sh17``, is kept, and its
+    further readings follow after slashes.
+    """
+    text = unicodedata.normalize("NFKC", text).translate(CAPITALS).lower().translate(LOOKALIKES)
     text = DISGUISED.sub(lambda found: found[0].translate(STAND_INS), text)
+    text = ENDING.sub(_readings, text)
     return f" {' '.join(WORD.findall(text))} "
 
 
+def first_readings(read: str) -> str:
+    """A text from ``read_text`` with the first reading of each word."""
+    return FURTHER.sub("", read) if "/" in read else read
+
+
+def fold_text(text: str) -> str:
+    """Lower-case words, each between single spaces, with the disguises undone that have one reading."""
+    return first_readings(read_text(text))
+
+
 def candidates(folded: str) -> set[str]:
     """Words (with a space on both sides) and word beginnings (with one in front) of a folded text."""
     words = set(folded.split())
@@ -69,7 +102,7 @@ def _count_candidates(toxic: bool, among: set[str] | None, find=candidates):
         found: Counter[str] = Counter()
         for batch in batches:
             for folded in batch.column("folded"):
-                here = find(folded.as_py())
+                here = find(first_readings(folded.as_py()))
                 found.update(here if among is None else here & among)
         yield pa.record_batch({"entry": pa.array(found.keys(), "string"), "n": pa.array(found.values(), "int64")})
 
@@ -99,9 +132,14 @@ class Lexicon:
             self.found.make_automaton()
 
     def total(self, folded: str) -> float:
-        """The weights found outside exceptions; of entries that begin alike, the strongest counts."""
+        """The weights found outside exceptions; of entries that begin alike, the strongest counts.
+
+        Of several readings of a word, the first with the most weight counts.
+        """
         if not len(self.found):
             return 0.0
+        if "/" in folded:
+            folded = READINGS.sub(lambda found: max(found[0].split("/"), key=lambda w: self.total(f" {w} ")), folded)
         best: dict[int, float] = {}
         excused: list[tuple[int, int]] = []
         for last, entry in self.found.iter(folded):
@@ -118,7 +156,7 @@ class Lexicon:
 
 def density(total: float, folded: str) -> float:
     """The weight found, against the number of characters: long texts need more than short ones, but not in proportion."""
-    return total / (1 + len(folded) / 3000) ** 0.25
+    return total / (1 + len(first_readings(folded)) / 3000) ** 0.25
 
 
 def learn_lexicon(docs: DataFrame) -> Lexicon:
@@ -174,7 +212,7 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, curve: tuple[float, float]) -
 
     def score(texts: pa.Array) -> pa.Array:
         own = _lexicon(weights, exceptions)
-        folded = (fold_text(t.as_py() or "") for t in texts)
+        folded = (read_text(t.as_py() or "") for t in texts)
         x = np.fromiter((density(own.total(f), f) for f in folded), float, len(texts))
         return pa.array(1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30))))
 
@@ -193,7 +231,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, tuple[float, flo
     votes = F.broadcast(bounded_sample(votes, TRAINING_DOCS))
 
     def folded(texts: pa.Array) -> pa.Array:
-        return pa.array([fold_text(t.as_py() or "") for t in texts], "string")
+        return pa.array([read_text(t.as_py() or "") for t in texts], "string")
 
     folded.__annotations__ = {}
     known = docs.join(votes, "doc_id").select(F.arrow_udf(folded, "string")("text").alias("folded"), "toxic")

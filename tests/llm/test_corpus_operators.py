@@ -261,6 +261,16 @@ def test_disguised_words_and_exceptions():
     assert lexicon.total(toxicity.fold_text("An idiot proof guide, scumbag")) == 4.0
 
 
+def test_disguised_endings_and_capitals():
+    # Disguised words made up for the test.
+    lexicon = toxicity.Lexicon({" idiot ": 5.0, " ass ": 3.0, " nazi ": 2.0, " toxic ": 4.0, " covid10 ": 1.0}, {" idiot proof "})
+    total = lambda text: lexicon.total(toxicity.read_text(text))
+    cases = {"idio7": 5, "An idio7 proof a55": 3, "a$$, a5$!": 6, "naz!": 2, "idiot!!!": 5, "Covid10 and idio7/a55": 9}
+    cases |= {"\u0422OXIC \u0422\u041e\u0425\u0406\u0421": 8, "\uff54\uff4f\uff58\uff49\uff43": 4, "\u039d\u0391\u0396\u0399": 2}
+    assert {text: total(text) for text in cases} == cases
+    assert toxicity.fold_text("covid19, top10") == " covid19 top10 "
+
+
 def test_language_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     found = langid.language_report(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
