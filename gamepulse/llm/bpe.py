@@ -18,7 +18,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -31,10 +30,10 @@ from tokenizers import Tokenizer
 
 from .common import read_table, release_memory
 
-#: Words remembered per worker.
-REMEMBERED = 100_000
+#: Pieces of text whose ids a task remembers.
+REMEMBERED = 600_000
 #: Pairs in the compatibility table.
-PAIRS = 50_000
+PAIRS = 300_000
 #: Documents encoded at a time.
 ROWS = 500
 
@@ -59,33 +58,36 @@ class WordEncoder:
 
     A word is handled as a string with one character per initial symbol; the
     word's last symbol, which carries the end mark, is shifted by ``SHIFT``.
+    Tokens that merges can make are numbered; their texts, ids, lengths and the
+    longest other token that each starts with are in lists.
     """
 
     SHIFT = 0x10000
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end: str):
         self.end = end
-        self.halves: dict[str, tuple[str, str]] = {}
-        self.joined: dict[tuple[str, str], int] = {}
         plain = {token: self._symbols(token) for token in vocab}
-        for place, (left, right) in enumerate(merges, 1):
-            whole = left + right
-            if whole in plain and plain[whole] not in self.halves:
-                self.halves[plain[whole]] = (plain[left], plain[right])
-            self.joined[plain[left], plain[right]] = place
-        self.made = {plain[a + b]: self.joined[plain[a], plain[b]] for a, b in reversed(merges)}
-        self.ids = {plain[token]: i for token, i in vocab.items() if len(plain[token]) == 1 or plain[token] in self.made}
-        self.longest = ahocorasick.Automaton()
-        for token in self.ids:
-            self.longest.add_word(token, token)
-        self.longest.make_automaton()
-        self.most = max(map(len, self.ids))
-        #: The longest token that a token starts with, besides itself.
-        self.shorter = {
-            token: next((token[:k] for k in range(len(token) - 1, 0, -1) if token[:k] in self.ids), None)
-            for token in self.ids
-        }
-        self.pairs: dict[tuple[str, str], bool] = {}
+        made_by = {}
+        for left, right in merges:
+            if left + right in plain:
+                made_by.setdefault(plain[left + right], (plain[left], plain[right]))
+        self.texts = [text for text in plain.values() if len(text) == 1 or text in made_by]
+        self.number = {text: k for k, text in enumerate(self.texts)}
+        ids = {plain[token]: i for token, i in vocab.items()}
+        self.ids, self.lengths = [ids[text] for text in self.texts], [len(text) for text in self.texts]
+        self.shorter = [
+            next((self.number[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in self.number), -1)
+            for text in self.texts
+        ]
+        #: The place of each merge by its two tokens, and per token its merge's place and halves.
+        self.joined = {(self.number[plain[a]], self.number[plain[b]]): place for place, (a, b) in enumerate(merges, 1)}
+        self.halves = [tuple(self.number[half] for half in made_by.get(text, ())) for text in self.texts]
+        self.made = [self.joined.get(halves, 0) for halves in self.halves]
+        self.matches = ahocorasick.Automaton()
+        for text, k in self.number.items():
+            self.matches.add_word(text, k)
+        self.matches.make_automaton()
+        self.pairs: dict[int, bool] = {}
 
     def _symbols(self, token: str) -> str:
         if self.end and token.endswith(self.end) and token != self.end:
@@ -93,16 +95,17 @@ class WordEncoder:
             return token[:-1] + chr(ord(token[-1]) + self.SHIFT)
         return token
 
-    def compatible(self, left: str, right: str) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two tokens leaves exactly these two."""
-        known = self.pairs.get((left, right))
+        key = left << 20 | right
+        known = self.pairs.get(key)
         if known is None:
             if len(self.pairs) > PAIRS:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self._stay_apart(left, right)
+            known = self.pairs[key] = self._stay_apart(left, right)
         return known
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens, latest first, and look for an earlier merge across their border."""
         limit = len(self.joined) + 1
         while True:
@@ -110,7 +113,7 @@ class WordEncoder:
             # On the right side a merge of equal rank happens later, as merges run left to right.
             if across is not None and across < limit:
                 return False
-            made_left, made_right = self.made.get(left, 0), self.made.get(right, 0)
+            made_left, made_right = self.made[left], self.made[right]
             if not made_left and not made_right:
                 return True
             if made_left > made_right:
@@ -121,75 +124,44 @@ class WordEncoder:
     def encode(self, word: str) -> list[int]:
         """Token ids of a word given as byte characters."""
         text = word[:-1] + chr(ord(word[-1]) + self.SHIFT) if self.end else word
-        if text in self.ids:
-            return [self.ids[text]]
-        ids, pairs, compatible = self.ids, self.pairs, self.compatible
-        chosen = [token for _, token in self.longest.iter_long(text)]
-        last = ""
-        for token in chosen:
-            if last and not (pairs.get((last, token)) or compatible(last, token)):
-                break
-            last = token
-        else:
-            if "".join(chosen) == text:
-                return [ids[token] for token in chosen]
-
-        chosen, at, dead = [], 0, set()
-        token = self._longest_at(text, 0)
+        if text in self.number:
+            return [self.ids[self.number[text]]]
+        lengths, shorter, pairs, compatible = self.lengths, self.shorter, self.pairs, self.compatible
+        # The longest token at every position: of those that start there, it ends last.
+        longest = [-1] * (len(text) + 1)
+        for end, token in self.matches.iter(text):
+            longest[end + 1 - lengths[token]] = token
+        chosen, at, dead, last, token = [], 0, set(), -1, longest[0]
         while at < len(text):
-            last = chosen[-1] if chosen else ""
-            while token and (at + len(token) in dead or last and not (pairs.get((last, token)) or compatible(last, token))):
-                token = self.shorter[token]
-            if token:
+            while token >= 0:
+                fits = last < 0 or pairs.get(last << 20 | token)
+                if (fits or fits is None and compatible(last, token)) and at + lengths[token] not in dead:
+                    break
+                token = shorter[token]
+            if token >= 0:
                 chosen.append(token)
-                at += len(token)
-                token = self._longest_at(text, at)
+                at += lengths[token]
+                last, token = token, longest[at]
             elif chosen:
+                # Nothing fits after the last token, so a shorter one takes its place.
                 dead.add(at)
-                token = chosen.pop()
-                at -= len(token)
+                at -= lengths[chosen[-1]]
+                token = shorter[chosen.pop()]
+                last = chosen[-1] if chosen else -1
             else:
                 raise ValueError(f"the vocabulary cannot spell {word!r}")
-        return [ids[token] for token in chosen]
-
-    def _longest_at(self, text: str, at: int) -> str | None:
-        """The longest token that the text has at a position."""
-        rest = text[at : at + self.most]
-        for end in range(self.longest.longest_prefix(rest), 0, -1):
-            if rest[:end] in self.ids:
-                return rest[:end]
-        return None
+        return [self.ids[token] for token in chosen]
 
 
-class _Memory(dict):
-    """Remembers what ``make`` returns for a key.
+class Codec(dict):
+    """Encodes and decodes texts as a tokenizer file describes.
 
-    Beyond ``REMEMBERED`` keys a new generation starts, into which keys still in
-    use are taken over, so rare ones go first.
+    As a dict it remembers the packed ids of pieces of text without white space, so
+    that each distinct one is encoded once, up to ``REMEMBERED`` of them.
     """
 
-    def __init__(self, make):
-        super().__init__()
-        self.make, self.last = make, {}
-
-    def __missing__(self, key):
-        if len(self) > REMEMBERED:
-            self.last = dict(self)
-            self.clear()
-        value = self.last.get(key) or self.make(key)
-        if len(key) < 40:
-            self[key] = value
-        return value
-
-    def forget_last(self) -> None:
-        """Drop the keys of the last generation that were not used since."""
-        self.last = {}
-
-
-class Codec:
-    """Encodes and decodes texts as a tokenizer file describes."""
-
     def __init__(self, definition: str):
+        super().__init__()
         described = json.loads(definition)
         model = described["model"]
         if model["type"] != "BPE" or model.get("byte_fallback") or described.get("post_processor"):
@@ -204,9 +176,8 @@ class Codec:
         texts = {i: token for token, i in [*model["vocab"].items(), *self.special.items()]}
         # Without a decoder in the file, tokens are joined by spaces.
         parts = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
-        self.offsets = np.cumsum([0, *map(len, parts)]).tolist()
-        self.table = b"".join(parts)
-        self.chunks, self.known = _Memory(self._chunk), _Memory(self._word)
+        self.offsets = np.cumsum([0, *map(len, parts)])
+        self.table = np.frombuffer(b"".join(parts), np.uint8)
 
     @staticmethod
     def _plain_pattern(described: dict) -> regex.Pattern | None:
@@ -218,46 +189,47 @@ class Codec:
             return regex.compile(steps[0]["pattern"]["Regex"])
         return None
 
-    def _split(self, chunk: str) -> list[str]:
-        """The words of a chunk, one character per byte."""
-        if self.plain_words and LATIN.fullmatch(chunk):
-            found = self.plain_words.findall(chunk.lower())
-            return found if chunk.isascii() else [w.encode().decode("latin-1").translate(BYTE_CHARACTERS) for w in found]
-        return [word for word, _ in self.split(self.normalize(chunk))]
-
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        ids = self.words.encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
-
-    def _chunk(self, chunk: str) -> tuple[bytes, bytes]:
-        """Packed ids and decoded text of a piece of text without plain white space."""
-        pairs = [self.known[word] for word in self._split(chunk)]
-        return pairs[0] if len(pairs) == 1 else (b"".join([i for i, _ in pairs]), b"".join([d for _, d in pairs]))
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The texts of tokens, each followed by a space."""
-        table, offsets = self.table, self.offsets
-        return b"".join([table[offsets[i] : offsets[i + 1]] for i in ids])
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids as little-endian unsigned 32-bit integers, and the decoded text.
-
-        Splitting at white space first changes nothing, as no word spans it, and
-        lets each distinct chunk be encoded once.
+    def _split(self, piece: str) -> list[str]:
+        """The words of a piece, one character per byte."""
+        if self.plain_words and LATIN.fullmatch(piece):
+            found = self.plain_words.findall(piece.lower())
+            return found if piece.isascii() else [w.encode().decode("latin-1").translate(BYTE_CHARACTERS) for w in found]
+        return [word for word, _ in self.split(self.normalize(piece))]
+
+    def __missing__(self, piece: str) -> bytes:
+        words = self._split(piece)
+        if len(words) > 1 and piece.isascii() and self.plain_words:
+            # Each of these words is also a piece of its own.
+            ids = b"".join([self[word] for word in words])
+        else:
+            found = [i for word in words for i in self.words.encode(word)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(piece) < 40:
+            self[piece] = ids
+        return ids
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The texts of tokens, with a space between them."""
+        starts = self.offsets[ids]
+        sizes = self.offsets[ids + 1] - starts
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self.table[places].tobytes()[:-1]
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers.
+
+        Splitting at white space first changes nothing, as no word spans it.
         """
-        pairs: list[tuple[bytes, bytes]] = []
+        if len(self) > REMEMBERED:
+            self.clear()
+        found: list[bytes] = []
         for k, section in enumerate(self.specials.split(text) if self.specials else [text]):
             if k % 2:
-                pairs.append((struct.pack("<I", self.special[section]), self.decode([self.special[section]])))
+                found.append(struct.pack("<I", self.special[section]))
             else:
-                chunks = SPACES.split(section) if UNUSUAL.search(section) else section.split()
-                pairs += map(self.chunks.__getitem__, chunks)
-        return b"".join([i for i, _ in pairs]), b"".join([d for _, d in pairs])[:-1]
-
-
-@lru_cache(2)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+                found += map(self.__getitem__, SPACES.split(section) if UNUSUAL.search(section) else section.split())
+        return b"".join(found)
 
 
 def default_tokenizer() -> str:
@@ -278,20 +250,18 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     text = kept.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition)
-        release_memory()
+        codec = Codec(definition)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
-                ids, decoded = zip(*(codec.encode(t.as_py() or "") for t in part.column(text)))
+                ids = [codec.encode(t.as_py() or "") for t in part.column(text)]
+                decoded = [codec.decode(np.frombuffer(i, "<u4").astype(np.int32)) for i in ids]
                 tokens = [pa.array(ids, "binary"), pa.array(decoded, "binary").cast("string")]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.StructArray.from_arrays(tokens, ["ids", "decoded"])], [*part.schema.names, "tokens"]
                 )
-            release_memory()
-        # The worker process lives on beside other tasks, so it keeps only what was used lately.
-        codec.chunks.forget_last()
-        codec.known.forget_last()
+        # The worker process lives on beside other tasks and keeps none of this.
+        del codec
         release_memory()
 
     tokens = StructType().add("ids", "binary").add("decoded", "string")
