@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from .common import read_table, release_memory
+from .common import BYTE_CHARACTERS, read_table, release_memory
 
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 600_000
@@ -43,16 +43,6 @@ LATIN = re.compile("[!-~\u00a1-\u017f]+")
 UNUSUAL, SPACES = re.compile("[\x1c-\x1f]"), re.compile("[ \t\n\r]+")
 
 
-def _byte_characters() -> dict[int, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: 0x100 + k for k, b in enumerate(others)}
-
-
-BYTE_CHARACTERS = _byte_characters()
-
-
 class WordEncoder:
     """The tokens of single words, for merges that use a word-end mark.
 

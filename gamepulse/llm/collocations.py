@@ -13,6 +13,7 @@ exact count decides in the end.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ WORD = (1 << WORD_BITS) - 1
 #: Words read at a time; together with ``VOCABULARY`` they stay below ``WORD``.
 STEP, VOCABULARY = 1 << 19, 1 << 20
 #: Counts that a task holds, and counts in one hash table before it bursts.
-HELD, BURST = 1_000_000, 10_000
+HELD, BURST = 1_500_000, 10_000
 #: Size of the bit table of frequent pairs, as a power of two (16 MB).
 TABLE_BITS = 27
 #: Into how many parts the runs of one prefix are dealt.
@@ -85,9 +86,13 @@ def _cells(lang: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Counts phrases of up to three words, given as their packed numbers."""
+    """Counts phrases of up to three words, given as their packed numbers.
 
-    def __init__(self):
+    With ``totals``, a word on its own counts all phrases that start with it.
+    """
+
+    def __init__(self, totals: bool):
+        self.totals = totals
         #: Hash tables by the first word number, or by the first two where the table burst.
         self.tables: dict[int, dict[int, int]] = {}
         self.burst: set[int] = set()
@@ -123,6 +128,8 @@ class Trie:
                 break
             table = self.tables.pop(head)
             self.size -= len(table)
+            if self.totals:
+                table[head << 2 * WORD_BITS] = sum(table.values())
             phrases, counts = np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))
             order = np.argsort(phrases)
             yield phrases[order], counts[order]
@@ -141,7 +148,10 @@ def _run(lang: str, runs: list[tuple[np.ndarray, np.ndarray]], names: list[bytes
 
 
 def _count(frequent=None):
-    """Counts the pairs of each language, or, given the bit table of frequent pairs, the triples made of these."""
+    """Counts phrases per language: words and pairs, or, given the bit table of frequent pairs, triples made of these.
+
+    A word has no next one, and the row without any word counts all words of a language.
+    """
 
     def phrases(ids: np.ndarray, n: int, lang: str, words: WordNumbers) -> np.ndarray:
         a, b = ids[:n], ids[1 : n + 1]
@@ -167,17 +177,19 @@ def _count(frequent=None):
                 yield _run(lang, runs, words.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries, words = {}, WordNumbers()
+        tries, words, totals = {}, WordNumbers(), Counter()
         waiting: dict[str, list[bytes]] = {}
 
         def read(lang: str) -> Iterator[pa.RecordBatch]:
             nonlocal words
             found = waiting.pop(lang)
+            if frequent is None:
+                totals[lang] += len(found) - found.count(BORDER)
             for at in range(0, len(found), STEP):
                 part = found[at : at + STEP + 2]
                 ids = np.zeros(len(part) + 2, np.int64)
                 ids[: len(part)] = np.fromiter(map(words.__getitem__, part), np.int64, len(part))
-                tries.setdefault(lang, Trie()).add(
+                tries.setdefault(lang, Trie(frequent is None)).add(
                     *np.unique(phrases(ids, min(STEP, len(found) - at), lang, words), return_counts=True)
                 )
                 if len(words) > VOCABULARY:
@@ -194,6 +206,9 @@ def _count(frequent=None):
                     yield from read(lang)
             for lang in list(waiting):
                 yield from read(lang)
+            for lang, text_words in totals.items():
+                yield pa.RecordBatch.from_pylist([{"lang": lang, "prefix": "", "next": "", "n": text_words}])
+            totals.clear()
         yield from give_off(tries, words, 0)
         del tries, words
         release_memory()
@@ -202,17 +217,13 @@ def _count(frequent=None):
 
 
 def _merged(runs: DataFrame, least: int) -> DataFrame:
-    """Runs merged per prefix: ``lang, prefix, n`` and as ``nexts`` the words that follow it at least ``least`` times.
+    """Runs merged per prefix, with counts of at least ``least``.
 
-    The rows of one prefix are dealt into parts by their next word, as one word may begin
-    very many phrases; each part gives a row.
+    The rows of one prefix are dealt into parts by their next word, as one word may begin very many phrases.
     """
-    part = F.pmod(F.xxhash64("next"), F.lit(PARTS)).alias("part")
-    keys = ["lang", "prefix", "part"]
-    dealt = runs.select("*", part).repartition(*keys)
-    counted = dealt.groupBy(*keys, "next").agg(F.sum("n").alias("n"))
-    often = F.when((F.col("n") >= least) & (F.col("next") != ""), F.struct("next", "n"))
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n"), F.collect_list(often).alias("nexts")).drop("part")
+    dealt = runs.withColumn("part", F.pmod(F.xxhash64("next"), F.lit(PARTS))).repartition("lang", "prefix", "part")
+    merged = dealt.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n"))
+    return merged.where(F.col("n") >= least).drop("part")
 
 
 def _pairs_table(pairs: DataFrame) -> np.ndarray:
@@ -255,14 +266,12 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered_perc
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    starts = store(_merged(texts.mapInArrow(_count(), RUN), least), "word-pairs")
-    words = starts.groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-
-    followed = lambda merged: merged.select("lang", "prefix", F.explode("nexts").alias("x")).select("lang", "prefix", "x.*")
-    pairs = followed(starts)
+    counts = store(_merged(texts.mapInArrow(_count(), RUN), least), "word-pairs")
+    totals = counts.where("prefix = ''").select("lang", "n")
+    words = counts.where("prefix != '' and next = ''").select("lang", F.col("prefix").alias("part"), "n")
+    pairs = counts.where("next != ''")
     frequent = spark.sparkContext.broadcast(_pairs_table(pairs.select("lang", "prefix", "next")))
-    triples = store(followed(_merged(texts.mapInArrow(_count(frequent), RUN), least)), "word-triples")
+    triples = store(_merged(texts.mapInArrow(_count(frequent), RUN), least), "word-triples")
     frequent.unpersist()
 
     phrase = F.concat_ws(" ", "prefix", "next").alias("phrase")
@@ -274,8 +283,7 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered_perc
     cuts = pairs.select("lang", "phrase", "a", at_end.alias("cut")).union(
         triples.select("lang", "phrase", "a", F.explode(F.array(cut(1, first, F.concat_ws(" ", second, "next")), at_end)))
     )
-    parts = words.where(F.col("n") >= least).select("lang", F.col("prefix").alias("part"), "n")
-    parts = parts.union(pairs.select("lang", "phrase", "a"))
+    parts = words.union(pairs.select("lang", "phrase", "a"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.withColumn("part", F.col(f"cut.{side}")).join(parts.withColumnRenamed("n", name), ["lang", "part"]).drop("part")
     lowest = F.min(F.struct(_score(F.col("a"), F.col("l"), F.col("r")).alias("score"), "cut.k", "l", "r"))

@@ -21,7 +21,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,12 @@ from tokenizers import Tokenizer
 
 from gamepulse.session import job_folder
 
-from .common import read_table, release_memory
+from .common import BYTE_CHARACTERS, read_table, release_memory
 
 #: Ids per block, unless a single document has more.
 BLOCK_IDS = 1 << 18
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 500_000
+#: Pieces of text whose ids a worker remembers (about 200 MB).
+REMEMBERED = 1_000_000
 
 BLOCKS = (
     "shard int, block int, first long, n_ids long, doc_ids array<long>, sizes array<long>, "
@@ -45,6 +47,8 @@ BLOCKS = (
 )
 #: White space that is more than one space, and a single space between other characters.
 GAP, BETWEEN = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
+#: Words of Latin letters.
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -101,13 +105,22 @@ class TextEncoder(dict):
         self.bits = max(top.bit_length(), 1)
 
     def __missing__(self, key: str) -> bytes:
-        ids = self._ids(key[1:] if key[:1] == " " else " " + key)
+        word = key.rstrip(".,;:!?")
+        if word != key and word[-1:].isalnum():
+            # Punctuation after a letter or digit starts a new token, too.
+            ids = self[word] + self[" " + key[len(word) :]]
+        elif LETTERS.fullmatch(key):
+            # With the space before it, a word of letters is one piece for the merges, byte by byte.
+            piece = (" " + key).encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = array("I", [token.id for token in self.library.model.tokenize(piece)]).tobytes()
+        else:
+            ids = self._ids(key[1:] if key[:1] == " " else " " + key)
         if len(key) < 40:
             self[key] = ids
         return ids
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not self.separable:
@@ -119,18 +132,28 @@ class TextEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.uint32)
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
+
+
 def _write_blocks(definition: str, end_id: int | None):
     """Turns a shard's documents, in their order, into blocks."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(definition), TaskContext.get().partitionId()
+        encoder, shard = _encoder(definition), TaskContext.get().partitionId()
         end = np.array([] if end_id is None else [end_id], np.uint32)
         first = block = 0
         doc_ids, sizes, parts = [], [], []
 
         def close() -> pa.RecordBatch:
-            offsets = np.cumsum([0, *map(len, parts[:-1])])
-            row = [shard, block, first, sum(sizes), doc_ids, sizes, offsets.tolist(), encoder.bits, b"".join(parts)]
+            room = -(-np.array(sizes) // 8) * 8
+            places = np.cumsum(room) - room
+            ids = np.zeros(room.sum(), np.uint32)
+            for at, part in zip(places.tolist(), parts):
+                ids[at : at + len(part)] = part
+            offsets = (places // 8 * encoder.bits).tolist()
+            row = [shard, block, first, sum(sizes), doc_ids, sizes, offsets, encoder.bits, pack(ids, encoder.bits)]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int32(), pa.binary()]
             names = [part.split()[0] for part in BLOCKS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
@@ -143,10 +166,9 @@ def _write_blocks(definition: str, end_id: int | None):
                     first, block, doc_ids, sizes, parts = first + sum(sizes), block + 1, [], [], []
                 doc_ids.append(doc_id)
                 sizes.append(len(ids))
-                parts.append(pack(ids, encoder.bits))
+                parts.append(ids)
         if parts:
             yield close()
-        encoder.clear()
         release_memory()
 
     return write
