@@ -10,23 +10,25 @@ same checkpoint. ``start_minute_report`` starts a report that keeps running.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import StreamingQueryException
 
 from gamepulse import schemas
 from gamepulse.functions.time import MINUTE_MS, event_timestamp
 from gamepulse.plans import decode as D
+from gamepulse.plans import quality as Q
 from gamepulse.session import job_folder
+from gamepulse.sinks.store import stage
 from gamepulse.sources.messages import read_stream_table, stream_messages
 from gamepulse.sources.tables import read_table, table_path
 from gamepulse.streaming import minute_jobs as M
-from gamepulse.streaming.replay import publish_parts
-from gamepulse.streaming.stateful import InjectedFailure, ProfileStore, StreamPipeline, update_profiles
+from gamepulse.streaming.lookups import EVENT, keyed_state
+from gamepulse.streaming.replay import publish_tables
+from gamepulse.streaming.validation import answered_events, publish_batch, start_events
 
 DEFAULT_REPLAY_PARTS = 4
 
@@ -141,22 +143,28 @@ def tumbling_counts(purchases: DataFrame, width: str = "1 minute") -> DataFrame:
     )
 
 
-def stream_tumbling_window(spark: SparkSession, root: str, out: str | None = None, width: str = "1 minute") -> DataFrame:
-    """Purchases per fixed window, kept up to date; no row is dropped as late."""
-    folder = out or job_folder(spark, "tumbling")
-    store = f"{folder}/store"
-    counts = tumbling_counts(_purchase_stream(spark, root), width)
+def latest_windows(changes: DataFrame) -> DataFrame:
+    """Each window as the last batch that changed it left it; ``changes`` has the batch id as ``batch``."""
+    return changes.groupBy("window_start", "window_end").agg(F.max_by("purchases", "batch").alias("purchases"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-    )
-    run_available(writer)
-    return spark.read.parquet(store)
+def stream_tumbling_window(spark: SparkSession, root: str, out: str | None = None, width: str = "1 minute") -> DataFrame:
+    """Purchases per fixed window, kept up to date; no row is dropped as late.
+
+    A micro-batch writes only the windows that it changed.
+    """
+    folder = out or job_folder(spark, "tumbling")
+    purchases = read_table(spark, root, "purchase_events")
+    for _ in publish_tables({"purchases": purchases}, f"{folder}/live", F.col("seq"), parts=2):
+        stream = read_stream_table(spark, f"{folder}/live/purchases/*", purchases.schema)
+        writer = (
+            tumbling_counts(stream, width)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda changed, batch_id: stage(changed, f"{folder}/store/batch={batch_id}") and None)
+            .option("checkpointLocation", f"{folder}/_checkpoint")
+        )
+        run_available(writer)
+    return latest_windows(spark.read.parquet(f"{folder}/store"))
 
 
 def watermarked_counts(purchases: DataFrame, delay: str) -> DataFrame:
@@ -175,32 +183,34 @@ def stream_watermark(spark: SparkSession, root: str, out: str | None = None, del
 LATE_AFTER_MS = 600_000
 
 
-def count_late(purchases: DataFrame, latest: int | None) -> int:
+def late_count(latest: dt.datetime | None) -> Column:
     """How many purchases belong to a minute that was already closed when they arrived.
 
-    ``latest`` is the latest event time seen before, in milliseconds. A minute
-    closes once that is ten minutes past its end.
+    ``latest`` is the latest event time seen before. A minute closes once that is ten minutes past its end.
     """
     if latest is None:
-        return 0
-    end = F.col("time") - F.pmod("time", F.lit(MINUTE_MS)) + F.lit(MINUTE_MS)
-    return purchases.where(end <= latest - LATE_AFTER_MS).count()
+        return F.lit(0).cast("long")
+    closed = F.lit(int(latest.timestamp() * 1000) - LATE_AFTER_MS)
+    return F.count_if(F.col("time") - F.pmod("time", F.lit(MINUTE_MS)) + MINUTE_MS <= closed)
 
 
 def late_data_report(messages: DataFrame, folder: str, parts: int = DEFAULT_REPLAY_PARTS) -> DataFrame:
     """Purchases per minute from messages streamed in order of arrival, and the number of late ones.
 
-    Late purchases are counted as rows, before they are aggregated; their number
-    stands on every row.
+    Late purchases are counted as rows while they pass through the stream, before they are
+    aggregated; their number stands on every row.
     """
     spark, latest, late = messages.sparkSession, None, 0
-    for path in publish_parts(messages, f"{folder}/live", F.unix_micros("timestamp"), parts):
-        part = decoded_stream(spark.read.parquet(path), schemas.TOPIC_PURCHASE)
-        late += count_late(part, latest)
-        newest = part.where(event_timestamp("time").isNotNull()).agg(F.max("time")).first()[0]
-        latest = max((t for t in (latest, newest) if t is not None), default=None)
-        stream = spark.readStream.schema(schemas.MESSAGES).parquet(f"{folder}/live/*")
-        run_minute_report(stream, "minute_purchases", f"{folder}/store")
+    for _ in publish_tables({"messages": messages}, f"{folder}/live", F.unix_micros("timestamp"), parts):
+        stream = read_stream_table(spark, f"{folder}/live/messages/*", schemas.MESSAGES)
+        purchases = decoded_stream(stream, schemas.TOPIC_PURCHASE).observe("purchases", late_count(latest).alias("late"))
+        query = _store_writer(M.purchase_minute_report(purchases), f"{folder}/store").trigger(availableNow=True).start()
+        query.awaitTermination()
+        for progress in query.recentProgress:
+            late += (progress.observedMetrics.get("purchases") or {"late": 0})["late"]
+            newest = progress.eventTime.get("max")
+            if newest:
+                latest = max(filter(None, (latest, dt.datetime.fromisoformat(newest))))
     return spark.read.parquet(f"{folder}/store").select(
         "timestamp", F.col("purchaseCount").alias("purchases"), F.lit(late).cast("long").alias("late_rows_dropped")
     )
@@ -211,70 +221,93 @@ def stream_late_data(spark: SparkSession, root: str, out: str | None = None) ->
     return late_data_report(read_table(spark, root, "wire_messages"), out or job_folder(spark, "late_data"))
 
 
-# ---------------------------------------------------------------- stateful validation and enrichment
+# ---------------------------------------------------------------- validation and enrichment
 
-
-def arriving_events(spark: SparkSession, root: str) -> DataFrame:
-    """Inits, purchases and matches in one table, as one stream carries them."""
-    tables = {"init": "init_events", "purchase": "purchase_events", "match": "match_events"}
-    return reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (read_table(spark, root, table).withColumn("event_type", F.lit(name)) for name, table in tables.items()),
-    )
+EVENT_TABLES = ("init_events", "purchase_events", "match_events")
+LOOKUP_FEEDS = ("platform_feed", "country_feed")
 
 
-def _run_pipeline_stream(
-    spark: SparkSession, root: str, folder: str, *, parts: int, fail_once_at: int | None = None
-) -> StreamPipeline:
-    """Events through the validation stream, part by part in order of arrival.
-
-    All event types travel in one stream, so an event meets the inits that arrived
-    before it however the files of a part are cut.
-    """
-    pf, cf = read_table(spark, root, "platform_feed"), read_table(spark, root, "country_feed")
-    pipeline = StreamPipeline(out=f"{folder}/out", platform_feed=pf, country_feed=cf, fail_once_at=fail_once_at)
-    events = arriving_events(spark, root)
-    for _ in publish_parts(events, f"{folder}/live", F.col("seq"), parts):
-        stream = spark.readStream.schema(events.schema).parquet(f"{folder}/live/*")
-        writer = stream.writeStream.foreachBatch(pipeline.process).option(
-            "checkpointLocation", f"{folder}/_checkpoint"
-        )
-        try:
-            run_available(writer)
-        except StreamingQueryException as err:
-            if InjectedFailure.__name__ not in str(err):
-                raise
-            run_available(writer)
-    return pipeline
+def _stored(spark: SparkSession, root: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in names}
 
 
-def _outcomes(spark: SparkSession, pipeline: StreamPipeline) -> DataFrame:
-    return spark.read.parquet(f"{pipeline.out}/outcomes").select("event_type", "seq", "key", "outcome")
+def _replay_events(
+    spark: SparkSession, root: str, out: str, *, parts: int, live_lookups: bool = False, publish=None
+) -> DataFrame:
+    """The validation stream over stored events that arrive in parts, stopped and resumed after each."""
+    arriving = _stored(spark, root, (*EVENT_TABLES, *LOOKUP_FEEDS) if live_lookups else EVENT_TABLES)
+    lookups = None if live_lookups else _stored(spark, root, LOOKUP_FEEDS)
+    for _ in publish_tables(arriving, f"{out}/live", F.col("seq"), parts):
+        tables = {name: read_stream_table(spark, f"{out}/live/{name}/*", t.schema) for name, t in arriving.items()}
+        start_events(tables, out, lookups, publish, availableNow=True).awaitTermination()
+    return spark.read.parquet(f"{out}/outcomes").select("event_type", "seq", "key", "outcome")
 
 
 def quality_enrichment_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validation and enrichment as a stream, stopped and resumed between the parts."""
-    folder = out or job_folder(spark, "pipeline_stream")
-    return _outcomes(spark, _run_pipeline_stream(spark, root, folder, parts=2))
+    return _replay_events(spark, root, out or job_folder(spark, "event_stream"), parts=2)
+
+
+def live_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validation and enrichment with lookups that change while the stream runs.
+
+    ``validation.start_events`` starts the same stream over growing folders and keeps it running.
+    """
+    return _replay_events(spark, root, out or job_folder(spark, "live_events"), parts=3, live_lookups=True)
 
 
 def stream_batch_retry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The validation stream with one micro-batch failing part way and retried."""
+    """The validation stream with every micro-batch published twice under its id, as after a failure."""
     folder = out or job_folder(spark, "batch_retry")
-    return _outcomes(spark, _run_pipeline_stream(spark, root, folder, parts=3, fail_once_at=1))
+    publish = publish_batch(folder)
+
+    def twice(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, batch_id)
+        publish(batch, batch_id)
+
+    return _replay_events(spark, root, folder, parts=2, publish=twice)
+
+
+def profile_lookup_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The profile of every player that a purchase or match names, as of the event's arrival, from keyed state."""
+    folder = out or job_folder(spark, "profile_lookups")
+    arriving, lookups = _stored(spark, root, EVENT_TABLES), _stored(spark, root, LOOKUP_FEEDS)
+    for _ in publish_tables(arriving, f"{folder}/live", F.col("seq"), parts=2):
+        tables = {name: read_stream_table(spark, f"{folder}/live/{name}/*", t.schema) for name, t in arriving.items()}
+        answers = answered_events(tables, lookups).where(F.col("role") != EVENT)
+        fields = [F.col(f"profile.{c}").alias(f"profile_{c}") for c in ("seq", "time", "country", "platform")]
+        with keyed_state(spark):
+            run_available(_store_writer(answers.select("event_type", "seq", "role", "player_id", *fields), f"{folder}/store"))
+    return spark.read.parquet(f"{folder}/store")
+
+
+def latest_profile_stream(inits: DataFrame, platform_feed: DataFrame, country_feed: DataFrame) -> DataFrame:
+    """The latest valid init of every player in a stream of inits, as an aggregate that Spark keeps in its state."""
+    valid = Q.valid_inits(Q.clean_inits(inits, platform_feed, country_feed)).where(F.col("key").isNotNull())
+    return valid.groupBy("key").agg(F.max(F.struct(*Q.PROFILE_FIELDS)).alias("profile"))
+
+
+def stored_profiles(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The profile table as the last completed batch of a ``latest_profile_stream`` left it in its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    profile = F.col(f"value.`{state.schema['value'].dataType.names[0]}`")
+    return state.select("key.key", *[profile[c].alias(c) for c in Q.PROFILE_FIELDS])
 
 
 def profile_state_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Latest valid init per player kept as durable state across micro-batches."""
+    """Latest valid init per player, kept across micro-batches; each batch publishes the profiles it changed."""
     folder = out or job_folder(spark, "profile_state")
-    pf, cf = read_table(spark, root, "platform_feed"), read_table(spark, root, "country_feed")
-    store = ProfileStore(f"{folder}/profiles")
-    stream = read_stream_table(spark, table_path(root, "init_events"), schemas.INIT_EVENTS)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: update_profiles(store, batch, batch_id, pf, cf)
-    ).option("checkpointLocation", f"{folder}/_checkpoint")
-    run_available(writer)
-    return store.current(spark)
+    inits, lookups = read_table(spark, root, "init_events"), _stored(spark, root, LOOKUP_FEEDS)
+    for _ in publish_tables({"init_events": inits}, f"{folder}/live", F.col("seq"), parts=2):
+        stream = read_stream_table(spark, f"{folder}/live/init_events/*", inits.schema)
+        writer = (
+            latest_profile_stream(stream, *lookups.values())
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda changed, batch_id: stage(changed, f"{folder}/changes/batch={batch_id}") and None)
+            .option("checkpointLocation", f"{folder}/_checkpoint")
+        )
+        run_available(writer)
+    return stored_profiles(spark, f"{folder}/_checkpoint")
 
 
 def live_minute_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -284,14 +317,9 @@ def live_minute_reports(spark: SparkSession, root: str, out: str | None = None)
     each batch folder once, and runs the watermarked report on them.
     """
     folder = out or job_folder(spark, "live")
-    pipeline = _run_pipeline_stream(spark, root, folder, parts=1)
-    enriched_schema = spark.read.parquet(f"{pipeline.out}/purchase_enriched").drop("batch").schema
-    purchases = (
-        spark.readStream.format("parquet")
-        .schema(enriched_schema)
-        .load(f"{pipeline.out}/purchase_enriched/*/*.parquet")
-        .withColumn("timestamp", event_timestamp("time"))
-    )
+    _replay_events(spark, root, folder, parts=1)
+    enriched_schema = spark.read.parquet(f"{folder}/purchase_enriched").drop("batch").schema
+    purchases = read_stream_table(spark, f"{folder}/purchase_enriched/*", enriched_schema)
     store = f"{folder}/report"
-    run_available(_store_writer(M.purchase_minute_report(purchases), store))
+    run_available(_store_writer(M.purchase_minute_report(purchases.withColumn("timestamp", event_timestamp("time"))), store))
     return spark.read.parquet(store)
