@@ -79,7 +79,7 @@ class Tile:
             block = own[at : at + width]
             matrix = np.zeros((len(block), len(item_terms)))
             for column, found in enumerate(item_terms):
-                inside = np.intersect1d(block, found)
+                inside = np.intersect1d(block, np.array(found, np.int64))
                 matrix[np.searchsorted(block, inside), column] = weights[inside]
             self.blocks.append((block, matrix))
 
