@@ -28,7 +28,7 @@ from gamepulse.plans import decode as D
 from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.plans import reports as R
-from gamepulse.session import checkpoint_root, job_folder
+from gamepulse.session import job_folder
 from gamepulse.sinks.store import REPLACE_ALL, drop_rows_before, read_store, replace_output, stage, write_by_day, write_topic
 from gamepulse.sources.lookup import lookup_snapshot, lookup_tables
 from gamepulse.sources.messages import read_bounded_topic
@@ -259,6 +259,14 @@ def write_unmatched(p: E.PipelineResult, folder: str) -> None:
     replace_output(p.unmatched_matches().select(*E.MATCH_FIELDS, *ARRIVAL_FIELDS), f"{folder}/match_enriched_side_output")
 
 
+def init_messages(valid: DataFrame) -> DataFrame:
+    """Valid inits as keyed JSON messages with country and platform names."""
+    payload = F.struct("eventType", "time", "userId", "country", "platform")
+    return valid.select(
+        F.col("key").cast("binary").alias("key"), F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value")
+    )
+
+
 def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Validate all events and write the validated streams and side outputs.
 
@@ -280,16 +288,7 @@ def quality_job(spark: SparkSession, root: str, out: str | None = None, hot_key_
     inits = stage(result.inits.select(*CLEAN_INIT_COLUMNS), f"{staging}/inits")
     events = stage(result.events.drop("profile"), f"{staging}/events")
     write_validated(inits, events, folder)
-    valid = inits.where(F.col("reject_reason").isNull())
-    messages = valid.select(
-        F.col("key").cast("binary").alias("key"),
-        F.to_json(
-            F.struct("eventType", "time", "userId", "country", "platform"),
-            {"ignoreNullFields": "false"},
-        )
-        .cast("binary")
-        .alias("value"),
-    )
+    messages = init_messages(inits.where(F.col("reject_reason").isNull()))
     replace_output(messages, f"{folder}/topics/{schemas.TOPIC_INIT}")
     return inits.select(F.lit("init").alias("event_type"), "seq", "key", "reject_reason").unionByName(
         events.select("event_type", "seq", "key", "reject_reason")
@@ -377,6 +376,30 @@ def enrichment_job(spark: SparkSession, root: str, out: str | None = None, hot_k
     )
 
 
+MESSAGE_FIELDS = list(dict.fromkeys(f.name for payload in schemas.TOPIC_PAYLOADS.values() for f in payload.fields))
+
+
+def report_topics_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish what the report jobs read: clean inits, enriched purchases and enriched matches, a topic each.
+
+    Returns the published messages with every field of the three payloads, null where a topic has none.
+    """
+    folder = _out(spark, out, "report-topics")
+    p = _pipeline(spark, root)
+    events = stage(p.events, job_folder(spark, "report-topics-staging"))
+    topics = {schemas.TOPIC_INIT: init_messages(p.valid_inits), **enriched_messages(E.PipelineResult(p.inits, events))}
+    found = None
+    for topic, messages in topics.items():
+        replace_output(messages, f"{folder}/{topic}")
+        payload = F.from_json(F.col("value").cast("string"), schemas.TOPIC_PAYLOADS[topic])
+        published = spark.read.parquet(f"{folder}/{topic}").select(
+            F.lit(topic).alias("topic"), F.col("key").cast("string").alias("key"), payload.alias("fields")
+        )
+        rows = published.select("topic", "key", "fields.*")
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found.select("topic", "key", *MESSAGE_FIELDS)
+
+
 def event_outcomes(spark: SparkSession, root: str, out: str | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """One outcome per event row; each outcome's rows go to their own output."""
     folder = _out(spark, out, "outcomes")
@@ -779,10 +802,3 @@ def report_selection(spark: SparkSession, root: str, per_country: bool = True) -
     decoded = D.well_formed(D.decode_messages(_t(spark, root, "wire_messages"), schemas.TOPIC_PURCHASE, keep_reason=True))
     name, report = select_purchase_report(decoded.where(F.col("time").isNotNull()), per_country=per_country)
     return report.withColumn("report", F.lit(name))
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    return checkpoint_root(spark)
-
-
-__all__ = [name for name in dir() if not name.startswith("_")]

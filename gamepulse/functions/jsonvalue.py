@@ -69,11 +69,6 @@ def kind(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(names[head], F.lit("other")))
 
 
-def is_long(value: Column) -> Column:
-    """True for a JSON integer that fits in 64 bits."""
-    return F.schema_of_variant(value) == "BIGINT"
-
-
 def token_text(text: Column, keys: Sequence[str]) -> Column:
     """The raw token of a scalar field as ``get_json_object`` renders it."""
     return F.get_json_object(text, json_path(keys))

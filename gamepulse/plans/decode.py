@@ -177,10 +177,3 @@ def quarantine(messages: DataFrame, topics: list[str] | None = None) -> DataFram
 def well_formed(decoded: DataFrame) -> DataFrame:
     """Rows of ``decode_messages(..., keep_reason=True)`` that parsed."""
     return decoded.where(F.col("_reason").isNull()).drop("_reason")
-
-
-def event_time_columns(df: DataFrame, time_col: str = "time") -> DataFrame:
-    """Adds ``timestamp`` (UTC instant, ms kept) and ``date`` (UTC date)."""
-    return df.withColumn("timestamp", event_timestamp(time_col)).withColumn(
-        "date", event_date(time_col)
-    )

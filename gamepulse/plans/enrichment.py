@@ -59,22 +59,9 @@ def match_country_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich_purchases(
-    validated: DataFrame, valid: DataFrame, *, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> DataFrame:
-    """Validated purchases with ``country`` (null without profile) and ``matched``."""
-    joined = Q.attach_profiles(validated, valid, {BUYER: "userId"}, hot_key_rows=hot_key_rows)
-    return purchase_country_columns(joined)
-
-
-def enrich_matches(
-    validated: DataFrame, valid: DataFrame, *, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> DataFrame:
-    """Validated matches with ``countryA``, ``countryB`` and ``kept``."""
-    joined = Q.attach_profiles(
-        validated, valid, {PLAYER_A: "userA", PLAYER_B: "userB"}, hot_key_rows=hot_key_rows
-    )
-    return match_country_columns(joined)
+def judge_events(events: DataFrame) -> DataFrame:
+    """Typed events with a profile column per role get ``reject_reason`` and the countries that enrichment adds."""
+    return match_country_columns(purchase_country_columns(events.withColumn("reject_reason", Q.event_reject_reason())))
 
 
 def enrich_purchases_current(
@@ -184,6 +171,4 @@ def run_pipeline(
     for role in (BUYER, PLAYER_A, PLAYER_B):
         if role not in roles:
             events = events.withColumn(role, F.lit(None).cast(profile_type))
-    events = events.withColumn("reject_reason", Q.event_reject_reason())
-    events = match_country_columns(purchase_country_columns(events))
-    return PipelineResult(inits=cleaned, events=events)
+    return PipelineResult(inits=cleaned, events=judge_events(events))

@@ -209,8 +209,13 @@ def with_profile(
     into: str = "profile",
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Events with the as-of profile of ``event_key`` as struct ``into``."""
-    return attach_profiles(events, valid, {into: event_key}, hot_key_rows=hot_key_rows)
+    """Events with the as-of profile of ``event_key`` as struct ``into``.
+
+    A single lookup takes the events through the as-of join themselves: one shuffle.
+    """
+    return as_of_join(
+        events, valid, event_key=event_key, values=PROFILE_FIELDS, into=into, hot_key_rows=hot_key_rows
+    )
 
 
 def event_reject_reason(profile: str = "profile", time: str = "time") -> Column:

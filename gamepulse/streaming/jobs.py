@@ -27,6 +27,7 @@ from gamepulse.sources.messages import read_stream_table, stream_messages
 from gamepulse.sources.tables import read_table, table_path
 from gamepulse.streaming import minute_jobs as M
 from gamepulse.streaming.lookups import EVENT, keyed_state
+from gamepulse.streaming.reingestion import send_again
 from gamepulse.streaming.replay import publish_tables
 from gamepulse.streaming.validation import answered_events, publish_batch, start_events
 
@@ -106,6 +107,14 @@ def match_country_minute_job(spark: SparkSession, root: str, out: str | None = N
     return _minute_job(spark, root, "minute_matches_by_country", out)
 
 
+def live_players_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct players of purchases and matches per minute and country, each minute written once."""
+    store, messages = out or job_folder(spark, "live_players"), stream_messages(spark, root)
+    decoded = [decoded_stream(messages, topic) for topic in (schemas.TOPIC_PURCHASE, schemas.TOPIC_MATCH)]
+    run_available(_store_writer(M.live_players_report(*decoded), store))
+    return spark.read.parquet(store)
+
+
 def sink_report_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The purchase minute report appended exactly once, also when the query is started again."""
     store = out or job_folder(spark, "sink_report_stream")
@@ -256,6 +265,13 @@ def live_events_job(spark: SparkSession, root: str, out: str | None = None) -> D
     return _replay_events(spark, root, out or job_folder(spark, "live_events"), parts=3, live_lookups=True)
 
 
+def side_output_reingestion_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What becomes of rejected and unmatched events that are sent again after all others."""
+    folder = out or job_folder(spark, "reingestion")
+    _replay_events(spark, root, folder, parts=1, live_lookups=True)
+    return send_again(spark, folder, *_stored(spark, root, LOOKUP_FEEDS).values())
+
+
 def stream_batch_retry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The validation stream with every micro-batch published twice under its id, as after a failure."""
     folder = out or job_folder(spark, "batch_retry")

@@ -58,8 +58,7 @@ def judged_events(answers: DataFrame) -> E.PipelineResult:
     joined = Q.typed_events(events("purchase"), events("match")).join(profiles, "seq", "left")
     for column, role in PROFILES.items():
         joined = joined.withColumn(column, F.col("_profiles")[role])
-    joined = joined.drop("_profiles").withColumn("reject_reason", Q.event_reject_reason())
-    return E.PipelineResult(inits=events("init"), events=E.match_country_columns(E.purchase_country_columns(joined)))
+    return E.PipelineResult(inits=events("init"), events=E.judge_events(joined.drop("_profiles")))
 
 
 def batch_outputs(result: E.PipelineResult) -> dict[str, DataFrame]:

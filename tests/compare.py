@@ -42,10 +42,8 @@ def _norm(v):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v))
-    if hasattr(v, "asDict"):
-        return ("r", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if isinstance(v, dict):  # a struct of DuckDB; Spark's is a tuple
+        return ("l", tuple(_norm(x) for x in v.values()))
     return ("v", v)
 
 
