@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from .common import read_table, store
 
-#: Vectors per shard and queries per search task, on average.
-SHARD_ROWS, BLOCK_ROWS = 8_000, 4_000
+#: Vectors per shard and queries per search task, on average. Every block of queries visits every
+#: shard, so shards are large: with 1000 values a vector, one takes about 300 MB.
+SHARD_ROWS, BLOCK_ROWS = 32_000, 4_000
 #: Links per node, in the lowest layer twice as many; nodes kept during a search.
 LINKS, BEAM = 16, 200
 LAYER_SHARE = 16
@@ -172,12 +173,13 @@ def _build(longest: float):
 
     def build(shard: pa.Table) -> pa.Table:
         nodes = shard.column("node").to_numpy()
+        firsts = shard.column("first_id").to_numpy()
         order = np.random.default_rng(0).permutation(len(nodes))
         exact = _matrix(shard.column("embedding"))[order]
         lift = np.sqrt(np.maximum(longest**2 - (exact.astype(np.float64) ** 2).sum(axis=1), 0))
         lifted = np.concatenate([exact, lift[:, None]], axis=1).astype(np.float32)
-        packed = pickle.dumps((nodes[order], exact, Graph(lifted)), 5)
-        return pa.table({"shard": shard.column("shard")[:1], "graph": pa.array([packed], "binary")})
+        packed = pickle.dumps((nodes[order], firsts[order], exact, Graph(lifted)), 5)
+        return pa.table({"width": shard.column("width")[:1], "shard": shard.column("shard")[:1], "graph": pa.array([packed], "binary")})
 
     return build
 
@@ -186,11 +188,11 @@ def _search(nearest: int):
     """Searches one shard for one block of queries."""
 
     def search(graphs: pa.Table, queries: pa.Table) -> pa.Table:
-        found, rank, scores = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        query = np.empty(0, np.int64)
+        query, found, first = (np.empty(0, np.int64) for _ in range(3))
+        scores = np.empty(0)
         if len(graphs) and len(queries):
-            nodes, exact, graph = pickle.loads(graphs.column("graph")[0].as_py())
-            vectors, ids = _matrix(queries.column("embedding")), queries.column("node").to_numpy()
+            nodes, firsts, exact, graph = pickle.loads(graphs.column("graph")[0].as_py())
+            vectors, ids = _matrix(queries.column("embedding")), queries.column("query").to_numpy()
             beam, parts = min(max(BEAM, 2 * nearest), max(len(nodes), 5)), []
             for at in range(0, len(ids), 500):
                 some = vectors[at : at + 500]
@@ -199,72 +201,80 @@ def _search(nearest: int):
                 score = np.einsum("qd,qkd->qk", some.astype(np.float64), exact[best].astype(np.float64))
                 score[best < 0] = -np.inf
                 # Of equal scores at the end of the list, the smaller id stays.
-                order = np.lexsort((nodes[best], -score), axis=1)[:, :nearest]
+                order = np.lexsort((firsts[best], -score), axis=1)[:, :nearest]
                 best, score = np.take_along_axis(best, order, 1), np.take_along_axis(score, order, 1)
                 row, column = np.nonzero(np.isfinite(score))
-                parts.append((ids[at + row], nodes[best[row, column]], score[row, column]))
-            query, found, scores = map(np.concatenate, zip(*parts))
-        return pa.table({"query": query, "node": found, "score": scores})
+                chosen = best[row, column]
+                parts.append((ids[at + row], nodes[chosen], firsts[chosen], score[row, column]))
+            query, found, first, scores = map(np.concatenate, zip(*parts))
+        return pa.table({"query": query, "node": found, "first_id": first, "score": scores})
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``nearest`` rows of ``vectors`` for each query but the query's own.
-
-    Both tables have ``vec_id`` and ``embedding``. Rows whose vector is null, zero
-    or holds a null or a value that is not finite take no part, nor do rows without
-    an id; vectors must have one length. The score is the inner product in double
-    precision; ties go to the smaller id. Repeated ids count once.
-    """
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Each different row with an id and a finite vector that is not zero."""
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("embedding").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    rows = vectors.where(usable).select("vec_id", "embedding")
+    return vectors.where(usable).select("vec_id", "embedding").distinct()
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``nearest`` rows of ``vectors`` for each query but the query's own.
+
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Rows whose vector is
+    null, zero or holds a null or a value that is not finite take no part, nor do rows without an id.
+    The score is the inner product in double precision; ties go to the smaller id. Repeated rows count
+    once. An id with several vectors is as many rows: each is found, and asks, on its own. Vectors
+    are compared with those of the same length only.
+    """
+    rows = _usable(vectors)
     # Of equal vectors only the smallest ids can be among the nearest: one more than asked for,
     # as one may be the query itself. The limit on the rank applies before the shuffle, too.
-    same = Window.partitionBy("embedding").orderBy("vec_id")
-    first = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= nearest + 1)
-    members = first.withColumn("node", F.min("vec_id").over(Window.partitionBy("embedding")))
-    members = store(members.select("node", "vec_id", "embedding"), "equal-vectors")
-    nodes = members.where("vec_id = node").select("node", "embedding").dropDuplicates(["node"])
+    same = Window.partitionBy("embedding")
+    members = rows.withColumn("place", F.row_number().over(same.orderBy("vec_id"))).where(F.col("place") <= nearest + 1)
+    # Equal vectors are one node with a number of its own, which the stored table keeps.
+    numbered = members.withColumn("row", F.monotonically_increasing_id())
+    members = store(numbered.withColumn("node", F.min("row").over(same)).drop("row"), "equal-vectors")
+    nodes = members.where("place = 1").select("node", F.col("vec_id").alias("first_id"), "embedding")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
     n, longest = nodes.agg(F.count(F.lit(1)), F.max(length)).first()
-    asked = queries.where(usable).select("vec_id", "embedding")
     shards = math.ceil(n / SHARD_ROWS) or 1
-    sharded = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-    graphs = sharded.groupBy("shard").applyInArrow(_build(float(longest or 0)), "shard int, graph binary")
+    width = F.size("embedding").alias("width")
+    sharded = nodes.select("*", width, F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
+    graphs = sharded.groupBy("width", "shard").applyInArrow(_build(float(longest or 0)), "width int, shard int, graph binary")
     graphs = store(graphs, "graphs")
 
     # Equal queries are searched once. Each block of queries visits every shard.
-    distinct = store(
-        asked.groupBy("embedding").agg(F.min("vec_id").alias("node")), "distinct-queries"
-    )
+    asked = store(_usable(queries), "queries")
+    distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("first")).withColumn("query", F.monotonically_increasing_id())
+    distinct = store(distinct.drop("first"), "distinct-queries")
     blocks = math.ceil(distinct.count() / BLOCK_ROWS) or 1
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    visits = distinct.withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).cast("int"))
+    visits = distinct.select("*", width, F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"))
     found = (
         graphs.withColumn("block", each(blocks))
-        .groupBy("shard", "block")
-        .cogroup(visits.withColumn("shard", each(shards)).groupBy("shard", "block"))
-        .applyInArrow(_search(nearest + 1), "query long, node long, score double")
+        .groupBy("width", "shard", "block")
+        .cogroup(visits.withColumn("shard", each(shards)).groupBy("width", "shard", "block"))
+        .applyInArrow(_search(nearest + 1), "query long, node long, first_id long, score double")
     )
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= nearest + 1).drop("place")
-    # Back from distinct vectors to rows, on both sides.
-    ids = members.select("node", "vec_id").distinct()
-    top = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    listed = best.join(ids, "node").withColumn("place", F.row_number().over(top)).where(F.col("place") <= nearest + 1)
-    lists = listed.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("list"))
-    named = asked.select(F.col("vec_id").alias("query_id"), "embedding").dropDuplicates(["query_id"])
-    named = named.join(distinct, "embedding").select("query_id", F.col("node").alias("query"))
-    others = F.slice(F.filter("list", lambda x: x["vec_id"] != F.col("query_id")), 1, nearest)
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "first_id", "node")
+    best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= nearest + 1).drop("place", "first_id")
+    # Back from distinct vectors to rows, on both sides. A hash tells rows with the same id apart.
+    own = F.xxhash64("embedding").alias("own")
+    top = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "own")
+    listed = best.join(members.select("node", "vec_id", own), "node").withColumn("place", F.row_number().over(top))
+    listed = listed.where(F.col("place") <= nearest + 1)
+    lists = listed.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "own", "score"))).alias("list"))
+    named = asked.join(distinct, "embedding").select(F.col("vec_id").alias("query_id"), own, "query")
+    others = F.filter("list", lambda x: (x["vec_id"] != F.col("query_id")) | (x["own"] != F.col("own")))
     return (
         named.join(lists, "query")
-        .select("query_id", F.posexplode(others).alias("rank", "found"))
+        .select("query_id", F.posexplode(F.slice(others, 1, nearest)).alias("rank", "found"))
         .select("query_id", (F.col("rank") + 1).alias("rank"), "found.vec_id", "found.score")
     )
 
