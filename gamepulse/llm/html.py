@@ -2,12 +2,14 @@
 
 A page becomes a tree, with the end tags that authors leave out implied; then the
 tree is rendered as a text browser would show it: hidden parts stay out, blocks are
-set apart, list items are marked, and the cells of table rows are aligned in columns.
+set apart, list items are marked, and the cells of table rows are aligned in columns, each with
+the lines it has. A table that only lays out a page is read cell by cell instead.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html import unescape
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from .common import read_table
 VOID = set("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object svg canvas audio video select".split())
+HIDDEN = set("head title script style template noscript iframe noembed noframes datalist object svg canvas audio video".split())
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split()
@@ -52,8 +54,10 @@ IN_TABLES = TABLE_PARTS | {"td", "th", "caption", "colgroup", "col", "script", "
 
 #: Elements inside each other, at most; deeper ones lie next to each other, as in browsers.
 DEEPEST = 300
-#: Table cells longer than this do not widen their column.
-WIDEST_CELL = 80
+#: A table with a longer line in a cell holds running text: it lays out a page and is not aligned.
+LONGEST_CELL_LINE = 200
+#: The most columns and rows that a cell may span, as in browsers; farther right, no cell reaches into later rows.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 #: Comments, end tags, other declarations, start tags with their attributes, and text. A tag or quoted
 #: value without an end reaches to the end of the page, so a page is read in linear time.
@@ -63,7 +67,13 @@ TOKEN = re.compile(
     re.S,
 )
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s]+))?")
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+DISPLAY = re.compile(r"(?:^|[;\s{])display\s*:\s*([a-z-]+)", re.I)
+VISIBILITY = re.compile(r"(?:^|[;\s{])visibility\s*:\s*([a-z]+)", re.I)
+#: Rules of a style sheet; those inside others, which hold for some media only, and comments are left out.
+COMMENT, NESTED_RULES = re.compile(r"/\*.*?(?:\*/|\Z)", re.S), re.compile(r"@[^{};]*+(?:;|\{(?:[^{}]*+\{[^{}]*+\})*+[^{}]*+\}?)")
+RULE = re.compile(r"([^{}]*+)\{([^{}]*+)\}?")
+#: Selectors of an element by its name, class or id.
+SIMPLE = re.compile(r"[a-z][a-z0-9]*|(?:[a-z][a-z0-9]*)?[.#][\w-]+", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -80,12 +90,53 @@ class Node:
                 return unescape(value.strip("\"'"))
         return None
 
-    def hidden(self) -> bool:
-        if self.name in HIDDEN:
-            return True
-        if not self.attributes:
-            return False
-        return self.attribute("hidden") is not None or bool(UNSEEN.search(self.attribute("style") or ""))
+    def number(self, name: str, default: int) -> int:
+        """An attribute's value as a whole number."""
+        found = re.match(r"\s*([+-]?\d{1,9})", self.attribute(name) or "") if self.attributes else None
+        return int(found[1]) if found else default
+
+
+class Styles:
+    """What inline styles and simple rules of the page's style sheets say about an element's visibility."""
+
+    def __init__(self, root: Node):
+        self.rules: dict[str, dict[str, str]] = {}
+        waiting = [root]
+        while waiting:
+            node = waiting.pop()
+            if node.name == "style":
+                self._read("".join(c for c in node.children if isinstance(c, str)))
+            waiting += [c for c in reversed(node.children) if isinstance(c, Node)]
+
+    def _read(self, sheet: str) -> None:
+        for selectors, body in RULE.findall(NESTED_RULES.sub("", COMMENT.sub("", sheet))):
+            found = self._declared(body)
+            for selector in selectors.split(",") if found else ():
+                if SIMPLE.fullmatch(selector.strip()):
+                    self.rules.setdefault(selector.strip(), {}).update(found)
+
+    @staticmethod
+    def _declared(style: str) -> dict[str, str]:
+        found = {"display": DISPLAY.findall(style), "visibility": VISIBILITY.findall(style)}
+        return {name: values[-1].lower() for name, values in found.items() if values}
+
+    def of(self, node: Node) -> dict[str, str]:
+        """The element's ``display`` and ``visibility``, where they are set; its own style comes last."""
+        if not node.attributes:
+            return self.rules.get(node.name, {}) if self.rules else {}
+        found: dict[str, str] = {}
+        if self.rules:
+            marks = [f".{c}" for c in (node.attribute("class") or "").split()] + [f"#{node.attribute('id')}"]
+            for selector in (node.name, *(name + mark for mark in marks for name in ("", node.name))):
+                found.update(self.rules.get(selector, {}))
+        if node.attribute("hidden") is not None:
+            found["display"] = "none"
+        found.update(self._declared(node.attribute("style") or ""))
+        return found
+
+    def gone(self, node: Node) -> bool:
+        """Whether an element takes no part in the page at all."""
+        return node.name in HIDDEN or self.of(node).get("display") == "none"
 
 
 def build_tree(page: str) -> Node:
@@ -170,8 +221,9 @@ class _Page:
 
     def text(self, text: str, kept: bool = False) -> None:
         if kept:
-            self._flush()
-            self.parts.append(text)
+            if text:
+                self._flush()
+                self.parts.append(text)
             return
         words = SPACE.sub(" ", text)
         if words.startswith(" "):
@@ -209,55 +261,140 @@ class _Page:
         self.breaks = min(self.breaks + 1, 2)
 
 
-def _table_rows(node: Node):
+def _table_rows(node: Node, styles: Styles):
     for child in node.children:
-        if isinstance(child, Node) and not child.hidden():
+        if isinstance(child, Node) and not styles.gone(child):
             if child.name == "tr":
-                yield [c for c in child.children if isinstance(c, Node) and c.name in ("td", "th") and not c.hidden()]
+                yield [c for c in child.children if isinstance(c, Node) and c.name in ("td", "th") and not styles.gone(c)]
             elif child.name in ("thead", "tbody", "tfoot"):
-                yield from _table_rows(child)
-
-
-def _table(node: Node) -> str:
-    """Rows as lines, cells padded to the width of their column."""
-    rows = [[" ".join(render(cell).split("\n")).strip() for cell in row] for row in _table_rows(node)]
-    columns = max(map(len, rows), default=0)
-    widths = [0] * columns
+                yield from _table_rows(child, styles)
+
+
+def _placed(rows: list[list[Node]], texts: list[list[str]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each cell's first column, the column after it, and its lines."""
+    above: dict[int, tuple[int, int]] = {}  # cells from earlier rows, by column: where they end, and rows left
+    placed = []
+    for row, shown in zip(rows, texts):
+        column, cells = 0, []
+        for cell, text in zip(row, shown):
+            while column in above:
+                column = above[column][0]
+            end = column + min(max(cell.number("colspan", 1), 1), MOST_COLUMNS)
+            cells.append((column, end, text.split("\n")))
+            down = cell.number("rowspan", 1)
+            if column < MOST_COLUMNS:
+                above[column] = (end, down if 0 < down < MOST_ROWS else MOST_ROWS)
+            column = end
+        above = {start: (end, left - 1) for start, (end, left) in above.items() if left > 1}
+        placed.append(cells)
+    return placed
+
+
+def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> str:
+    """The lines of all rows, with cells that start in the same column below each other."""
+    starts = sorted({start for row in rows for start, *_ in row})
+    wide = sorted({(start, end, max(map(len, lines))) for row in rows for start, end, lines in row})
+    # Where each column begins in a line: right of every cell that ends before it.
+    at = [0] * (len(starts) + 1)
+    k = 0
+    for column, start in enumerate(starts):
+        at[column] = max(at[column], at[column - 1] if column else 0)
+        while k < len(wide) and wide[k][0] == start:
+            after = bisect_left(starts, wide[k][1])
+            at[after] = max(at[after], at[column] + (wide[k][2] + 2 if wide[k][2] else 0))
+            k += 1
+    begins = dict(zip(starts, at))
+    shown = []
     for row in rows:
-        for k, cell in enumerate(row):
-            if widths[k] < len(cell) <= WIDEST_CELL:
-                widths[k] = len(cell)
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join(line for line in lines if line)
-
-
-def _items(node: Node) -> dict[int, str]:
+        for n in range(max((len(lines) for *_, lines in row), default=0)):
+            line = ""
+            for start, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    line = line.ljust(begins[start]) + lines[n]
+            shown.append(line.rstrip())
+        if shown and not shown[-1]:
+            shown.pop()
+    return "\n".join(shown)
+
+
+def _lays_out(node: Node, rows: list[list[Node]], texts: list[list[str]]) -> bool:
+    """Whether a table arranges parts of a page, rather than data: it has running text or, without headings, paragraphs."""
+    if (node.attribute("role") or "").lower() in ("presentation", "none"):
+        return True
+    titled = any(isinstance(c, Node) and c.name == "caption" for c in node.children) or any(c.name == "th" for row in rows for c in row)
+    return any(
+        not titled and "\n\n" in text or any(len(line) > LONGEST_CELL_LINE for line in text.split("\n"))
+        for row in texts
+        for text in row
+    )
+
+
+def _items(node: Node, styles: Styles) -> dict[int, str]:
     """The marker of each item of a list, by the item's identity."""
-    items = [c for c in node.children if isinstance(c, Node) and c.name == "li" and not c.hidden()]
-    return {id(item): f"{k}. " if node.name == "ol" else "- " for k, item in enumerate(items, 1)}
-
-
-def render(root: Node) -> str:
-    """The visible text of an element."""
+    items = [c for c in node.children if isinstance(c, Node) and c.name == "li" and not styles.gone(c)]
+    markers, number = {}, node.number("start", 1)
+    for item in items:
+        number = item.number("value", number)
+        markers[id(item)] = f"{number}. " if node.name == "ol" else "- "
+        number += 1
+    return markers
+
+
+def _chosen(node: Node) -> list[Node]:
+    """What a closed list of options shows: the chosen one, or else the first."""
+    found, waiting = [], [node]
+    while waiting:
+        part = waiting.pop()
+        if part.name == "option":
+            found.append(part)
+        waiting += [c for c in reversed(part.children) if isinstance(c, Node)]
+    return ([o for o in found if o.attribute("selected") is not None] or found)[:1]
+
+
+def render(root: Node, styles: Styles | None = None, seen: bool = True) -> str:
+    """The visible text of an element; ``seen`` is the visibility that it inherits."""
     page = _Page()
+    styles = styles or Styles(root)
     markers: dict[int, str] = {}
 
-    def show(node: Node | str, kept: bool, lists: int) -> None:
+    def table(node: Node, rows: list[list[Node]], seen: bool) -> None:
+        for caption in node.children:
+            if isinstance(caption, Node) and caption.name == "caption":
+                page.text(render(caption, styles, seen), kept=True)
+                page.block(1)
+        texts = [[render(cell, styles, seen) for cell in row] for row in rows]
+        if not _lays_out(node, rows, texts):
+            page.text(_aligned(_placed(rows, texts)), kept=True)
+            return
+        for text in (text for row in texts for text in row):
+            lines = 2 if "\n" in text else 1
+            page.block(lines)
+            page.text(text, kept=True)
+            page.block(lines)
+
+    def show(node: Node | str, kept: bool, lists: int, seen: bool) -> None:
         """Write a node; ``kept`` keeps white space, ``lists`` counts the lists around the node."""
         if isinstance(node, str):
-            page.text(unescape(node), kept)
-        elif node.hidden():
+            if seen:
+                page.text(unescape(node), kept)
+            return
+        style = styles.of(node)
+        if node.name in HIDDEN or style.get("display") == "none":
             return
-        elif node.name == "br":
+        seen = style.get("visibility", "visible" if seen else "hidden") == "visible"
+        if node.name == "br":
             page.line()
         elif node.name == "img":
-            page.text(node.attribute("alt") or "")
-        elif node.name == "table" and any(_table_rows(node)):
+            page.text((node.attribute("alt") or "") if seen else "")
+        elif node.name == "input":
+            label = (node.attribute("type") or "").lower() in ("submit", "button", "reset") and seen
+            page.text((node.attribute("value") or "") if label else "")
+        elif node.name == "select":
+            for option in _chosen(node):
+                show(option, kept, lists, seen)
+        elif node.name == "table" and any(rows := list(_table_rows(node, styles))):
             page.block(2)
-            captions = [c for c in node.children if isinstance(c, Node) and c.name == "caption"]
-            text = "\n".join(filter(None, [*map(render, captions), _table(node)]))
-            if text:
-                page.text(text, kept=True)
+            table(node, rows, seen)
             page.block(2)
         else:
             is_list = node.name in ("ol", "ul", "menu")
@@ -265,17 +402,18 @@ def render(root: Node) -> str:
             lines = 1 if is_list and lists else 2 if node.name in SPACED else 1 if node.name in BLOCKS else 0
             page.block(lines)
             if is_list:
-                markers.update(_items(node))
-            elif id(node) in markers:
-                page.marker("  " * min(lists - 1, 20) + markers[id(node)])
+                markers.update(_items(node, styles))
+            elif id(node) in markers and seen:
+                page.marker("  " * (lists - 1) + markers[id(node)])
             for child in node.children:
-                show(child, kept or node.name == "pre", lists + is_list)
+                show(child, kept or node.name == "pre", lists + is_list, seen)
             if id(node) in markers:
                 page.end_item()
             page.block(lines)
 
+    seen = styles.of(root).get("visibility", "visible" if seen else "hidden") == "visible"
     for child in root.children:
-        show(child, root.name == "pre", 0)
+        show(child, root.name == "pre", 0, seen)
     return "".join(page.parts).strip("\n")
 
 

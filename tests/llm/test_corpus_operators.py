@@ -227,7 +227,7 @@ def test_html_layout(spark):
         ("<table>stray<tr><td>a<td>b</tr><tr><td>ccc<td>d</table>after", "stray\n\na    b\nccc  d\n\nafter"),
         ('<p class=a">text</p><p title="a>b">more</p>', "text\n\nmore"),
         ("a < b && c <3 <script>x</script >d", "a < b && c <3 d"),
-        (f"<table><tr><td>{'w' * 100}<td>b<tr><td>a<td>b</table>", f"{'w' * 100}  b\na  b"),
+        (f"<table><tr><td>{'w' * 100}<td>b<tr><td>a<td>b</table>", f"{'w' * 100}  b\na{' ' * 101}b"),
         ("<table><thead><th>A<th>B</thead><tr><td>1<td>2</table>", "A  B\n1  2"),
         ("<table><tr><td>1</tr><td>2<td>3<tr><td>4</table>", "1\n2  3\n4"),
         ("<table><colgroup><col><td>a<tbody><caption>b<tr><td>c<tr><table><td>d</table>", "b\na\nc\n\nd"),
