@@ -293,8 +293,12 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered_perc
     longer = triples.select("lang", "a", inside).groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     covered = F.coalesce(100 * F.col("longer") >= covered_percent * F.col("a"), F.lit(False))
     left = scored.join(longer, ["lang", "phrase"], "left").where(~covered)
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("best.score"), F.desc("a"), F.asc("phrase")
+    # The best of each part first, as one language may have nearly all phrases.
+    dealt = left.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for parts in (["lang", "part"], ["lang"]):
+        dealt = dealt.withColumn("rank", F.row_number().over(Window.partitionBy(*parts).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = dealt.drop("part")
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "best.l", "best.r", "n", F.col("best.score").cast("long")
     )

@@ -47,8 +47,8 @@ READINGS = re.compile(r"[^ /]+/[^ ]+")
 
 #: Labelled documents that the lexicon is learned from, at most.
 TRAINING_DOCS = 30_000
-#: Entries and exceptions in the lexicon, at most.
-ENTRIES = 20_000
+#: Documents that must support an entry of the lexicon, and those that must support an exception.
+ENTRY_SUPPORT, EXCEPTION_SUPPORT = 4, 3
 PREFIXES = range(3, 10)
 
 
@@ -109,12 +109,13 @@ def _count_candidates(toxic: bool, among: set[str] | None, find=candidates):
     return count
 
 
-def _document_counts(docs: DataFrame, find, least: int, most: int) -> dict[str, tuple[int, int]]:
+def _document_counts(docs: DataFrame, find, least: int) -> dict[str, tuple[int, int]]:
     """For the candidates of at least ``least`` toxic documents: how many toxic and other documents have them."""
     shape = "entry string, n long"
     toxic = docs.where("toxic = 1").mapInArrow(_count_candidates(True, None, find), shape)
     often = toxic.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bad = {r.entry: r.n for r in often.orderBy(F.desc("n"), "entry").limit(most).collect()}
+    # The training documents are a bounded sample, and so is what several of them share.
+    bad = {r.entry: r.n for r in often.collect()}
     other = docs.where("toxic = 0").mapInArrow(_count_candidates(False, set(bad), find), shape)
     good = {r.entry: r.n for r in other.groupBy("entry").agg(F.sum("n").alias("n")).collect()}
     return {entry: (n, good.get(entry, 0)) for entry, n in bad.items()}
@@ -162,22 +163,20 @@ def density(total: float, folded: str) -> float:
 def learn_lexicon(docs: DataFrame) -> Lexicon:
     """The lexicon that labelled documents (``folded``, ``toxic``) support."""
     n_bad, n_good = docs.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    least = 4 if n_bad < 1000 else 5
     weights: dict[str, float] = {}
-    counts = _document_counts(docs, candidates, least, 50 * ENTRIES)
+    counts = _document_counts(docs, candidates, ENTRY_SUPPORT)
     for entry, (bad, good) in sorted(counts.items(), key=lambda x: (len(x[0]), x[0])):
         weight = float(np.log((bad + 0.5) / (n_bad + 1)) - np.log((good + 0.5) / (n_good + 1)))
         # An entry must mark toxic documents far more often than others, and add to the entries it begins with.
         shorter = max((weights.get(entry[:k], 0.0) for k in range(4, len(entry))), default=0.0)
         if weight > 3 and bad > 2 * good and weight > shorter + 0.7:
             weights[entry] = weight
-    weights = dict(sorted(weights.items(), key=lambda x: (-counts[x[0]][0], x[0]))[:ENTRIES])
     entries = {e for e in weights if e.endswith(" ")}
     harmless = docs.where("toxic = 0").mapInArrow(
         _count_candidates(False, None, lambda folded: phrases(folded, entries)), "entry string, n long"
     )
-    often = harmless.groupBy("entry").agg(F.sum("n").alias("n")).where("n >= 3").orderBy(F.desc("n"), "entry")
-    common = {r.entry: r.n for r in often.limit(ENTRIES).collect()}
+    often = harmless.groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= EXCEPTION_SUPPORT)
+    common = {r.entry: r.n for r in often.collect()}
     toxic = docs.where("toxic = 1").mapInArrow(
         _count_candidates(True, set(common), lambda folded: phrases(folded, entries)), "entry string, n long"
     )
