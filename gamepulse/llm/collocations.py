@@ -31,6 +31,8 @@ WORD = (1 << WORD_BITS) - 1
 STEP, VOCABULARY = 1 << 19, 1 << 20
 #: Counts that a task holds, and counts in one hash table before it bursts.
 HELD, BURST = 1_500_000, 10_000
+#: Counts that are given off at a time, rounded up to whole subtrees.
+RUN_ROWS = 50_000
 #: Size of the bit table of frequent pairs, as a power of two (16 MB).
 TABLE_BITS = 27
 #: Into how many parts the runs of one prefix are dealt.
@@ -122,22 +124,31 @@ class Trie:
             self.tables.setdefault(phrase >> WORD_BITS, {})[phrase] = n
 
     def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Take out the largest subtrees until at most ``keep`` counts are left, each as a sorted run."""
+        """Take out the largest subtrees until at most ``keep`` counts are left, as sorted runs of whole subtrees."""
+        run: dict[int, int] = {}
         for head in sorted(self.tables, key=lambda h: len(self.tables[h]), reverse=True):
             if self.size <= keep:
                 break
             table = self.tables.pop(head)
             self.size -= len(table)
+            run.update(table)
             if self.totals:
-                table[head << 2 * WORD_BITS] = sum(table.values())
-            phrases, counts = np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))
-            order = np.argsort(phrases)
-            yield phrases[order], counts[order]
+                run[head << 2 * WORD_BITS] = sum(table.values())
+            if len(run) > RUN_ROWS:
+                yield self._sorted(run)
+                run = {}
+        if run:
+            yield self._sorted(run)
 
+    @staticmethod
+    def _sorted(run: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        phrases, counts = np.fromiter(run, np.int64, len(run)), np.fromiter(run.values(), np.int64, len(run))
+        order = np.argsort(phrases)
+        return phrases[order], counts[order]
 
-def _run(lang: str, runs: list[tuple[np.ndarray, np.ndarray]], names: list[bytes]) -> pa.RecordBatch:
+
+def _run(lang: str, phrases: np.ndarray, counts: np.ndarray, names: list[bytes]) -> pa.RecordBatch:
     """Counted phrases as rows: all words but the last, the last (empty at the end of a piece), and the count."""
-    phrases, counts = (np.concatenate(part) for part in zip(*runs))
     first, second, third = ((phrases >> shift & WORD).tolist() for shift in (2 * WORD_BITS, WORD_BITS, 0))
     if any(third):
         prefix, last = [names[a] + b" " + names[b] for a, b in zip(first, second)], third
@@ -166,15 +177,8 @@ def _count(frequent=None):
 
     def give_off(tries: dict[str, Trie], words: WordNumbers, keep: int) -> Iterator[pa.RecordBatch]:
         for lang, trie in tries.items():
-            runs, size = [], 0
-            for run in trie.spill(keep // len(tries)):
-                runs.append(run)
-                size += len(run[0])
-                if size > 50_000:
-                    yield _run(lang, runs, words.names)
-                    runs, size = [], 0
-            if runs:
-                yield _run(lang, runs, words.names)
+            for phrases, counts in trie.spill(keep // len(tries)):
+                yield _run(lang, phrases, counts, words.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries, words, totals = {}, WordNumbers(), Counter()
