@@ -308,6 +308,11 @@ def enrich_match(spark: SparkSession, root: str, hot_key_rows: int = DEFAULT_HOT
     return p.validated("match").select("seq", "key", "userA", "userB", "countryA", "countryB", "kept")
 
 
+def enriched_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The players and winner of every match that enrichment keeps."""
+    return _pipeline(spark, root, types=("match",)).validated("match").where("kept").select("userA", "userB", "winner")
+
+
 def route_unmatched_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = _out(spark, out, "unmatched_purchases")
     rows = _pipeline(spark, root, types=("purchase",)).unmatched_purchases().select(*E.PURCHASE_FIELDS)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.batch_jobs import enrich_purchase
+from gamepulse.batch_jobs import enrich_purchase, enriched_matches
 from gamepulse.plans import quality as Q
 from gamepulse.plans.cohorts import player_cohorts
 from gamepulse.plans.revenue import revenue_statement, sort_out_purchases
+from gamepulse.plans.skill import player_strengths
 from gamepulse.session import job_folder
 from gamepulse.sinks.store import stage
 from gamepulse.sources.tables import read_table
@@ -41,3 +42,8 @@ def player_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     )
     accepted = Q.validate_events(events, valid).where(F.col("reject_reason").isNull())
     return player_cohorts(valid, accepted)
+
+
+def player_skill_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every player's strength from the results of all enriched matches, so that equals can be paired."""
+    return player_strengths(enriched_matches(spark, root), out or job_folder(spark, "player-skill"))
