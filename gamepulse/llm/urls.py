@@ -3,8 +3,9 @@
 Host names glue words together, so names are first cut into words: a unigram model
 of the words on the pages scores every possible cut, and the Viterbi path takes the
 best. A multinomial naive Bayes model then weighs the words of host and path. It is
-fitted on the URLs themselves: those with a word of ``UNWANTED`` in their host stand
-for the blocked class, so words that keep their company count against a URL too.
+fitted on labelled URLs, if there are any. Otherwise it learns from the URLs to judge: those
+with a word of ``UNWANTED`` in their host stand for the blocked class, so words that keep
+their company count against a URL too.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: Host words that mark a URL as unwanted when the classifier is fitted.
+#: Host words that mark a URL as unwanted when the classifier is fitted without labelled URLs.
 UNWANTED = """
 ads adult adserver banner bet bets betting casino cheap clickbait dating escort gambling jackpot loan loans
 lottery malware mature nude nudes phishing pills pirate poker porn sex slots spam torrent track tracker
@@ -160,12 +161,12 @@ def url_tokens(urls: DataFrame, counts: DataFrame) -> DataFrame:
 def fit_weights(urls: DataFrame) -> DataFrame:
     """Naive Bayes ``weight`` of every ``token``: the log of how much likelier it is in unwanted URLs.
 
-    ``urls`` has ``tokens``. Both classes count as equally likely beforehand; without
+    ``urls`` has ``tokens`` and ``unwanted``, the class (null: left out). Both classes count as equally likely beforehand; without
     URLs of both, all weights are 0.
     """
-    unwanted = F.arrays_overlap("tokens", F.array(*(F.lit(HOST + w) for w in UNWANTED)))
     counts = (
-        urls.select(unwanted.alias("unwanted"), F.explode("tokens").alias("token"))
+        urls.where(F.col("unwanted").isNotNull())
+        .select("unwanted", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
     )
@@ -178,25 +179,37 @@ def fit_weights(urls: DataFrame) -> DataFrame:
     return counts.select("token", weight.alias("weight"))
 
 
-def score_urls(urls: DataFrame) -> DataFrame:
-    """The summed weights (``score``) of each ``row``'s ``tokens``."""
+def score_urls(urls: DataFrame, weights: DataFrame) -> DataFrame:
+    """The summed ``weights`` (``score``) of each ``row``'s ``tokens``."""
     tokens = urls.select("row", F.posexplode("tokens").alias("at", "token"))
-    found = tokens.join(fit_weights(urls), "token").groupBy("row")
+    found = tokens.join(weights, "token").groupBy("row")
     # Added up in the order of the URL, so that equal URLs get equal scores.
-    weights = found.agg(F.sort_array(F.collect_list(F.struct("at", "weight"))).alias("found"))
-    return weights.select("row", F.aggregate("found.weight", F.lit(0.0), lambda a, b: a + b).alias("score"))
+    parts = found.agg(F.sort_array(F.collect_list(F.struct("at", "weight"))).alias("found"))
+    return parts.select("row", F.aggregate("found.weight", F.lit(0.0), lambda a, b: a + b).alias("score"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """``host``, ``path``, ``rule``, ``score`` and ``verdict`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Where no rule fits, URLs with a positive score are blocked. Empty URLs score
-    0 and are allowed.
+    0 and are allowed. ``labelled`` has URLs (``url``) of known class (``unwanted``, a boolean;
+    null: left out) to learn from instead of the listed host words.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path"))
     parts = store(parts.withColumn("names", url_names(F.col("host"), F.col("path"))), "url-parts")
-    scores = score_urls(store(url_tokens(parts, word_counts(pages)), "url-tokens"))
+    named, unwanted = parts.select("row", "names"), F.arrays_overlap("tokens", F.array(*(F.lit(HOST + w) for w in UNWANTED)))
+    if labelled is not None:
+        # Rows below zero, so that they meet none of the pages.
+        row = (-1 - F.monotonically_increasing_id()).alias("row")
+        known = store(labelled.select(row, "unwanted", url_names(*url_parts(F.col("url"))).alias("names")), "labelled-urls")
+        named = named.union(known.select("row", "names"))
+    tokens = store(url_tokens(named, word_counts(pages)), "url-tokens")
+    if labelled is None:
+        weights = fit_weights(tokens.withColumn("unwanted", unwanted))
+    else:
+        weights = fit_weights(tokens.join(known.select("row", "unwanted"), "row"))
+    scores = score_urls(tokens.where(F.col("row") >= 0), weights)
 
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()))
