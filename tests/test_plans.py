@@ -50,3 +50,8 @@ def test_minute_report_prunes_columns(spark, capsys):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("arrived_at" not in s and "eventType" not in s for s in schemas)
     assert any("purchaseValue" in s and "productId" not in s for s in schemas)
+
+
+def test_profile_lookups_shuffle_the_ids_once(spark, capsys):
+    plan = _plan(B.enrich_match(spark, data_dir("sf0.001")), capsys)
+    assert len([line for line in plan.splitlines() if "hashpartitioning(_k#" in line]) == 1
