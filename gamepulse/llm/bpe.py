@@ -188,8 +188,8 @@ class Codec(dict):
 
     def __missing__(self, piece: str) -> bytes:
         words = self._split(piece)
-        if len(words) > 1 and piece.isascii() and self.plain_words:
-            # Each of these words is also a piece of its own.
+        if len(words) > 1 and self.plain_words and "".join(words).isascii():
+            # Each of these words is also a piece of its own. Control characters have other signs there.
             ids = b"".join([self[word] for word in words])
         else:
             found = [i for word in words for i in self.words.encode(word)]
