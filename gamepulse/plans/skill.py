@@ -6,8 +6,8 @@ that really happened most likely, held near zero by half the sum of their square
 player with few matches is not rated to extremes.
 
 There is one such set of scores, found by Newton steps; conjugate gradients solve each of them.
-One row per player and one per pair of opponents are all that is kept. Both stay in written
-tables; the driver sees only sums.
+Pairs of opponents are dealt out by player once a Newton step and then stay where they are: a round
+of the solver sends one number along each pair. The driver sees only sums.
 """
 
 from __future__ import annotations
@@ -23,58 +23,80 @@ TOLERANCE = 1e-4
 STEP_PRECISION = 1e-3
 
 
-def opponent_pairs(matches: DataFrame) -> DataFrame:
-    """``games`` and ``wins`` of every ``player`` against every ``opponent``.
-
-    Leaves out matches of a player with itself, and those that neither player won.
-    """
+def counted_results(matches: DataFrame) -> DataFrame:
+    """``winner`` and ``loser`` of every match but those of a player with itself, and those that neither player won."""
     won = lambda side: F.col("winner") == F.col(side)
     counted = matches.where((F.col("userA") != F.col("userB")) & (won("userA") | won("userB")))
-    once = counted.groupBy("userA", "userB").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(won("userA")).alias("winsA"), F.count_if(won("userB")).alias("winsB")
-    )
-    side = lambda own, other, wins: once.select(
-        F.col(own).alias("player"), F.col(other).alias("opponent"), "games", F.col(wins).alias("wins")
-    )
-    both = side("userA", "userB", "winsA").union(side("userB", "userA", "winsB"))
-    return both.groupBy("player", "opponent").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+    return counted.select("winner", F.when(won("userA"), F.col("userB")).otherwise(F.col("userA")).alias("loser"))
+
+
+def _number(name: str, seed: int) -> Column:
+    return F.xxhash64(F.col(name), F.lit(seed))
+
 
+def numbered_players(results: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """``matches`` and ``wins`` of every ``name``, its number ``player``, and the seed that names are numbered with.
+
+    Numbers are hashes. Should two names share one, the next seed is tried.
+    """
+    side = lambda name, wins: F.struct(F.col(name).alias("name"), F.lit(wins).alias("won"))
+    sides = results.select(F.inline(F.array(side("winner", 1), side("loser", 0))))
+    names = stage(sides.groupBy("name").agg(F.count(F.lit(1)).alias("matches"), F.sum("won").alias("wins")), f"{folder}/names")
+    seed = 0
+    while not names.groupBy(_number("name", seed)).count().where("count > 1").isEmpty():
+        seed += 1
+    return names.withColumn("player", _number("name", seed)), seed
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` with all of a player's in one partition, in order, so that joins by player leave them in place."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "player").sortWithinPartitions("player")
 
-def _with_opponents(pairs: DataFrame, players: DataFrame, value: str) -> DataFrame:
-    """``pairs`` with the opponent's ``value`` as ``theirs``."""
-    return pairs.join(players.select(F.col("player").alias("opponent"), F.col(value).alias("theirs")), "opponent")
+
+def opponent_pairs(results: DataFrame, seed: int) -> DataFrame:
+    """``games`` of every ``player`` against every ``opponent``: each pair stands in both directions."""
+    ids = results.select(_number("winner", seed).alias("w"), _number("loser", seed).alias("l"))
+    pairs = ids.groupBy(F.least("w", "l").alias("a"), F.greatest("w", "l").alias("b")).agg(F.count(F.lit(1)).alias("games"))
+    way = lambda player, opponent: F.struct(F.col(player).alias("player"), F.col(opponent).alias("opponent"))
+    return _dealt(pairs.select("games", F.inline(F.array(way("a", "b"), way("b", "a")))))
 
 
 def _compare(pairs: DataFrame, scored: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Weigh each pair at the given scores, and see how far each player's wins are from those expected.
 
     Players get ``gap``, which is zero at the best scores, ``bend``, its slope, and ``fit``, their
-    part of what is to be made as large as possible.
+    part of what is to be made as large as possible. The weighed pairs stay in the cache.
     """
+    scores = scored.select("player", "score")
+    sent = pairs.join(scores, "player").select(
+        F.col("opponent").alias("player"), F.col("player").alias("opponent"), "games", F.col("score").alias("theirs")
+    )
     ahead = F.col("score") - F.col("theirs")
     chance = 1 / (1 + F.exp(-ahead))
-    weighed = _with_opponents(pairs, scored, "score").join(scored.select("player", "score"), "player").select(
+    weighed = _dealt(sent).join(scores, "player").select(
         "player",
         "opponent",
         (F.col("games") * chance).alias("expected"),
         (F.col("games") * chance * (1 - chance)).alias("weight"),
-        (-F.col("wins") * F.log1p(F.exp(-ahead))).alias("likelihood"),
-    )
-    weighed = stage(weighed, f"{folder}/pairs")
+        # Half of what a pair adds, as it stands in both directions; the rest follows from wins and score.
+        (-F.col("games") * F.log1p(F.exp(-ahead)) / 2).alias("likelihood"),
+    ).persist()
     sums = weighed.groupBy("player").agg(*(F.sum(c).alias(c) for c in ("expected", "weight", "likelihood")))
+    score = F.col("score")
     players = scored.join(sums, "player").select(
         "player",
         "matches",
         "wins",
         "score",
-        (F.col("wins") - F.col("expected") - F.col("score")).alias("gap"),
+        (F.col("wins") - F.col("expected") - score).alias("gap"),
         (F.col("weight") + 1).alias("bend"),
-        (F.col("likelihood") - F.col("score") * F.col("score") / 2).alias("fit"),
+        (F.col("likelihood") + (F.col("wins") - F.col("matches") / 2) * score - score * score / 2).alias("fit"),
     )
-    return weighed.select("player", "opponent", "weight"), stage(players, f"{folder}/players")
+    return weighed, stage(players, f"{folder}/players")
 
 
-def _newton_step(pairs: DataFrame, players: DataFrame, folder: str) -> DataFrame:
+def _newton_step(weighed: DataFrame, players: DataFrame, folder: str) -> DataFrame:
     """By how much (``change``) each ``player``'s score should move, by conjugate gradients.
 
     Only the two last tables are kept: each round replaces the one before the last.
@@ -84,7 +106,8 @@ def _newton_step(pairs: DataFrame, players: DataFrame, folder: str) -> DataFrame
     left = start = players.agg(F.sum(gap * gap / bend)).first()[0]
     turn = 0
     while left > STEP_PRECISION * start:
-        pull = _with_opponents(pairs, state, "direction").groupBy("player").agg(F.sum(F.col("weight") * F.col("theirs")).alias("pull"))
+        sent = weighed.select("player", "opponent", "weight").join(state.select("player", "direction"), "player")
+        pull = sent.groupBy(F.col("opponent").alias("player")).agg(F.sum(F.col("weight") * F.col("direction")).alias("pull"))
         push = (bend * F.col("direction") - F.col("pull")).alias("push")
         state = stage(state.join(pull, "player").select(*state.columns, push), f"{folder}/state-{turn % 2}")
         push = F.col("push")
@@ -114,10 +137,12 @@ def player_strengths(matches: DataFrame, folder: str, tolerance: float = TOLERAN
     The search ends when no player's wins differ from those expected, less the score, by more than
     ``tolerance``; no score is then further than that from the exact one, however many players there are.
     """
-    pairs = stage(opponent_pairs(matches), f"{folder}/opponents")
-    players = pairs.groupBy("player").agg(F.sum("games").alias("matches"), F.sum("wins").alias("wins"))
+    results = stage(counted_results(matches), f"{folder}/results")
+    names, seed = numbered_players(results, folder)
+    pairs = opponent_pairs(results, seed).persist()
     measure = (F.max(F.abs("gap")), F.sum("fit"))
-    weighed, rated = _compare(pairs, players.withColumn("score", F.lit(0.0)), f"{folder}/step-0")
+    unrated = names.select("player", "matches", "wins", F.lit(0.0).alias("score"))
+    weighed, rated = _compare(pairs, unrated, f"{folder}/step-0")
     off, fit = rated.agg(*measure).first()
     step = 0
     while off is not None and off > tolerance:
@@ -125,10 +150,14 @@ def player_strengths(matches: DataFrame, folder: str, tolerance: float = TOLERAN
         current, before, share = rated.join(moves, "player"), fit, 1.0
         while True:
             step += 1
+            weighed.unpersist()
             moved = current.select("player", "matches", "wins", (F.col("score") + share * F.col("change")).alias("score"))
             weighed, rated = _compare(pairs, moved, f"{folder}/step-{step}")
             off, fit = rated.agg(*measure).first()
             if off <= tolerance or fit >= before - 1e-12 * abs(before):
                 break
             share /= 2  # the step went too far
-    return rated.select(F.col("player").alias("player_id"), "matches", "wins", F.exp("score").alias("strength"))
+    weighed.unpersist()
+    pairs.unpersist()
+    strengths = rated.select("player", F.exp("score").alias("strength"))
+    return names.join(strengths, "player").select(F.col("name").alias("player_id"), "matches", "wins", "strength")

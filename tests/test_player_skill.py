@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gamepulse.batch_jobs import enriched_matches
 from gamepulse.business_jobs import player_skill_job
-from gamepulse.plans.skill import player_strengths
+from gamepulse.plans.skill import _compare, numbered_players, opponent_pairs, player_strengths
 from stored_tables import data_dir
 
 SCHEMA = "userA string, userB string, winner string"
@@ -60,6 +61,17 @@ def test_no_matches_give_no_players(spark, tmp_path):
     assert player_strengths(spark.createDataFrame([], SCHEMA), str(tmp_path / "steps")).isEmpty()
 
 
+def test_pairs_stay_with_their_player(spark, tmp_path):
+    # Made up for the test: every player meets five others.
+    results = spark.createDataFrame([(f"p{i}", f"p{(i + k) % 50}") for i in range(50) for k in (1, 2, 3, 7, 9)], "winner string, loser string")
+    players, seed = numbered_players(results, str(tmp_path))
+    pairs = opponent_pairs(results, seed).persist()
+    weighed, _ = _compare(pairs, players.withColumn("score", F.lit(0.0)), str(tmp_path / "step"))
+    for rows in (pairs, weighed):
+        assert rows.count() == 500
+        assert rows.select("player", F.spark_partition_id()).distinct().count() == 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_strengths_of_stored_matches(spark, folder):
     root = data_dir(folder)
