@@ -1,8 +1,8 @@
 """Validation and enrichment of events as a stream.
 
-The stream looks up players in its keyed state (see ``lookups``). Each micro-batch then
-holds every event together with all answers about it, so they are gathered without further
-state, judged by the same rules as in batch jobs, and published once per batch id.
+The stream remembers players in its state (see ``histories``). Each micro-batch then holds every
+event together with the histories of its players, so events are judged by the same rules as in
+batch jobs, without further state, and published once per batch id.
 """
 
 from __future__ import annotations
@@ -18,47 +18,22 @@ from gamepulse import schemas
 from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.sinks.store import publish_once, stage
-from gamepulse.streaming.lookups import BODY_OPTIONS, EVENT, answer_profiles, keyed_state, lookup_entries, name_inits
+from gamepulse.streaming.histories import batch_events, batch_inits, events_with_histories
+from gamepulse.streaming.lookups import keyed_state
 
 CLEANED_INITS = StructType(
     [*schemas.INIT_EVENTS.fields, *(StructField(c, StringType()) for c in ("platform_id", "country_id", "reject_reason"))]
 )
-BODIES = {"init": CLEANED_INITS, "purchase": schemas.PURCHASE_EVENTS, "match": schemas.MATCH_EVENTS}
-#: The profile columns that the enrichment rules read, by the role asked for.
-PROFILES = {"profile": "key", E.BUYER: "buyer", E.PLAYER_A: "userA", E.PLAYER_B: "userB"}
+#: The id column that each profile column is looked up by.
+PROFILES = {"profile": "key", E.BUYER: "userId", E.PLAYER_A: "userA", E.PLAYER_B: "userB"}
 
 
-def answered_events(tables: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Every event and its players' profiles, from streams of ``init_events``, ``purchase_events`` and ``match_events``.
-
-    With ``lookups``, stored tables named ``platform_feed`` and ``country_feed``, inits get the names
-    these hold when the stream starts. Otherwise both feeds are streams in ``tables``, and each change
-    counts for the inits that arrive after it.
-    """
-    if lookups is None:
-        inits = name_inits(tables["init_events"], tables["platform_feed"], tables["country_feed"])
-    else:
-        inits = Q.clean_inits(tables["init_events"], lookups["platform_feed"], lookups["country_feed"])
-    # Spark lists the sources of a batch in this order, so inits and names are never behind the events.
-    entries = lookup_entries(tables["purchase_events"], "purchase")
-    entries = entries.union(lookup_entries(tables["match_events"], "match"))
-    return answer_profiles(entries.union(lookup_entries(inits.select(*CLEANED_INITS.names), "init")))
-
-
-def judged_events(answers: DataFrame) -> E.PipelineResult:
-    """The outcome of every event in a batch of ``answered_events``."""
-
-    def events(event_type: str) -> DataFrame:
-        rows = answers.where((F.col("role") == EVENT) & (F.col("event_type") == event_type))
-        return rows.select(F.from_json("body", BODIES[event_type], BODY_OPTIONS).alias("b")).select("b.*")
-
-    # Exact repeats share their seq and have equal answers.
-    found = answers.where(F.col("profile").isNotNull()).groupBy("seq")
-    profiles = found.agg(F.map_from_entries(F.collect_set(F.struct("role", "profile"))).alias("_profiles"))
-    joined = Q.typed_events(events("purchase"), events("match")).join(profiles, "seq", "left")
-    for column, role in PROFILES.items():
-        joined = joined.withColumn(column, F.col("_profiles")[role])
-    return E.PipelineResult(inits=events("init"), events=E.judge_events(joined.drop("_profiles")))
+def judged_events(batch: DataFrame, live: bool) -> E.PipelineResult:
+    """The outcome of every event in a batch of ``events_with_histories``; ``live`` if lookups are streams."""
+    inits, profiles = batch_inits(batch, live)
+    events = Q.typed_events(batch_events(batch, "purchase"), batch_events(batch, "match"))
+    events = Q.attach_profiles(events, profiles, PROFILES, fields=E.JUDGED_FIELDS)
+    return E.PipelineResult(inits=inits.select(*CLEANED_INITS.names), events=E.judge_events(events).drop(*PROFILES))
 
 
 def batch_outputs(result: E.PipelineResult) -> dict[str, DataFrame]:
@@ -78,15 +53,15 @@ def batch_outputs(result: E.PipelineResult) -> dict[str, DataFrame]:
     }
 
 
-def publish_batch(out: str) -> Callable[[DataFrame, int], None]:
-    """Publishes a batch of ``answered_events`` below ``out``.
+def publish_batch(out: str, live: bool) -> Callable[[DataFrame, int], None]:
+    """Publishes a batch of ``events_with_histories`` below ``out``; ``live`` if lookups are streams.
 
     Each output has a folder per batch id. A batch that runs again writes only those that are not complete.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Written once, as every further action would look all players up again.
-        result = judged_events(stage(batch, f"{out}/answers/batch={batch_id}"))
+        # Written once, as every further action would update the state again.
+        result = judged_events(stage(batch, f"{out}/received/batch={batch_id}"), live)
         result.events = result.events.persist()
         try:
             for name, rows in batch_outputs(result).items():
@@ -104,12 +79,12 @@ def start_events(
     publish: Callable[[DataFrame, int], None] | None = None,
     **trigger,
 ) -> StreamingQuery:
-    """Start validating and enriching the streams in ``tables`` into ``out``; see ``answered_events``.
+    """Start validating and enriching the streams in ``tables`` into ``out``; see ``events_with_histories``.
 
     ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``. The caller waits for or stops
     the query that is returned; started again with the same ``out``, it resumes.
     """
-    answers = answered_events(tables, lookups)
-    writer = answers.writeStream.foreachBatch(publish or publish_batch(out))
-    with keyed_state(answers.sparkSession):
+    events = events_with_histories(tables, lookups)
+    writer = events.writeStream.outputMode("update").foreachBatch(publish or publish_batch(out, lookups is None))
+    with keyed_state(events.sparkSession):
         return writer.option("checkpointLocation", f"{out}/_checkpoint").trigger(**trigger or {"processingTime": "1 minute"}).start()

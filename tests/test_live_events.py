@@ -9,6 +9,7 @@ from gamepulse import schemas
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import jobs as S
 from gamepulse.streaming.lookups import keyed_state, name_inits
+from gamepulse.streaming.validation import start_events
 
 
 def latest_before(versions, seq):
@@ -87,3 +88,17 @@ def test_a_new_name_counts_for_later_inits_only(spark, tmp_path):
     assert [tuple(r) for r in named] == [
         ("u0", "Unknown", "Unknown"), ("u1", "Old", "Land"), ("u2", "Old", "Land"), ("u3", "New", "Land"), ("u4", "New", "Unknown")
     ]
+
+
+def test_an_event_read_long_after_its_profile_was_replaced(spark, tmp_path):
+    # Made up for the test: the purchase arrived after the first init, but is read after two later ones.
+    feeds = {name: spark.createDataFrame([(k, v, 0, None)], schemas.LOOKUP_FEED) for name, k, v in (("platform_feed", "p", "Box"), ("country_feed", "c", "Land"))}
+    kinds = {"init_events": schemas.INIT_EVENTS, "purchase_events": schemas.PURCHASE_EVENTS, "match_events": schemas.MATCH_EVENTS}
+    init = lambda seq, time: ("init_events", [("u", seq, None, "init", time, "u", "c", "p")])
+    for part, (name, rows) in enumerate([init(1, 0), init(10, 100), init(20, 200), ("purchase_events", [("u", 5, None, "in_app_purchase", 50, 1.0, "u", "gems")])]):
+        for kind, schema in kinds.items():
+            spark.createDataFrame(rows if kind == name else [], schema).write.parquet(f"{tmp_path}/{kind}/{part}")
+        tables = {kind: S.read_stream_table(spark, f"{tmp_path}/{kind}/*", schema) for kind, schema in kinds.items()}
+        start_events(tables, f"{tmp_path}/out", feeds, availableNow=True).awaitTermination()
+    outcomes = spark.read.parquet(f"{tmp_path}/out/outcomes").where("event_type = 'purchase'").select("seq", "outcome").collect()
+    assert [tuple(r) for r in outcomes] == [(5, "enriched")]
