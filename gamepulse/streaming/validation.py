@@ -15,25 +15,46 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gamepulse import schemas
+from gamepulse.operators.asof import Spans
 from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
-from gamepulse.sinks.store import publish_once, stage
+from gamepulse.sinks.store import publish_once
 from gamepulse.streaming.histories import batch_events, batch_inits, events_with_histories
 from gamepulse.streaming.lookups import keyed_state
 
 CLEANED_INITS = StructType(
     [*schemas.INIT_EVENTS.fields, *(StructField(c, StringType()) for c in ("platform_id", "country_id", "reject_reason"))]
 )
-#: The id column that each profile column is looked up by.
-PROFILES = {"profile": "key", E.BUYER: "userId", E.PLAYER_A: "userA", E.PLAYER_B: "userB"}
+#: The columns of each event type that the outputs hold.
+EVENT_FIELDS = {"purchase_events": E.PURCHASE_FIELDS, "match_events": E.MATCH_FIELDS}
+#: The id column that each profile column of an event type is looked up by, besides the record key.
+NAMED = {"purchase": {E.BUYER: "userId"}, "match": {E.PLAYER_A: "userA", E.PLAYER_B: "userB"}}
+
+
+def attach_spans(events: DataFrame, profiles: Spans, roles: Mapping[str, str]) -> DataFrame:
+    """Events of one type with a profile column per role, and ``profile``, that of the record key.
+
+    The record key is nearly always one of the players in ``roles``; only other keys are looked up themselves.
+    """
+    other = F.col("key").isNotNull() & ~F.coalesce(F.col("key").isin(*map(F.col, roles.values())), F.lit(False))
+    found = profiles.look_up(events.where(other), "key", "profile")
+    found = events.where(~other).unionByName(found, allowMissingColumns=True)
+    own = F.col("profile")
+    for role, id_col in roles.items():
+        found = profiles.look_up(found, id_col, role)
+        own = F.when(F.col("key") == F.col(id_col), F.col(role)).otherwise(own)
+    return found.withColumn("profile", own)
 
 
 def judged_events(batch: DataFrame, live: bool) -> E.PipelineResult:
     """The outcome of every event in a batch of ``events_with_histories``; ``live`` if lookups are streams."""
-    inits, profiles = batch_inits(batch, live)
-    events = Q.typed_events(batch_events(batch, "purchase"), batch_events(batch, "match"))
-    events = Q.attach_profiles(events, profiles, PROFILES, fields=E.JUDGED_FIELDS)
-    return E.PipelineResult(inits=inits.select(*CLEANED_INITS.names), events=E.judge_events(events).drop(*PROFILES))
+    inits, known = batch_inits(batch, live)
+    profiles = Spans(known, E.JUDGED_FIELDS)
+    events = Q.typed_events(*(attach_spans(batch_events(batch, kind), profiles, roles) for kind, roles in NAMED.items()))
+    return E.PipelineResult(
+        inits=inits.select(*CLEANED_INITS.names),
+        events=E.judge_events(events).drop("profile", E.BUYER, E.PLAYER_A, E.PLAYER_B),
+    )
 
 
 def batch_outputs(result: E.PipelineResult) -> dict[str, DataFrame]:
@@ -61,7 +82,11 @@ def publish_batch(out: str, live: bool) -> Callable[[DataFrame, int], None]:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Written once, as every further action would update the state again.
-        result = judged_events(stage(batch, f"{out}/received/batch={batch_id}"), live)
+        received = f"{out}/received/batch={batch_id}"
+        if not publish_once(batch, received):
+            # The rows are there, but only a complete pass over the batch brings the state up to date.
+            batch.write.format("noop").mode("overwrite").save()
+        result = judged_events(batch.sparkSession.read.schema(batch.schema).parquet(received), live)
         result.events = result.events.persist()
         try:
             for name, rows in batch_outputs(result).items():
@@ -84,6 +109,7 @@ def start_events(
     ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``. The caller waits for or stops
     the query that is returned; started again with the same ``out``, it resumes.
     """
+    tables = {name: table.select(*EVENT_FIELDS.get(name, table.columns)) for name, table in tables.items()}
     events = events_with_histories(tables, lookups)
     writer = events.writeStream.outputMode("update").foreachBatch(publish or publish_batch(out, lookups is None))
     with keyed_state(events.sparkSession):

@@ -2,7 +2,9 @@
 
 import random
 
-from gamepulse.operators.asof import as_of_join
+import pytest
+
+from gamepulse.operators.asof import Spans, as_of_join
 
 
 def _data(seed=7):
@@ -54,3 +56,18 @@ def test_distinct_events_gives_one_row_per_distinct_event(spark):
         )
         rows = sorted(((r.user, r.seq, r.x, r.hit.value if r.hit else None) for r in got.collect()), key=repr)
         assert rows == want, f"hot_key_rows={hot}"
+
+
+@pytest.mark.parametrize("slice_rows", [1, 3, 1_000])
+def test_spans_find_the_last_row_before_each_event(spark, slice_rows):
+    # Made up for the test: one key has a long history, with copies; some keys and order values are null.
+    rng = random.Random(slice_rows)
+    table = [(rng.choice(["a", "a", "a", "b", None]), rng.choice([None, *range(40)])) for _ in range(60)]
+    events = [(i, rng.choice(["a", "b", "c", None]), rng.choice([None, *range(45)])) for i in range(300)]
+    stored = spark.createDataFrame([(k, s, s) for k, s in table], "key string, seq long, value long")
+    found = Spans(stored, ["value"], slice_rows=slice_rows).look_up(
+        spark.createDataFrame(events, "id long, player string, seq long"), "player", "then"
+    )
+    before = lambda player, seq: [s for k, s in table if None not in (player, seq, s) and k == player and s < seq]
+    want = [(i, player, seq, max(before(player, seq), default=None)) for i, player, seq in events]
+    assert sorted((r.id, r.player, r.seq, r.then and r.then.value) for r in found.collect()) == want
