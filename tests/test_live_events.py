@@ -102,3 +102,19 @@ def test_an_event_read_long_after_its_profile_was_replaced(spark, tmp_path):
         start_events(tables, f"{tmp_path}/out", feeds, availableNow=True).awaitTermination()
     outcomes = spark.read.parquet(f"{tmp_path}/out/outcomes").where("event_type = 'purchase'").select("seq", "outcome").collect()
     assert [tuple(r) for r in outcomes] == [(5, "enriched")]
+
+
+def test_events_that_arrive_at_once_are_streamed_where_they_are_stored(spark, tmp_path):
+    # Made up for the test: the platform gets its name only after the player's init and purchase.
+    rows = {
+        "platform_feed": (schemas.LOOKUP_FEED, [("p", "Box", 5, None)]),
+        "country_feed": (schemas.LOOKUP_FEED, [("c", "Land", 0, None)]),
+        "init_events": (schemas.INIT_EVENTS, [("u", 1, None, "init", 10, "u", "c", "p")]),
+        "purchase_events": (schemas.PURCHASE_EVENTS, [("u", 3, None, "in_app_purchase", 50, 1.0, "u", "gems")]),
+        "match_events": (schemas.MATCH_EVENTS, []),
+    }
+    for name, (schema, stored) in rows.items():
+        spark.createDataFrame(stored, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    again = S.side_output_reingestion_job(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert_same_rows(again, [("init", 1, "u", "bad_platform", "valid"), ("purchase", 3, "u", "no_init", "enriched")], "again")
+    assert not (tmp_path / "out" / "live").exists()
