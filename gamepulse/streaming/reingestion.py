@@ -14,11 +14,18 @@ from gamepulse.plans import enrichment as E
 from gamepulse.plans import quality as Q
 from gamepulse.session import job_folder
 from gamepulse.sinks.store import publish_once, stage
-from gamepulse.streaming.validation import CLEANED_INITS, batch_outputs
+from gamepulse.streaming.validation import (
+    ACCEPTED,
+    CLEANED_INITS,
+    EVENT_FIELDS,
+    NAMED,
+    enriched_only,
+    publish_outcomes,
+    published,
+)
 
 #: Recovered events join the stream's outputs as this batch.
 RESENT_BATCH = -1
-RECOVERED = ("init_validated", "purchase_enriched", "match_enriched")
 #: The order value of the profiles that the stream ended with: before every event.
 EARLIEST = -(2**63)
 
@@ -42,23 +49,28 @@ def send_again(spark: SparkSession, out: str, platform_feed: DataFrame, country_
     Recovered events are added to the stream's validated and enriched outputs, the others are
     written below ``out/resent``. Repeated runs add nothing.
     """
-    stored = lambda name: spark.read.parquet(f"{out}/{name}").where(F.col("batch") != RESENT_BATCH).drop("batch")
-    inits = stored("init_side_output").select(
+    stored = lambda kind: published(spark, out, kind).where(F.col("batch") != RESENT_BATCH).drop("batch")
+    first, rejected = F.col("outcome").alias("first_outcome"), lambda kind: stored(kind).where(F.col("outcome") != ACCEPTED[kind])
+    inits = rejected("init").select(
         *[c for c in CLEANED_INITS.names if c not in ("country", "platform", "country_id", "platform_id", "reject_reason")],
         F.col("country_id").alias("country"),
         F.col("platform_id").alias("platform"),
-        F.col("reject_reason").alias("first_outcome"),
+        first,
     )
-    rejected = stored("event_side_output").withColumnRenamed("reject_reason", "first_outcome")
-    unmatched = Q.typed_events(stored("purchase_unmatched"), stored("match_unmatched"))
-    events = rejected.unionByName(unmatched.withColumn("first_outcome", F.lit("unmatched")))
+    events = Q.typed_events(*(rejected(kind).select(*EVENT_FIELDS[f"{kind}_events"], first) for kind in NAMED))
 
-    result = judge_again(inits, events, stored("init_validated"), platform_feed, country_feed)
+    valid_before = stored("init").where(F.col("outcome") == ACCEPTED["init"])
+    result = judge_again(inits, events, valid_before, platform_feed, country_feed)
     staging = job_folder(spark, "reingestion-staging")
     result = E.PipelineResult(stage(result.inits, f"{staging}/inits"), stage(result.events, f"{staging}/events"))
-    for name, rows in batch_outputs(result).items():
-        if name == "init_validated":
-            rows = rows.select(*CLEANED_INITS.names)
-        place = f"{out}/{name}/batch={RESENT_BATCH}" if name in RECOVERED else f"{out}/resent/{name}"
-        publish_once(rows, place)
+    for kind, accepted in ACCEPTED.items():
+        if kind == "init":
+            rows = result.inits.withColumn("outcome", E.init_outcome())
+        else:
+            kept = F.col("matched" if kind == "purchase" else "kept")
+            rows = result.events.where(F.col("event_type") == kind).withColumn("outcome", E.event_outcome(kept))
+            rows = rows.withColumns(enriched_only(kind))
+        publish_outcomes(rows.where(F.col("outcome") == accepted), kind, f"{out}/{kind}/batch={RESENT_BATCH}")
+        publish_outcomes(rows.where(F.col("outcome") != accepted), kind, f"{out}/resent/{kind}")
+    publish_once(result.outcomes(), f"{out}/resent/outcomes")
     return result.outcomes("first_outcome").select("event_type", "seq", "key", "first_outcome", "outcome")

@@ -9,7 +9,7 @@ from gamepulse import schemas
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import jobs as S
 from gamepulse.streaming.lookups import keyed_state, name_inits
-from gamepulse.streaming.validation import start_events
+from gamepulse.streaming.validation import published, start_events
 
 
 def latest_before(versions, seq):
@@ -118,3 +118,28 @@ def test_events_that_arrive_at_once_are_streamed_where_they_are_stored(spark, tm
     again = S.side_output_reingestion_job(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert_same_rows(again, [("init", 1, "u", "bad_platform", "valid"), ("purchase", 3, "u", "no_init", "enriched")], "again")
     assert not (tmp_path / "out" / "live").exists()
+
+
+def test_the_stream_stores_every_event_once_by_outcome(spark, tmp_path):
+    # Made up for the test: the second run knows the player and the names only from what the first one published.
+    purchase = lambda seq, key, time: (key, seq, None, "in_app_purchase", time, 1.0, key, "gems")
+    match = lambda seq, a, b: (a, seq, None, "match", 90, a, b, None, None, a, 1, 60)
+    stored = {
+        "platform_feed": (schemas.LOOKUP_FEED, [("p", "Box", 1, None)], []),
+        "country_feed": (schemas.LOOKUP_FEED, [("c", "Land", 2, None)], []),
+        "init_events": (schemas.INIT_EVENTS, [("u", 3, None, "init", 10, "u", "c", "p")], [("v", 13, None, "init", 20, "v", "c", "q")]),
+        "purchase_events": (schemas.PURCHASE_EVENTS, [purchase(4, "u", 50)], [purchase(14, "u", 60), purchase(15, "u", 10), purchase(16, "v", 70)]),
+        "match_events": (schemas.MATCH_EVENTS, [], [match(17, "u", "v"), match(18, "v", "u")]),
+    }
+    for part in (0, 1):
+        for name, (schema, *parts) in stored.items():
+            spark.createDataFrame(parts[part], schema).write.parquet(f"{tmp_path}/in/{name}/{part}")
+        tables = {name: S.read_stream_table(spark, f"{tmp_path}/in/{name}/*", schema) for name, (schema, *_) in stored.items()}
+        start_events(tables, f"{tmp_path}/out", availableNow=True).awaitTermination()
+    found = [(kind, r.outcome, r.seq) for kind in ("init", "purchase", "match") for r in published(spark, f"{tmp_path}/out", kind).collect()]
+    assert sorted(found) == [
+        ("init", "bad_platform", 13), ("init", "valid", 3), ("match", "enriched", 17), ("match", "no_init", 18),
+        ("purchase", "enriched", 4), ("purchase", "enriched", 14), ("purchase", "no_init", 16), ("purchase", "not_after_init", 15),
+    ]
+    # Beside the events there are only their outcomes and the names.
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"_checkpoint", "names", "init", "purchase", "match", "outcomes"}
