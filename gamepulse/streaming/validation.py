@@ -36,6 +36,8 @@ NAMED = {"purchase": {E.BUYER: "userId"}, "match": {E.PLAYER_A: "userA", E.PLAYE
 ADDED = {"purchase": ["country"], "match": ["countryA", "countryB"]}
 #: The outcome of what passes validation and enrichment. Every other outcome is a side output.
 ACCEPTED = {"init": "valid", "purchase": "enriched", "match": "enriched"}
+#: No event type has more outcomes than this.
+OUTCOMES = 4
 NAMES = StructType([StructField("feed", StringType()), *schemas.LOOKUP_FEED.fields])
 
 
@@ -114,6 +116,8 @@ def publish_batch(out: str, live: bool) -> Callable[[DataFrame, int], None]:
         spark, this = batch.sparkSession, f"batch={batch_id}"
         # Events that are sent again later join the outputs below batch 0; the stream does not know them.
         so_far = lambda name: published(spark, out, name).where(F.col("batch").between(0, batch_id))
+        # A stream has a session of its own. Its tasks keep a file open per outcome, instead of sorting events by outcome.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OUTCOMES)
         batch = batch.persist()
         try:
             inits = batch_events(batch, "init")
@@ -128,7 +132,10 @@ def publish_batch(out: str, live: bool) -> Callable[[DataFrame, int], None]:
                 judged = judged_events(batch_events(batch, kind), profiles, kind)
                 publish_outcomes(judged, kind, f"{out}/{kind}/{this}")
 
-            side_by_side(spark, judge, NAMED)
+            try:
+                side_by_side(spark, judge, NAMED)
+            finally:
+                profiles.release()
         finally:
             batch.unpersist()
         outcomes = None
