Store events by outcome so that outputs of history_backfill read only their rows

Symptom: history_backfill read all stored purchases or matches again for each of its ten outputs and reports, and then read every report back to count it.
Evidence: over about 0.08 GB it read 15,525,035 rows; 9.4 million of them were stored events, for example 855,014 matches to find the 403 without a known player.
Fix: the stored events lie in a folder per type and outcome, and the filters of the outputs pick folders. Rows of a report are counted while it is written. The events table gains the column outcome; all others are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1423 -> 1460 s, shuffle 5.31 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 7.35 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1208 -> 1208 MB; at 6 GB of input CPU 6247 -> 5372 s, shuffle 31.85 -> 31.85 GB, spill 0.05 -> 0.00 GB, read 68.91 -> 44.87 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1400 -> 1343 s, shuffle 5.25 -> 5.25 GB, spill 0.01 -> 0.01 GB, read 10.82 -> 6.92 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1544 -> 1544 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse import schemas
@@ -724,21 +724,25 @@ def history_backfill(spark: SparkSession, root: str, out: str | None = None, hot
 
     The cleaned inits and the validated and enriched events are written once,
     as the backfill's own ``inits`` and ``events`` tables, and read back: that
-    cuts their lineage, and every other output reads them. Every table is
-    written in overwrite mode, so a rerun leaves the tables as after one run.
+    cuts their lineage, and every other output reads them. The events lie in a
+    folder per type and outcome, so an output reads only the rows it holds. Every
+    table is written in overwrite mode, so a rerun leaves the tables as after one run.
     """
     folder = _out(spark, out, "backfill")
     p = _pipeline(spark, root, hot_key_rows)
     inits = stage(p.inits, f"{folder}/inits")
-    p = E.PipelineResult(inits=inits, events=stage(p.events, f"{folder}/events", ["event_type"]))
+    events = p.events.withColumn("outcome", E.event_outcome(E.accepted_event()))
+    events = stage(events, f"{folder}/events", ["event_type", "outcome"])
+    p = E.PipelineResult(inits=inits, events=E.judged_by_outcome(events))
     for topic, messages in enriched_messages(p).items():
         messages.write.mode("overwrite").parquet(f"{folder}/topics/{topic}")
     write_validated(p.inits.select(*CLEAN_INIT_COLUMNS), p.events, folder)
     write_unmatched(p, folder)
     counts = []
     for name, report in compute_reports(p).items():
-        report.write.mode("overwrite").parquet(f"{folder}/reports/{name}")
-        counts.append((name, spark.read.parquet(f"{folder}/reports/{name}").count()))
+        written = Observation()
+        replace_output(report.observe(written, F.count(F.lit(1)).alias("rows")), f"{folder}/reports/{name}")
+        counts.append((name, written.get["rows"]))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

@@ -79,6 +79,17 @@ def event_outcome(accepted: Column) -> Column:
     return F.coalesce("reject_reason", F.when(accepted, F.lit("enriched")).otherwise(F.lit("unmatched")))
 
 
+def judged_by_outcome(events: DataFrame) -> DataFrame:
+    """Events stored with their ``outcome``, which now says what was judged of them.
+
+    Where the outcome is the name of a folder, a filter for rejected, unmatched or
+    enriched events then picks folders, and the others are not read.
+    """
+    enriched, unmatched = F.col("outcome") == "enriched", F.col("outcome") == "unmatched"
+    rejected = F.when(~(enriched | unmatched), F.col("outcome"))
+    return events.withColumns({"reject_reason": rejected, "matched": enriched, "kept": enriched}).drop("outcome")
+
+
 #: What the judgement of an event reads of the profiles it looks up.
 JUDGED_FIELDS = ["time", "country"]
 

@@ -9,6 +9,7 @@ from gamepulse import schemas
 from gamepulse.functions.time import event_date, event_timestamp, minute_start
 from gamepulse.plans import contracts as C
 from gamepulse.plans import decode as D
+from gamepulse.plans import enrichment as E
 from gamepulse.session import job_folder
 from gamepulse.streaming import jobs as S
 from stored_tables import data_dir
@@ -77,3 +78,19 @@ def test_backfill_writes_what_the_single_jobs_write(spark):
         one, other = (spark.read.parquet(f"{out}/{folder}/{name}") for folder in ("backfill", "single"))
         assert one.columns == other.columns and {"eventType"} <= set(one.columns), name
         assert_same_rows(one.collect(), other.collect(), name)
+
+
+def test_backfill_reads_only_the_events_that_an_output_holds(spark):
+    root, folder = data_dir("odd"), job_folder(spark, "backfill")
+    counts = {r.report: r.rows for r in B.history_backfill(spark, root, out=folder).collect()}
+    for name in B.REPORTS:
+        report = spark.read.parquet(f"{folder}/reports/{name}")
+        assert counts[name] == report.count()
+        assert_same_rows(report.collect(), getattr(B, name)(spark, root).collect(), name)
+
+    events, judged = spark.read.parquet(f"{folder}/events"), B._pipeline(spark, root).events
+    assert_same_rows(events.select(judged.columns).collect(), judged.collect(), "events")
+    p = E.PipelineResult(inits=events, events=E.judged_by_outcome(events))
+    for rows in (p.enriched_purchases(), p.unmatched_matches()):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "outcome" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
