@@ -35,12 +35,18 @@ ROLES = {"profile": "key", E.BUYER: "userId", E.PLAYER_A: "userA", E.PLAYER_B: "
 def judge_again(
     inits: DataFrame, events: DataFrame, valid_before: DataFrame, platform_feed: DataFrame, country_feed: DataFrame
 ) -> E.PipelineResult:
-    """The outcomes of resent inits (with ids, not names) and typed events."""
-    cleaned = Q.clean_inits(inits, platform_feed, country_feed)
+    """The outcomes of resent inits (with ids, not names) and typed events.
+
+    Names and profiles are looked up by several steps, so they are worked out once and stored.
+    """
+    staging = job_folder(events.sparkSession, "reingestion-staging")
+    cleaned = stage(Q.clean_inits(inits, platform_feed, country_feed), f"{staging}/inits")
     last = Q.latest_profiles(valid_before).withColumn("seq", F.lit(EARLIEST))
-    fields = ["key", *Q.PROFILE_FIELDS]
-    profiles = Q.valid_inits(cleaned).select(*fields).unionByName(last.select(*fields))
-    return E.PipelineResult(inits=cleaned, events=E.judge_events(Q.attach_profiles(events, profiles, ROLES)))
+    fields = ["key", "seq", *E.JUDGED_FIELDS]
+    profiles = stage(Q.valid_inits(cleaned).select(*fields).unionByName(last.select(*fields)), f"{staging}/profiles")
+    judged = E.judge_events(Q.attach_profiles(events, profiles, ROLES, fields=E.JUDGED_FIELDS)).drop(*ROLES)
+    judged = judged.withColumn("outcome", E.event_outcome(E.accepted_event()))
+    return E.PipelineResult(cleaned, E.judged_by_outcome(stage(judged, f"{staging}/events", ["event_type", "outcome"])))
 
 
 def send_again(spark: SparkSession, out: str, platform_feed: DataFrame, country_feed: DataFrame) -> DataFrame:
@@ -61,8 +67,6 @@ def send_again(spark: SparkSession, out: str, platform_feed: DataFrame, country_
 
     valid_before = stored("init").where(F.col("outcome") == ACCEPTED["init"])
     result = judge_again(inits, events, valid_before, platform_feed, country_feed)
-    staging = job_folder(spark, "reingestion-staging")
-    result = E.PipelineResult(stage(result.inits, f"{staging}/inits"), stage(result.events, f"{staging}/events"))
     for kind, accepted in ACCEPTED.items():
         if kind == "init":
             rows = result.inits.withColumn("outcome", E.init_outcome())

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from stored_tables import data_dir
 from gamepulse import schemas
+from gamepulse.plans import quality as Q
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import jobs as S
 from gamepulse.streaming.lookups import keyed_state, name_inits
+from gamepulse.streaming.reingestion import judge_again
 from gamepulse.streaming.validation import published, start_events
 
 
@@ -120,6 +122,34 @@ def test_events_that_arrive_at_once_are_streamed_where_they_are_stored(spark, tm
     assert not (tmp_path / "out" / "live").exists()
 
 
+def test_nothing_is_sent_again_when_all_events_were_accepted(spark, tmp_path):
+    # Made up for the test: the names and the player's init are there before the purchase.
+    rows = {
+        "platform_feed": (schemas.LOOKUP_FEED, [("p", "Box", 0, None)]),
+        "country_feed": (schemas.LOOKUP_FEED, [("c", "Land", 0, None)]),
+        "init_events": (schemas.INIT_EVENTS, [("u", 1, None, "init", 10, "u", "c", "p")]),
+        "purchase_events": (schemas.PURCHASE_EVENTS, [("u", 3, None, "in_app_purchase", 50, 1.0, "u", "gems")]),
+        "match_events": (schemas.MATCH_EVENTS, []),
+    }
+    for name, (schema, stored) in rows.items():
+        spark.createDataFrame(stored, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert S.side_output_reingestion_job(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+
+
+def test_outputs_of_resent_events_read_only_their_rows(spark):
+    # Made up for the test: the first purchase came before its player's init, which is known by now; "v" stays unknown.
+    init = spark.createDataFrame([("u", 1, None, "init", 10, "u", "Land", "Box")], schemas.INIT_EVENTS)
+    purchases = [("u", 0, None, "in_app_purchase", 50, 1.0, "u", "gems"), ("v", 2, None, "in_app_purchase", 50, 1.0, "v", "gems")]
+    events = Q.typed_events(spark.createDataFrame(purchases, schemas.PURCHASE_EVENTS), spark.createDataFrame([], schemas.MATCH_EVENTS))
+    names = spark.createDataFrame([], schemas.LOOKUP_FEED)
+    result = judge_again(init.limit(0), events, init, names, names)
+    assert [(r.seq, r.outcome) for r in result.outcomes().orderBy("seq").collect()] == [(0, "enriched"), (2, "no_init")]
+    recovered = result.enriched_purchases()
+    assert [(r.seq, r.country) for r in recovered.collect()] == [(0, "Land")]
+    plan = recovered._jdf.queryExecution().executedPlan().toString()
+    assert "outcome" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
 def test_the_stream_stores_every_event_once_by_outcome(spark, tmp_path):
     # Made up for the test: the second run knows the player and the names only from what the first one published.
     purchase = lambda seq, key, time: (key, seq, None, "in_app_purchase", time, 1.0, key, "gems")

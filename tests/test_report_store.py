@@ -43,5 +43,5 @@ def test_a_table_stored_by_folder_is_written_without_a_sort(spark, tmp_path, mon
     writer = type(numbers.write)
     monkeypatch.setattr(writer, "parquet", lambda self, path, f=writer.parquet: seen.append(spark.conf.get(name)) or f(self, path))
     stored = B.stage(numbers, f"{tmp_path}/numbers", ["last"])
-    assert_same_rows(stored.collect(), [(i, i % 3) for i in range(20)], "numbers")
+    assert_same_rows(stored.collect(), [(i, str(i % 3)) for i in range(20)], "numbers")
     assert int(seen[0]) >= 3 and spark.conf.get(name) == before
